@@ -1,11 +1,26 @@
 """Ranking operators.
 
-Grouped ranks are plain window functions partitioned by the round keys, so
-each round is ranked in one task after the rows have been aggregated down
-to one per entity. Whole-field ranks (overall standings) have no partition
-key; `global_rank` ranks them in one window while the field is small and,
-beyond that, in value buckets cut at quantiles of the leading sort key, so
-that ties always share a bucket and the result is exact.
+Every standings table ranks entities inside a group: a sub-heat, a heat, a
+case, a session, or the whole field. Rows are ranked only after lines are
+aggregated to one row per entity and group, so a group holds at most the
+field of competitors, never the raw lines.
+
+Grouped ranks use a window partitioned by the group keys: there are many
+rounds, each a separate partition. A whole-field ranking has no key, and a
+plain window would sort the entire field in one task, so `rank_over` ranks
+it in value buckets instead:
+
+1. per group, approximate quantiles of a numeric *lead* key cut the group
+   into buckets (one small aggregate, combined map-side);
+2. each row falls into the bucket of its lead value, so rows that tie on
+   the lead key always share a bucket;
+3. rows are ranked inside (group, bucket) by the full order;
+4. a row's place is its place in the bucket plus the number of rows in the
+   group's earlier buckets, all of which sort strictly before it.
+
+The result is exact (SQL RANK or unique row numbers) whatever the quantile
+error; the error only affects how evenly the buckets are filled. Nothing
+is collected to the driver, and the plan stays lazy.
 """
 
 from __future__ import annotations
@@ -13,8 +28,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Entities a single-task window ranks comfortably.
-SINGLE_TASK_ROWS = 2_000_000
+from podium.operators.joins import join_null_safe
+
+# Buckets per group. A group of n rows is ranked in tasks of about n / BUCKETS
+# rows; the per-group sketch and offset tables hold BUCKETS values per group.
+BUCKETS = 64
+# Relative accuracy of the quantile sketch used to cut buckets.
+SKETCH_ACCURACY = 2_000
 
 
 def zero_last_order(value: str) -> list[Column]:
@@ -23,53 +43,73 @@ def zero_last_order(value: str) -> list[Column]:
     return [(F.col(value) == 0).asc(), F.col(value).desc()]
 
 
-def rank_within(df: DataFrame, keys: list[str], order: list[Column], out: str = "rank") -> DataFrame:
-    """SQL RANK within `keys` by `order`: ties share the lowest place."""
-    return df.withColumn(out, F.rank().over(Window.partitionBy(*keys).orderBy(*order)))
+def zero_last_lead(value: str) -> Column:
+    """An ascending numeric key consistent with `zero_last_order`."""
+    v = F.col(value).cast("double")
+    return F.when(F.col(value) == 0, F.lit(float("inf"))).otherwise(-v)
 
 
-def rank_zero_last(df: DataFrame, keys: list[str], value: str, out: str = "rank") -> DataFrame:
-    return rank_within(df, keys, zero_last_order(value), out)
+def desc_lead(value: str) -> Column:
+    return -F.col(value).cast("double")
 
 
-def _lead_as_double(order: list[tuple[str, bool]]) -> tuple[Column, bool]:
-    name, ascending = order[0]
-    return F.col(name).cast("double"), ascending
+def asc_lead(value: str) -> Column:
+    return F.col(value).cast("double")
 
 
-def global_rank(df: DataFrame, order: list[tuple[str, bool]], out: str,
-                unique: bool = False, buckets: int | None = None) -> DataFrame:
-    """Ranks the whole frame by `order` ((column, ascending) pairs).
+def rank_over(df: DataFrame, keys: list[str], order: list[Column], lead: Column,
+              out: str = "rank", unique: bool = False, buckets: int | None = None) -> DataFrame:
+    """Adds `out`: the SQL RANK (or, with `unique`, the row number) of each
+    row within `keys` by `order`.
 
-    `unique=True` gives places 1..n (the order must then be total);
-    otherwise SQL RANK. With `buckets` unset, frames up to
-    SINGLE_TASK_ROWS rows use one window and larger ones are bucketed.
+    `lead` must be a non-null double that never decreases along `order`
+    and is equal for rows that tie on `order`. `buckets` defaults to a
+    plain partitioned window when there are keys and to BUCKETS value
+    buckets for a whole-field ranking; `buckets=1` forces a plain window.
     """
-    sort = [F.col(c).asc() if asc else F.col(c).desc() for c, asc in order]
     fn = F.row_number() if unique else F.rank()
     if buckets is None:
-        df = df.cache()
-        rows = df.count()
-        buckets = 1 if rows <= SINGLE_TASK_ROWS else max(2, rows // (SINGLE_TASK_ROWS // 4))
+        buckets = 1 if keys else BUCKETS
     if buckets <= 1:
-        return df.withColumn(out, fn.over(Window.orderBy(*sort)))
+        w = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
+        return df.withColumn(out, fn.over(w).cast("bigint"))
 
-    lead, ascending = _lead_as_double(order)
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = sorted(set(df.select(lead.alias("_lead")).approxQuantile("_lead", probs, 1.0 / (4 * buckets))))
-    arr = F.array(*[F.lit(b) for b in bounds])
-    if ascending:
-        bucket = F.size(F.filter(arr, lambda b: lead > b))
+    with_lead = df.withColumn("_lead", lead)
+    sketch = F.array_distinct(F.percentile_approx("_lead", probs, SKETCH_ACCURACY)).alias("_bounds")
+    if keys:
+        # One row of at most `buckets` doubles per group.
+        joined = join_null_safe(with_lead, with_lead.groupBy(*keys).agg(sketch), keys)
     else:
-        bucket = F.size(F.filter(arr, lambda b: lead < b))
-    bucketed = df.withColumn("_bucket", bucket)
-    local = bucketed.withColumn("_local", fn.over(Window.partitionBy("_bucket").orderBy(*sort)))
-    sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_bucket")
-                                    .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    # One row per bucket: a bounded table, safe to broadcast.
-    return (local.join(F.broadcast(offsets.select("_bucket", "_offset")), "_bucket")
-            .withColumn(out, (F.col("_local") + F.col("_offset")).cast("int"))
+        # A whole-field ranking has one set of bounds: a scalar subquery.
+        joined = with_lead.withColumn("_bounds", with_lead.agg(sketch).scalar())
+    bucketed = joined.withColumn(
+        "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col("_lead")))).drop("_bounds", "_lead")
+    local = bucketed.withColumn(
+        "_local", fn.over(Window.partitionBy(*keys, "_bucket").orderBy(*order)))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (bucketed.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+               .drop("_n"))
+    return (join_null_safe(local, offsets, [*keys, "_bucket"])
+            .withColumn(out, (F.col("_local") + F.col("_offset")).cast("bigint"))
             .drop("_bucket", "_local", "_offset"))
+
+
+def rank_zero_last(df: DataFrame, keys: list[str], value: str, out: str = "rank",
+                   buckets: int | None = None) -> DataFrame:
+    """SQL RANK within `keys`: non-zero values largest first, zeros tied last."""
+    return rank_over(df, keys, zero_last_order(value), zero_last_lead(value), out, buckets=buckets)
+
+
+def rank_desc(df: DataFrame, keys: list[str], value: str, out: str = "rank",
+              buckets: int | None = None) -> DataFrame:
+    """SQL RANK within `keys`, largest first."""
+    return rank_over(df, keys, [F.col(value).desc()], desc_lead(value), out, buckets=buckets)
+
+
+def rank_asc(df: DataFrame, keys: list[str], value: str, out: str = "rank",
+             buckets: int | None = None) -> DataFrame:
+    """SQL RANK within `keys`, smallest first."""
+    return rank_over(df, keys, [F.col(value).asc()], asc_lead(value), out, buckets=buckets)

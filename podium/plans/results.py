@@ -178,8 +178,8 @@ def resolve_names(lines: DataFrame, name_mode_col: str = "name_mode") -> DataFra
     full = F.col(name_mode_col) == "full"
     first = F.when(full, F.get(words, 0)).otherwise(C.strip_space("first_name"))
     last = F.when(full, F.element_at(words, -1)).otherwise(C.strip_space("last_name"))
-    return (lines.withColumn("first_name", _unknown_if_blank(first))
-            .withColumn("last_name", _unknown_if_blank(last)))
+    # Both names come from the original columns, so they are set together.
+    return lines.withColumns({"first_name": _unknown_if_blank(first), "last_name": _unknown_if_blank(last)})
 
 
 def trader_names(rows: DataFrame, files: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ one row per team and round.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions.columns import MONEY
@@ -28,7 +28,8 @@ def subheat_profit(lines: DataFrame, value: str = "nlv_strict") -> DataFrame:
 
 
 def tiered_subheat_ranks(lines: DataFrame, rules: list, value: str = "nlv_strict") -> DataFrame:
-    """Tier 1 over exact-header lines: profit, zero-last rank and case weight."""
+    """Tier 1: profit, zero-last rank and case weight per team and sub-heat.
+    `lines` are the scored lines (exact-header files)."""
     ranked = R.rank_zero_last(subheat_profit(lines, value), SUBHEAT_KEYS, "profit")
     return ranked.select(*SUBHEAT_KEYS, "team", "profit", "rank",
                          W.weight_expr(rules).alias("weight"))
@@ -38,7 +39,7 @@ def tiered_heat_ranks(subheat_ranks: DataFrame) -> DataFrame:
     """Tier 2: mean sub-heat rank over the sub-heats a team has rows in."""
     scores = (subheat_ranks.groupBy("case_name", "heat", "team")
               .agg(F.avg("rank").alias("score")))
-    return R.rank_within(scores, ["case_name", "heat"], [F.col("score").asc()]) \
+    return R.rank_asc(scores, ["case_name", "heat"], "score") \
         .select("case_name", "heat", "team", "score", "rank")
 
 
@@ -51,7 +52,7 @@ def field_size(lines: DataFrame) -> Column:
 def tiered_case_points(heat_ranks: DataFrame, teams: Column, rules: list) -> DataFrame:
     """Tier 3: mean heat rank per case, case rank, and points N - rank + 1."""
     means = heat_ranks.groupBy("case_name", "team").agg(F.avg("rank").alias("avg_rank"))
-    ranked = R.rank_within(means, ["case_name"], [F.col("avg_rank").asc()])
+    ranked = R.rank_asc(means, ["case_name"], "avg_rank")
     return ranked.select("case_name", "team", "avg_rank", "rank",
                          (teams - F.col("rank") + 1).cast("bigint").alias("points"),
                          W.weight_expr(rules).alias("weight"))
@@ -78,29 +79,33 @@ def _score_and_variance(parts: DataFrame) -> DataFrame:
             .withColumn("variance", variance))
 
 
-STANDING_ORDER = [("_score_exact", False), ("variance", True), ("team", True)]
+def _unique_places(scored: DataFrame, keys: list[str]) -> DataFrame:
+    """Places 1..n by exact score desc, variance asc, team asc."""
+    order = [F.col("_score_exact").desc(), F.col("variance").asc(), F.col("team").asc()]
+    return R.rank_over(scored, keys, order, R.desc_lead("_score_exact"), "rank", unique=True)
 
 
 def tiered_standings(case_points: DataFrame) -> DataFrame:
     """Unique places by score (exact) desc, variance asc, team asc."""
     scored = _score_and_variance(_score_parts(case_points, ["team"]))
-    ranked = R.global_rank(scored, STANDING_ORDER, "rank", unique=True)
-    return ranked.select("team", "score", "variance", F.col("rank").cast("bigint").alias("rank"))
+    return _unique_places(scored, []).select("team", "score", "variance", "rank")
 
 
-def weight_scenarios(case_points: DataFrame, standings: DataFrame, cases: list[str]) -> DataFrame:
+def weight_scenarios(case_points: DataFrame, standings: DataFrame) -> DataFrame:
     """Standings with each case dropped in turn (points and N unchanged).
 
     Each scenario subtracts the dropped case's contribution from the team's
-    exact totals, so there is no self-join of the case table; `cases` is the
-    (small) list of case names.
+    exact totals, so there is no self-join of the case table. The list of
+    cases (one name per case, a handful) comes from a scalar subquery and is
+    exploded next to every team's totals.
     """
     totals = _score_parts(case_points, ["team"])
+    all_cases = case_points.select(F.array_sort(F.collect_set("case_name"))).scalar()
     contrib = case_points.select(
         "team", F.col("case_name").alias("dropped_case"),
         (F.col("points").cast("decimal(20,0)") * F.col("weight")).alias("_pw_c"),
         F.col("points").alias("_x_c"))
-    grid = totals.withColumn("dropped_case", F.explode(F.array(*[F.lit(c) for c in cases])))
+    grid = totals.withColumn("dropped_case", F.explode(all_cases))
     zero = F.lit(0)
     joined = grid.join(contrib, ["team", "dropped_case"], "left")
     played = F.col("_x_c").isNotNull()
@@ -111,10 +116,7 @@ def weight_scenarios(case_points: DataFrame, standings: DataFrame, cases: list[s
                 .withColumn("_sxx", F.col("_sxx") - F.coalesce(
                     F.col("_x_c").cast("decimal(38,0)") * F.col("_x_c"), zero))
                 .where(F.col("_n") > 0))
-    scored = _score_and_variance(scenario)
-    order = [F.col("_score_exact").desc(), F.col("variance").asc(), F.col("team").asc()]
-    ranked = scored.withColumn("rank", F.row_number().over(
-        Window.partitionBy("dropped_case").orderBy(*order)).cast("bigint"))
+    ranked = _unique_places(_score_and_variance(scenario), ["dropped_case"])
     base = standings.select("team", F.col("rank").alias("base_rank"))
     return ranked.join(base, "team").select("dropped_case", "team", "score", "variance", "rank", "base_rank")
 

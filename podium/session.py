@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -51,12 +52,22 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Makes sure `DataFrame.checkpoint()` has a reliable folder to write to,
-    reusing the cluster's setting when there is one."""
+    """Makes sure `DataFrame.checkpoint()` has a reliable folder to write to.
+
+    The cluster's setting (`spark.checkpoint.dir`, or a folder already set
+    on the context) is always used when present. Without one, a local-mode
+    session gets a fresh scratch folder; on a cluster this raises, since a
+    machine-local folder would not survive the loss of an executor.
+    """
     sc = spark.sparkContext
     current = sc._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get()
-    root = shared_root(spark)
-    sc.setCheckpointDir(f"{root}/podium-checkpoints")
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+    elif sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="podium-checkpoints-"))
+    else:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for checkpointed jobs")
     return sc._jsc.sc().getCheckpointDir().get()
