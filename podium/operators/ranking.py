@@ -18,6 +18,9 @@ it in value buckets instead:
 4. a row's place is its place in the bucket plus the number of rows in the
    group's earlier buckets, all of which sort strictly before it.
 
+The bucketed input is checkpointed first, since the four steps read it
+three times.
+
 The result is exact (SQL RANK or unique row numbers) whatever the quantile
 error; the error only affects how evenly the buckets are filled. Nothing
 is collected to the driver, and the plan stays lazy.
@@ -29,10 +32,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.operators.joins import join_null_safe
+from podium.session import materialize
 
 # Buckets per group. A group of n rows is ranked in tasks of about n / BUCKETS
 # rows; the per-group sketch and offset tables hold BUCKETS values per group.
 BUCKETS = 64
+# Largest whole field ranked in a single task (rows).
+ONE_TASK_ROWS = 2_000_000
 # Relative accuracy of the quantile sketch used to cut buckets.
 SKETCH_ACCURACY = 2_000
 
@@ -58,24 +64,39 @@ def asc_lead(value: str) -> Column:
 
 
 def rank_over(df: DataFrame, keys: list[str], order: list[Column], lead: Column,
-              out: str = "rank", unique: bool = False, buckets: int | None = None) -> DataFrame:
+              out: str = "rank", unique: bool = False, buckets: int | None = None,
+              skewed: bool = False) -> DataFrame:
     """Adds `out`: the SQL RANK (or, with `unique`, the row number) of each
     row within `keys` by `order`.
 
     `lead` must be a non-null double that never decreases along `order`
     and is equal for rows that tie on `order`. `buckets` defaults to a
-    plain partitioned window when there are keys and to BUCKETS value
-    buckets for a whole-field ranking; `buckets=1` forces a plain window.
+    plain partitioned window when there are keys and the groups are
+    bounded by the field of competitors. A whole-field ranking, or one whose
+    groups may hold a large share of all rows (`skewed`), is first written to
+    the checkpoint folder and counted: up to ONE_TASK_ROWS rows are ranked
+    with a plain window, more in BUCKETS value buckets per group.
+    `buckets=1` forces a plain window.
     """
     fn = F.row_number() if unique else F.rank()
-    if buckets is None:
-        buckets = 1 if keys else BUCKETS
+    materialized = False
+    if buckets is None and keys and not skewed:
+        buckets = 1
+    elif buckets is None:
+        # Written once, then measured exactly.
+        df = materialize(df)
+        materialized = True
+        buckets = 1 if df.limit(ONE_TASK_ROWS + 1).count() <= ONE_TASK_ROWS else BUCKETS
     if buckets <= 1:
         w = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
         return df.withColumn(out, fn.over(w).cast("bigint"))
 
     probs = [i / buckets for i in range(1, buckets)]
+    # The input is read three times (sketch, ranking, bucket sizes): it is
+    # written once so that nothing upstream is computed again.
     with_lead = df.withColumn("_lead", lead)
+    if not materialized:
+        with_lead = materialize(with_lead)
     sketch = F.array_distinct(F.percentile_approx("_lead", probs, SKETCH_ACCURACY)).alias("_bounds")
     if keys:
         # One row of at most `buckets` doubles per group.

@@ -51,8 +51,8 @@ def line_percentiles(clean: DataFrame) -> DataFrame:
     (RANK - 1) / n, exact, so equal values share a percentile."""
     # Lines, not entities, are ranked here and a case may hold a third of
     # them, so the ranking is bucketed within each case.
-    ranked = R.rank_asc(clean.select("row_id", "case_name", "nlv_strict"), ["case_name"], "nlv_strict",
-                        out="_rank", buckets=R.BUCKETS)
+    ranked = R.rank_over(clean.select("row_id", "case_name", "nlv_strict"), ["case_name"],
+                         [F.col("nlv_strict").asc()], R.asc_lead("nlv_strict"), "_rank", skewed=True)
     sizes = clean.groupBy("case_name").agg(F.count(F.lit(1)).alias("_n"))
     return (join_null_safe(ranked, sizes, ["case_name"])
             .select("row_id", "case_name",
@@ -63,7 +63,7 @@ def exact_median(df: DataFrame, keys: list[str], value: str, out: str) -> DataFr
     """Per group of `keys`, the median of `value` (mean of the two middle
     values for an even count), from row positions in the sorted group."""
     ranked = R.rank_over(df.select(*keys, value), keys, [F.col(value).asc()], R.asc_lead(value),
-                         "_pos", unique=True, buckets=R.BUCKETS)
+                         "_pos", unique=True, skewed=True)
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     lo = F.floor((F.col("_n") + 1) / 2)
     hi = F.floor((F.col("_n") + 2) / 2)

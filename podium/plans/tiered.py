@@ -16,21 +16,24 @@ from pyspark.sql import functions as F
 from podium.functions.columns import MONEY
 from podium.operators import ranking as R
 from podium.operators import weights as W
+from podium.session import materialize
 
 SUBHEAT_KEYS = ["case_name", "heat", "sub_heat"]
 
 
 def subheat_profit(lines: DataFrame, value: str = "nlv_strict") -> DataFrame:
     """Team profit per sub-heat: every server and repeated line summed,
-    rounded half-even to six places."""
-    return (lines.groupBy(*SUBHEAT_KEYS, "team")
-            .agg(F.bround(F.sum(value), 6).cast(MONEY).alias("profit")))
+    rounded half-even to six places. This is the only step that reads the
+    lines; its result (one row per team and sub-heat) is written once and
+    feeds every tier and the field size."""
+    return materialize(lines.groupBy(*SUBHEAT_KEYS, "team")
+                       .agg(F.bround(F.sum(value), 6).cast(MONEY).alias("profit")))
 
 
-def tiered_subheat_ranks(lines: DataFrame, rules: list, value: str = "nlv_strict") -> DataFrame:
-    """Tier 1: profit, zero-last rank and case weight per team and sub-heat.
-    `lines` are the scored lines (exact-header files)."""
-    ranked = R.rank_zero_last(subheat_profit(lines, value), SUBHEAT_KEYS, "profit")
+def tiered_subheat_ranks(profits: DataFrame, rules: list) -> DataFrame:
+    """Tier 1: profit, zero-last rank and case weight per team and sub-heat,
+    from `subheat_profit`."""
+    ranked = R.rank_zero_last(profits, SUBHEAT_KEYS, "profit")
     return ranked.select(*SUBHEAT_KEYS, "team", "profit", "rank",
                          W.weight_expr(rules).alias("weight"))
 
@@ -43,10 +46,11 @@ def tiered_heat_ranks(subheat_ranks: DataFrame) -> DataFrame:
         .select("case_name", "heat", "team", "score", "rank")
 
 
-def field_size(lines: DataFrame) -> Column:
+def field_size(profits: DataFrame) -> Column:
     """N, the number of distinct teams in the scored field, as a scalar
-    subquery evaluated inside the plan."""
-    return lines.select(F.countDistinct("team")).scalar()
+    subquery. Every scored line's team has a sub-heat profit row, so the
+    teams of `subheat_profit` are the teams of the lines."""
+    return profits.select(F.countDistinct("team")).scalar()
 
 
 def tiered_case_points(heat_ranks: DataFrame, teams: Column, rules: list) -> DataFrame:

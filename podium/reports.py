@@ -111,7 +111,7 @@ def team_rosters(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- tiered standings
 
 def tiered_subheat_ranks(spark: SparkSession, folder: str) -> DataFrame:
-    return T.tiered_subheat_ranks(_scored_lines(spark, folder), _rules(spark, folder))
+    return T.tiered_subheat_ranks(T.subheat_profit(_scored_lines(spark, folder)), _rules(spark, folder))
 
 
 def tiered_heat_ranks(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,9 +119,10 @@ def tiered_heat_ranks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tiered_case_points(spark: SparkSession, folder: str) -> DataFrame:
-    scored = _scored_lines(spark, folder)
-    return T.tiered_case_points(tiered_heat_ranks(spark, folder), T.field_size(scored),
-                                _rules(spark, folder))
+    rules = _rules(spark, folder)
+    profits = T.subheat_profit(_scored_lines(spark, folder))
+    heat = T.tiered_heat_ranks(T.tiered_subheat_ranks(profits, rules))
+    return T.tiered_case_points(heat, T.field_size(profits), rules)
 
 
 def tiered_standings(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,9 +183,8 @@ def penalised_results(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def penalised_tiered_standings(spark: SparkSession, folder: str) -> DataFrame:
-    scored = _scored_lines(spark, folder)
-    return PN.penalised_tiered_standings(scored, TB.penalty_teams(spark, folder), _rules(spark, folder),
-                                         T.field_size(scored))
+    return PN.penalised_tiered_standings(_scored_lines(spark, folder), TB.penalty_teams(spark, folder),
+                                         _rules(spark, folder))
 
 
 def penalised_team_standings(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "spark.podium.outputDir"
 
@@ -71,3 +71,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     else:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for checkpointed jobs")
     return sc._jsc.sc().getCheckpointDir().get()
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Writes `df` once to the checkpoint folder and returns a DataFrame
+    that reads it back, with its lineage cut.
+
+    Used for the small per-entity tables that several later steps read
+    (a ranking reads its input three times): without it, each reader would
+    recompute everything upstream, including the scan of the line table.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
