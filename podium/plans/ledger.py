@@ -121,7 +121,11 @@ def outcry_pnl_ranks(settled: DataFrame) -> DataFrame:
 def outcry_standings(settled: DataFrame) -> DataFrame:
     """Breadth and profit ranks per session, blended: the mean of the two
     ranks, ranked lowest first with ties shared."""
-    metrics = _team_session_metrics(settled)
+    return rank_outcry(_team_session_metrics(settled))
+
+
+def rank_outcry(metrics: DataFrame) -> DataFrame:
+    """Ranks (session, team, unique_counterparties, total_pnl) rows."""
     ranked = R.rank_desc(metrics, ["session"], "unique_counterparties", out="rank_cp")
     ranked = R.rank_desc(ranked, ["session"], "total_pnl", out="rank_pnl")
     blended = ranked.withColumn("average_rank", (F.col("rank_cp") + F.col("rank_pnl")) / 2.0)
