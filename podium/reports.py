@@ -19,6 +19,7 @@ from podium.plans import results as RS
 from podium.plans import rings as RG
 from podium.plans import stats as ST
 from podium.plans import tiered as T
+from podium.plans import wide as WD
 from podium.sources import tables as TB
 
 
@@ -164,6 +165,24 @@ def trader_standings(spark: SparkSession, folder: str) -> DataFrame:
     return H.overall_standings(H.case_ranks(trader_heat_ranks(spark, folder), H.TRADER), H.TRADER)
 
 
+# ---------------------------------------------------------------- wide reports
+
+def team_standings_wide(spark: SparkSession, folder: str) -> DataFrame:
+    heat = team_heat_ranks(spark, folder)
+    case = H.case_ranks(heat, H.TEAM)
+    return WD.standings_wide(heat, case, H.overall_standings(case, H.TEAM), H.TEAM)
+
+
+def trader_standings_wide(spark: SparkSession, folder: str) -> DataFrame:
+    heat = trader_heat_ranks(spark, folder)
+    case = H.case_ranks(heat, H.TRADER)
+    return WD.standings_wide(heat, case, H.overall_standings(case, H.TRADER), H.TRADER)
+
+
+def subheat_pivots(spark: SparkSession, folder: str) -> DataFrame:
+    return WD.subheat_pivots(tiered_subheat_ranks(spark, folder))
+
+
 # ---------------------------------------------------------------- boards and totals
 
 def role_leaderboards(spark: SparkSession, folder: str) -> DataFrame:
