@@ -20,13 +20,18 @@ from podium.plans import rings as RG
 from podium.plans import stats as ST
 from podium.plans import tiered as T
 from podium.plans import wide as WD
+from podium.session import spread
 from podium.sources import tables as TB
 
 
 # ---------------------------------------------------------------- shared inputs
 
+def _rows(spark: SparkSession, folder: str) -> DataFrame:
+    return spread(TB.result_rows(spark, folder))
+
+
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return RS.clean_lines(TB.result_rows(spark, folder), TB.result_files(spark, folder))
+    return RS.clean_lines(_rows(spark, folder), TB.result_files(spark, folder))
 
 
 def _scored_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,7 +58,7 @@ def result_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_results(spark: SparkSession, folder: str) -> DataFrame:
-    return RS.clean_results(TB.result_rows(spark, folder), TB.result_files(spark, folder))
+    return RS.clean_results(_rows(spark, folder), TB.result_files(spark, folder))
 
 
 def ingest_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -74,12 +74,25 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Writes `df` once to the checkpoint folder and returns a DataFrame
-    that reads it back, with its lineage cut.
+    """Writes `df` once as a parquet table under the checkpoint folder and
+    returns a DataFrame reading it back, with its lineage cut.
 
-    Used for the small per-entity tables that several later steps read
-    (a ranking reads its input three times): without it, each reader would
+    Used for the per-entity tables that several later steps read (a
+    ranking reads its input three times): without it each reader would
     recompute everything upstream, including the scan of the line table.
+    A written table is computed in one job, is read back column by column,
+    and gives the optimizer its true size for later join choices.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/podium-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """`df` spread round-robin over the session's default parallelism when
+    its scan arrives in fewer partitions (a small input in one file and row
+    group), so that per-row work such as text cleaning runs on every core.
+    Inputs already split by file and row group pass through unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
