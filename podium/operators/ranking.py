@@ -69,7 +69,9 @@ def rank_over(df: DataFrame, keys: list[str], order: list[Column], lead: Column,
     """Adds `out`: the SQL RANK (or, with `unique`, the row number) of each
     row within `keys` by `order`.
 
-    `lead` must be a non-null double that never decreases along `order`
+    `order` and `lead` refer to columns by name (`F.col`), since the
+    input may be rewritten before it is ranked. `lead` must be a non-null
+    double that never decreases along `order`
     and is equal for rows that tie on `order`. `buckets` defaults to a
     plain partitioned window when there are keys and the groups are
     bounded by the field of competitors. A whole-field ranking, or one whose
@@ -134,3 +136,13 @@ def rank_asc(df: DataFrame, keys: list[str], value: str, out: str = "rank",
              buckets: int | None = None) -> DataFrame:
     """SQL RANK within `keys`, smallest first."""
     return rank_over(df, keys, [F.col(value).asc()], asc_lead(value), out, buckets=buckets)
+
+
+def report_order(df: DataFrame, keys: list[str], rank: str | None = "rank", tie: str | None = "team",
+                 limit: int | None = None) -> DataFrame:
+    """Rows in report order: the level keys, then rank, then the tie-break
+    column; optionally only the first `limit` rows (a preview). Sorting is
+    the last step before output."""
+    cols = [*keys, *([rank] if rank else []), *([tie] if tie else [])]
+    out = df.orderBy(*cols)
+    return out.limit(limit) if limit is not None else out

@@ -271,3 +271,12 @@ def team_rosters(results: DataFrame) -> DataFrame:
                  F.array_sort(F.collect_set(role)).alias("roles"),
                  F.countDistinct("case_name").alias("cases"),
                  F.count(F.lit(1)).alias("lines")))
+
+
+def union_results(*frames: DataFrame) -> DataFrame:
+    """Result tables from several sources as one, matched by column name;
+    columns a source lacks are null, and repeated rows are kept."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

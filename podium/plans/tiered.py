@@ -154,3 +154,18 @@ def subheat_audit(subheat_ranks: DataFrame, latest_posted: DataFrame) -> DataFra
             .withColumn("delta", delta)
             .withColumn("status", status)
             .select(*POSTED_KEYS, "raw_profit", "posted_profit", "rank", "delta", "status"))
+
+
+def published_profit(lines: DataFrame, value: str = "nlv_strict") -> DataFrame:
+    """Lines that count for standings, with `profit` = value + adjustment.
+
+    Lines may carry `publish`, `entry_type` and `adjustment` columns; a
+    missing column takes its default (published, ordinary entry, no
+    adjustment). Only lines with publish = 1 and entry_type = 1 are kept.
+    """
+    cols = set(lines.columns)
+    publish = F.col("publish") if "publish" in cols else F.lit(1)
+    entry = F.col("entry_type") if "entry_type" in cols else F.lit(1)
+    adjustment = F.coalesce(F.col("adjustment"), F.lit(0)) if "adjustment" in cols else F.lit(0)
+    return (lines.where((publish == 1) & (entry == 1))
+            .withColumn("profit", (F.col(value) + adjustment).cast(MONEY)))
