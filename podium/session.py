@@ -7,9 +7,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-OUTPUT_DIR_KEY = "spark.podium.outputDir"
-
-
 def build_session(master: str | None = None, app_name: str = "podium",
                   shuffle_partitions: int | None = None) -> SparkSession:
     """Builds a session with the settings the scoring jobs expect.
@@ -32,25 +29,6 @@ def build_session(master: str | None = None, app_name: str = "podium",
     return builder.getOrCreate()
 
 
-def shared_root(spark: SparkSession) -> str:
-    """The shared folder for written tables: the configured output folder,
-    else the cluster's checkpoint folder. Raises when neither is set."""
-    conf = spark.sparkContext.getConf()
-    root = spark.conf.get(OUTPUT_DIR_KEY, None) or conf.get("spark.checkpoint.dir", None)
-    if not root:
-        checkpoint = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = checkpoint.get() if checkpoint.isDefined() else None
-    if not root:
-        raise RuntimeError(
-            "set spark.checkpoint.dir (or spark.podium.outputDir) to a shared folder")
-    return root.rstrip("/")
-
-
-def new_output_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the shared root for one run of one job."""
-    return f"{shared_root(spark)}/podium/{name}-{uuid.uuid4().hex[:12]}"
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Makes sure `DataFrame.checkpoint()` has a reliable folder to write to.
 
