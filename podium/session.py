@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+
 def build_session(master: str | None = None, app_name: str = "podium",
                   shuffle_partitions: int | None = None) -> SparkSession:
     """Builds a session with the settings the scoring jobs expect.
