@@ -13,6 +13,11 @@ LISTED_CTE = f"""
 listed AS (SELECT DISTINCT upper({trim_ws("team")}) AS team FROM penalty_teams)"""
 
 
+# The penalty total's size in units of 1e-10, so that each share
+# (total / K, half-even to ten places) is computed in exact integers.
+_UNITS = "CAST(20000000000000000 AS HUGEINT)"
+
+
 def penalty_ctes(source: str, team_expr: str, value: str, zero_test: str, out: str) -> str:
     """Adds CTE `out`: `source` with `value` replaced by its penalised value
     and a `penalised` flag."""
@@ -24,13 +29,18 @@ def penalty_ctes(source: str, team_expr: str, value: str, zero_test: str, out: s
   SELECT k.*, (k.team_key IN (SELECT team FROM listed)) AND {zero_test.format(v="k." + value)} AS zero_listed
   FROM {out}_keyed k
 ),
-{out}_shares AS (
+{out}_counts AS (
   SELECT file_id, team_key, count(*) AS k FROM {out}_flagged WHERE zero_listed GROUP BY file_id, team_key
 ),
+{out}_shares AS (
+  SELECT file_id, team_key,
+         {_UNITS} // k + CASE WHEN 2 * ({_UNITS} % k) > k THEN 1
+                              WHEN 2 * ({_UNITS} % k) = k THEN ({_UNITS} // k) % 2 ELSE 0 END AS share_units
+  FROM {out}_counts
+),
 {out} AS (
   SELECT f.* EXCLUDE ({value}, team_key, zero_listed),
-         CASE WHEN f.zero_listed
-              THEN CAST(round_even(CAST(-2000000 AS DECIMAL(38,10)) / s.k, 10) AS DECIMAL(28,10))
+         CASE WHEN f.zero_listed THEN CAST(-s.share_units AS DECIMAL(38,0)) * CAST(0.0000000001 AS DECIMAL(10,10))
               ELSE f.{value} END AS {value},
          f.zero_listed AS penalised
   FROM {out}_flagged f LEFT JOIN {out}_shares s ON s.file_id = f.file_id AND s.team_key = f.team_key

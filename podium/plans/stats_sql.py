@@ -16,11 +16,12 @@ FROM clean"""
 RESULT_OUTLIERS = "WITH " + CLEAN_CTE + """,
 scored AS (SELECT * FROM clean WHERE exact_header),
 medians AS (
-  SELECT case_name, heat, sub_heat, quantile_cont(nlv_strict, 0.5) AS m
+  SELECT case_name, heat, sub_heat, quantile_cont(CAST(nlv_strict AS DECIMAL(38,16)), 0.5) AS m
   FROM scored GROUP BY ALL
 ),
 devs AS (
-  SELECT s.row_id, s.case_name, s.heat, s.sub_heat, s.nlv_strict AS nlv, abs(s.nlv_strict - m.m) AS dev
+  SELECT s.row_id, s.case_name, s.heat, s.sub_heat, s.nlv_strict AS nlv,
+         CAST(abs(s.nlv_strict - m.m) AS DECIMAL(38,16)) AS dev
   FROM scored s JOIN medians m
     ON s.case_name = m.case_name AND s.heat IS NOT DISTINCT FROM m.heat AND s.sub_heat = m.sub_heat
 ),

@@ -50,7 +50,7 @@ totals AS (
   FROM points GROUP BY team
 ),
 standings AS (
-  SELECT team, CAST(exact_score AS DOUBLE) / 100 AS score,
+  SELECT team, CAST(exact_score * CAST(0.01 AS DECIMAL(3,2)) AS DOUBLE) AS score,
          CASE WHEN n < 2 THEN 0.0 ELSE CAST(n * sxx - sx * sx AS DOUBLE) / (n * (n - 1)) END AS variance,
          exact_score
   FROM totals
@@ -86,7 +86,7 @@ scenario AS (
   GROUP BY d.dropped_case, p.team
 ),
 scored_scenario AS (
-  SELECT dropped_case, team, exact_score, CAST(exact_score AS DOUBLE) / 100 AS score,
+  SELECT dropped_case, team, exact_score, CAST(exact_score * CAST(0.01 AS DECIMAL(3,2)) AS DOUBLE) AS score,
          CASE WHEN n < 2 THEN 0.0 ELSE CAST(n * sxx - sx * sx AS DOUBLE) / (n * (n - 1)) END AS variance
   FROM scenario
 )
