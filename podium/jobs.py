@@ -58,10 +58,11 @@ def publish_tiered(spark: SparkSession, folder: str, out: str) -> dict[str, str]
     dropped lines of their input."""
     rules = reports._rules(spark, folder)
     profits = T.subheat_profit(reports._scored_lines(spark, folder))
-    sub = T.tiered_subheat_ranks(profits, rules)
-    heat = T.tiered_heat_ranks(sub)
-    case = T.tiered_case_points(heat, T.field_size(profits), rules)
-    total = T.tiered_standings(case)
+    bound = T.row_bound(profits)
+    sub = T.tiered_subheat_ranks(profits, rules, bound)
+    heat = T.tiered_heat_ranks(sub, bound)
+    case = T.tiered_case_points(heat, T.field_size(profits), rules, bound)
+    total = T.tiered_standings(case, bound)
     ingest = reports.ingest_report(spark, folder)
     skipped = ingest.where(F.col("status") != "loaded")
     dropped = ingest.where(F.col("lines_without_id") > 0).select("file_id", "path", "lines_without_id")
@@ -77,12 +78,13 @@ def publish_tiered(spark: SparkSession, folder: str, out: str) -> dict[str, str]
 
 def publish_team_standings(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
     """Long heat and case rank tables and the overall standings."""
-    heat = H.heat_ranks(H.team_heat_input(reports._lines(spark, folder)), H.TEAM)
-    written = {"heat_ranks": _write(heat, _target(out, "heat_ranks"))}
+    grid = H.heat_grid(H.team_heat_input(reports._lines(spark, folder)), H.TEAM)
+    bound = grid.count()
+    written = {"heat_ranks": _write(H.rank_heats(grid, H.TEAM, bound), _target(out, "heat_ranks"))}
     heat_back = spark.read.parquet(written["heat_ranks"])
-    case = H.case_ranks(heat_back, H.TEAM)
+    case = H.case_ranks(heat_back, H.TEAM, bound)
     written["case_ranks"] = _write(case, _target(out, "case_ranks"))
-    overall = H.overall_standings(spark.read.parquet(written["case_ranks"]), H.TEAM)
+    overall = H.overall_standings(spark.read.parquet(written["case_ranks"]), H.TEAM, bound)
     written["standings"] = _write(overall, _target(out, "standings"))
     return written
 
@@ -117,7 +119,7 @@ def publish_ledger(spark: SparkSession, folder: str, out: str) -> dict[str, str]
     ledger_path = _write(reports.clean_ledger(spark, folder), _target(out, "ledger"))
     ledger = spark.read.parquet(ledger_path)
     sessions = TB.outcry_sessions(spark, folder)
-    standings = L.outcry_standings(L.trade_legs(ledger, sessions))
+    standings = L.outcry_standings(L.trade_legs(ledger, sessions), 2 * ledger.count())
     return {"ledger": ledger_path,
             "outcry_standings": _write(standings, _target(out, "outcry_standings"), partition_by=["session"])}
 

@@ -65,24 +65,29 @@ def asc_lead(value: str) -> Column:
 
 def rank_over(df: DataFrame, keys: list[str], order: list[Column], lead: Column,
               out: str = "rank", unique: bool = False, buckets: int | None = None,
-              skewed: bool = False) -> DataFrame:
+              skewed: bool = False, group_rows_at_most: int | None = None) -> DataFrame:
     """Adds `out`: the SQL RANK (or, with `unique`, the row number) of each
     row within `keys` by `order`.
 
-    `order` and `lead` refer to columns by name (`F.col`), since the
-    input may be rewritten before it is ranked. `lead` must be a non-null
-    double that never decreases along `order`
-    and is equal for rows that tie on `order`. `buckets` defaults to a
-    plain partitioned window when there are keys and the groups are
-    bounded by the field of competitors. A whole-field ranking, or one whose
-    groups may hold a large share of all rows (`skewed`), is first written to
-    the checkpoint folder and counted: up to ONE_TASK_ROWS rows are ranked
-    with a plain window, more in BUCKETS value buckets per group.
-    `buckets=1` forces a plain window.
+    `order` and `lead` refer to columns by name (`F.col`), since the input
+    may be rewritten before it is ranked. `lead` must be a non-null double
+    that never decreases along `order` and is equal for rows that tie on
+    `order`.
+
+    A group is ranked in one window task when it is known to hold at most
+    ONE_TASK_ROWS rows, and in BUCKETS value buckets otherwise. The bound
+    comes from `group_rows_at_most` when the caller knows one (typically the
+    row count of a written table the ranked rows derive from); else, for a
+    whole-field ranking or groups that may hold a large share of all rows
+    (`skewed`), the input is written to the checkpoint folder and counted.
+    Other grouped rankings use a plain window. `buckets` forces a choice
+    (1 is a plain window).
     """
     fn = F.row_number() if unique else F.rank()
     materialized = False
-    if buckets is None and keys and not skewed:
+    if buckets is None and group_rows_at_most is not None:
+        buckets = 1 if group_rows_at_most <= ONE_TASK_ROWS else BUCKETS
+    elif buckets is None and keys and not skewed:
         buckets = 1
     elif buckets is None:
         # Written once, then measured exactly.
@@ -121,21 +126,27 @@ def rank_over(df: DataFrame, keys: list[str], order: list[Column], lead: Column,
 
 
 def rank_zero_last(df: DataFrame, keys: list[str], value: str, out: str = "rank",
-                   buckets: int | None = None) -> DataFrame:
+                   buckets: int | None = None,
+                   group_rows_at_most: int | None = None) -> DataFrame:
     """SQL RANK within `keys`: non-zero values largest first, zeros tied last."""
-    return rank_over(df, keys, zero_last_order(value), zero_last_lead(value), out, buckets=buckets)
+    return rank_over(df, keys, zero_last_order(value), zero_last_lead(value), out, buckets=buckets,
+                     group_rows_at_most=group_rows_at_most)
 
 
 def rank_desc(df: DataFrame, keys: list[str], value: str, out: str = "rank",
-              buckets: int | None = None) -> DataFrame:
+              buckets: int | None = None,
+              group_rows_at_most: int | None = None) -> DataFrame:
     """SQL RANK within `keys`, largest first."""
-    return rank_over(df, keys, [F.col(value).desc()], desc_lead(value), out, buckets=buckets)
+    return rank_over(df, keys, [F.col(value).desc()], desc_lead(value), out, buckets=buckets,
+                     group_rows_at_most=group_rows_at_most)
 
 
 def rank_asc(df: DataFrame, keys: list[str], value: str, out: str = "rank",
-             buckets: int | None = None) -> DataFrame:
+             buckets: int | None = None,
+             group_rows_at_most: int | None = None) -> DataFrame:
     """SQL RANK within `keys`, smallest first."""
-    return rank_over(df, keys, [F.col(value).asc()], asc_lead(value), out, buckets=buckets)
+    return rank_over(df, keys, [F.col(value).asc()], asc_lead(value), out, buckets=buckets,
+                     group_rows_at_most=group_rows_at_most)
 
 
 def report_order(df: DataFrame, keys: list[str], rank: str | None = "rank", tie: str | None = "team",

@@ -104,32 +104,39 @@ def _team_session_metrics(legs_df: DataFrame) -> DataFrame:
                  F.coalesce(F.sum("trade_pnl"), F.lit(0)).cast(PNL).alias("total_pnl")))
 
 
-def counterparty_standings(legs_df: DataFrame) -> DataFrame:
+def leg_bound(fills: DataFrame) -> int:
+    """An upper bound on the (session, team) rows of any ranking: two legs
+    per raw fill. The raw feed's row count is read from file footers."""
+    return 2 * fills.count()
+
+
+def counterparty_standings(legs_df: DataFrame, bound: int | None = None) -> DataFrame:
     """Distinct counterparties per session and team, ranked highest first."""
     counts = (legs_df.groupBy("session", "team")
               .agg(F.count_distinct("counterparty").alias("unique_counterparties")))
-    return R.rank_desc(counts, ["session"], "unique_counterparties") \
+    return R.rank_desc(counts, ["session"], "unique_counterparties", group_rows_at_most=bound) \
         .select("session", "team", "unique_counterparties", "rank")
 
 
-def outcry_pnl_ranks(settled: DataFrame) -> DataFrame:
+def outcry_pnl_ranks(settled: DataFrame, bound: int | None = None) -> DataFrame:
     totals = (settled.groupBy("session", "team")
               .agg(F.coalesce(F.sum("trade_pnl"), F.lit(0)).cast(PNL).alias("total_pnl")))
-    return R.rank_desc(totals, ["session"], "total_pnl").select("session", "team", "total_pnl", "rank")
+    return R.rank_desc(totals, ["session"], "total_pnl", group_rows_at_most=bound) \
+        .select("session", "team", "total_pnl", "rank")
 
 
-def outcry_standings(settled: DataFrame) -> DataFrame:
+def outcry_standings(settled: DataFrame, bound: int | None = None) -> DataFrame:
     """Breadth and profit ranks per session, blended: the mean of the two
     ranks, ranked lowest first with ties shared."""
-    return rank_outcry(_team_session_metrics(settled))
+    return rank_outcry(_team_session_metrics(settled), bound)
 
 
-def rank_outcry(metrics: DataFrame) -> DataFrame:
+def rank_outcry(metrics: DataFrame, bound: int | None = None) -> DataFrame:
     """Ranks (session, team, unique_counterparties, total_pnl) rows."""
-    ranked = R.rank_desc(metrics, ["session"], "unique_counterparties", out="rank_cp")
-    ranked = R.rank_desc(ranked, ["session"], "total_pnl", out="rank_pnl")
+    ranked = R.rank_desc(metrics, ["session"], "unique_counterparties", out="rank_cp", group_rows_at_most=bound)
+    ranked = R.rank_desc(ranked, ["session"], "total_pnl", out="rank_pnl", group_rows_at_most=bound)
     blended = ranked.withColumn("average_rank", (F.col("rank_cp") + F.col("rank_pnl")) / 2.0)
-    final = R.rank_asc(blended, ["session"], "average_rank", out="final_rank")
+    final = R.rank_asc(blended, ["session"], "average_rank", out="final_rank", group_rows_at_most=bound)
     return final.select("session", "team", "unique_counterparties", "total_pnl", "rank_cp",
                         "rank_pnl", "average_rank", "final_rank")
 

@@ -46,24 +46,26 @@ def team_pnl_quantiles(standings: DataFrame, qs: list[float] | None = None) -> D
                     F.col("value").cast("decimal(38,6)").alias("value")))
 
 
-def line_percentiles(clean: DataFrame) -> DataFrame:
+def line_percentiles(clean: DataFrame, bound: int | None = None) -> DataFrame:
     """Fraction of the case's lines strictly below each line's strict value:
-    (RANK - 1) / n, exact, so equal values share a percentile."""
+    (RANK - 1) / n, exact, so equal values share a percentile. `bound` is
+    an upper bound on the lines of a case (the raw line count)."""
     # Lines, not entities, are ranked here and a case may hold a third of
     # them, so the ranking is bucketed within each case.
     ranked = R.rank_over(clean.select("row_id", "case_name", "nlv_strict"), ["case_name"],
-                         [F.col("nlv_strict").asc()], R.asc_lead("nlv_strict"), "_rank", skewed=True)
+                         [F.col("nlv_strict").asc()], R.asc_lead("nlv_strict"), "_rank", skewed=True,
+                         group_rows_at_most=bound)
     sizes = clean.groupBy("case_name").agg(F.count(F.lit(1)).alias("_n"))
     return (join_null_safe(ranked, sizes, ["case_name"])
             .select("row_id", "case_name",
                     ((F.col("_rank") - 1) / F.col("_n")).cast("double").alias("percentile")))
 
 
-def exact_median(df: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
+def exact_median(df: DataFrame, keys: list[str], value: str, out: str, bound: int | None = None) -> DataFrame:
     """Per group of `keys`, the median of `value` (mean of the two middle
     values for an even count), from row positions in the sorted group."""
     ranked = R.rank_over(df.select(*keys, value), keys, [F.col(value).asc()], R.asc_lead(value),
-                         "_pos", unique=True, skewed=True)
+                         "_pos", unique=True, skewed=True, group_rows_at_most=bound)
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     lo = F.floor((F.col("_n") + 1) / 2)
     hi = F.floor((F.col("_n") + 2) / 2)
@@ -72,15 +74,15 @@ def exact_median(df: DataFrame, keys: list[str], value: str, out: str) -> DataFr
     return middle.groupBy(*keys).agg(F.avg(value).alias(out))
 
 
-def result_outliers(scored_lines: DataFrame, mads: int = OUTLIER_MADS) -> DataFrame:
+def result_outliers(scored_lines: DataFrame, mads: int = OUTLIER_MADS, bound: int | None = None) -> DataFrame:
     """Lines more than `mads` median absolute deviations from their sub-heat
     median (groups with a zero MAD flag nothing)."""
     keys = ["case_name", "heat", "sub_heat"]
     lines = scored_lines.select("row_id", *keys, F.col("nlv_strict").alias("nlv"))
-    medians = exact_median(lines, keys, "nlv", "_m")
+    medians = exact_median(lines, keys, "nlv", "_m", bound)
     with_m = join_null_safe(lines, medians, keys).withColumn(
         "_dev", F.abs(F.col("nlv") - F.col("_m")))
-    mad = exact_median(with_m, keys, "_dev", "_mad")
+    mad = exact_median(with_m, keys, "_dev", "_mad", bound)
     return (join_null_safe(with_m, mad, keys)
             .where((F.col("_mad") > 0) & (F.col("_dev") > F.col("_mad") * mads))
             .select("row_id", *keys, F.col("nlv").cast(MONEY).alias("nlv"),

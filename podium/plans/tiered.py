@@ -30,22 +30,29 @@ def subheat_profit(lines: DataFrame, value: str = "nlv_strict") -> DataFrame:
                        .agg(F.bround(F.sum(value), 6).cast(MONEY).alias("profit")))
 
 
-def tiered_subheat_ranks(profits: DataFrame, rules: list) -> DataFrame:
+def tiered_subheat_ranks(profits: DataFrame, rules: list, bound: int | None = None) -> DataFrame:
     """Tier 1: profit, zero-last rank and case weight per team and sub-heat,
-    from `subheat_profit`."""
-    ranked = R.rank_zero_last(profits, SUBHEAT_KEYS, "profit")
+    from `subheat_profit`. `bound` caps the rows of every later tier: the
+    row count of the written profits (see `row_bound`)."""
+    ranked = R.rank_zero_last(profits, SUBHEAT_KEYS, "profit", group_rows_at_most=bound)
     return ranked.select(*SUBHEAT_KEYS, "team", "profit", "rank",
                          W.weight_expr(rules).alias("weight"))
 
 
-def tiered_heat_ranks(subheat_ranks: DataFrame) -> DataFrame:
+def tiered_heat_ranks(subheat_ranks: DataFrame, bound: int | None = None) -> DataFrame:
     """Tier 2: mean sub-heat rank over the sub-heats a team has rows in."""
     scores = (subheat_ranks.groupBy("case_name", "heat", "team")
               .agg(F.avg("rank").alias("score")))
-    return R.rank_asc(scores, ["case_name", "heat"], "score") \
+    return R.rank_asc(scores, ["case_name", "heat"], "score", group_rows_at_most=bound) \
         .select("case_name", "heat", "team", "score", "rank")
 
 
+def row_bound(written: DataFrame) -> int:
+    """Row count of a written table: read from file footers, and an upper
+    bound on every per-team table derived from it."""
+    return written.count()
+
+
 def field_size(profits: DataFrame) -> Column:
     """N, the number of distinct teams in the scored field, as a scalar
     subquery. Every scored line's team has a sub-heat profit row, so the
@@ -53,10 +60,10 @@ def field_size(profits: DataFrame) -> Column:
     return profits.select(F.countDistinct("team")).scalar()
 
 
-def tiered_case_points(heat_ranks: DataFrame, teams: Column, rules: list) -> DataFrame:
+def tiered_case_points(heat_ranks: DataFrame, teams: Column, rules: list, bound: int | None = None) -> DataFrame:
     """Tier 3: mean heat rank per case, case rank, and points N - rank + 1."""
     means = heat_ranks.groupBy("case_name", "team").agg(F.avg("rank").alias("avg_rank"))
-    ranked = R.rank_asc(means, ["case_name"], "avg_rank")
+    ranked = R.rank_asc(means, ["case_name"], "avg_rank", group_rows_at_most=bound)
     return ranked.select("case_name", "team", "avg_rank", "rank",
                          (teams - F.col("rank") + 1).cast("bigint").alias("points"),
                          W.weight_expr(rules).alias("weight"))
@@ -83,19 +90,20 @@ def _score_and_variance(parts: DataFrame) -> DataFrame:
             .withColumn("variance", variance))
 
 
-def _unique_places(scored: DataFrame, keys: list[str]) -> DataFrame:
+def _unique_places(scored: DataFrame, keys: list[str], bound: int | None) -> DataFrame:
     """Places 1..n by exact score desc, variance asc, team asc."""
     order = [F.col("_score_exact").desc(), F.col("variance").asc(), F.col("team").asc()]
-    return R.rank_over(scored, keys, order, R.desc_lead("_score_exact"), "rank", unique=True)
+    return R.rank_over(scored, keys, order, R.desc_lead("_score_exact"), "rank", unique=True,
+                       group_rows_at_most=bound)
 
 
-def tiered_standings(case_points: DataFrame) -> DataFrame:
+def tiered_standings(case_points: DataFrame, bound: int | None = None) -> DataFrame:
     """Unique places by score (exact) desc, variance asc, team asc."""
     scored = _score_and_variance(_score_parts(case_points, ["team"]))
-    return _unique_places(scored, []).select("team", "score", "variance", "rank")
+    return _unique_places(scored, [], bound).select("team", "score", "variance", "rank")
 
 
-def weight_scenarios(case_points: DataFrame, standings: DataFrame) -> DataFrame:
+def weight_scenarios(case_points: DataFrame, standings: DataFrame, bound: int | None = None) -> DataFrame:
     """Standings with each case dropped in turn (points and N unchanged).
 
     Each scenario subtracts the dropped case's contribution from the team's
@@ -120,7 +128,8 @@ def weight_scenarios(case_points: DataFrame, standings: DataFrame) -> DataFrame:
                 .withColumn("_sxx", F.col("_sxx") - F.coalesce(
                     F.col("_x_c").cast("decimal(38,0)") * F.col("_x_c"), zero))
                 .where(F.col("_n") > 0))
-    ranked = _unique_places(_score_and_variance(scenario), ["dropped_case"])
+    # A scenario holds at most one row per team, like the standings.
+    ranked = _unique_places(_score_and_variance(scenario), ["dropped_case"], bound)
     base = standings.select("team", F.col("rank").alias("base_rank"))
     return ranked.join(base, "team").select("dropped_case", "team", "score", "variance", "rank", "base_rank")
 

@@ -116,28 +116,46 @@ def team_rosters(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- tiered standings
 
+def _tiers(spark: SparkSession, folder: str, depth: int) -> DataFrame:
+    """The tiered chain down to tier `depth` (1 sub-heat, 2 heat, 3 case,
+    4 total). Lines are read once, into the written sub-heat profits, whose
+    row count bounds every later tier's groups."""
+    rules = _rules(spark, folder)
+    profits = T.subheat_profit(_scored_lines(spark, folder))
+    bound = T.row_bound(profits)
+    tier = T.tiered_subheat_ranks(profits, rules, bound)
+    if depth >= 2:
+        tier = T.tiered_heat_ranks(tier, bound)
+    if depth >= 3:
+        tier = T.tiered_case_points(tier, T.field_size(profits), rules, bound)
+    if depth >= 4:
+        tier = T.tiered_standings(tier, bound)
+    return tier
+
+
 def tiered_subheat_ranks(spark: SparkSession, folder: str) -> DataFrame:
-    return T.tiered_subheat_ranks(T.subheat_profit(_scored_lines(spark, folder)), _rules(spark, folder))
+    return _tiers(spark, folder, 1)
 
 
 def tiered_heat_ranks(spark: SparkSession, folder: str) -> DataFrame:
-    return T.tiered_heat_ranks(tiered_subheat_ranks(spark, folder))
+    return _tiers(spark, folder, 2)
 
 
 def tiered_case_points(spark: SparkSession, folder: str) -> DataFrame:
-    rules = _rules(spark, folder)
-    profits = T.subheat_profit(_scored_lines(spark, folder))
-    heat = T.tiered_heat_ranks(T.tiered_subheat_ranks(profits, rules))
-    return T.tiered_case_points(heat, T.field_size(profits), rules)
+    return _tiers(spark, folder, 3)
 
 
 def tiered_standings(spark: SparkSession, folder: str) -> DataFrame:
-    return T.tiered_standings(tiered_case_points(spark, folder))
+    return _tiers(spark, folder, 4)
 
 
 def weight_scenarios(spark: SparkSession, folder: str) -> DataFrame:
-    points = tiered_case_points(spark, folder)
-    return T.weight_scenarios(points, T.tiered_standings(points))
+    rules = _rules(spark, folder)
+    profits = T.subheat_profit(_scored_lines(spark, folder))
+    bound = T.row_bound(profits)
+    heat = T.tiered_heat_ranks(T.tiered_subheat_ranks(profits, rules, bound), bound)
+    points = T.tiered_case_points(heat, T.field_size(profits), rules, bound)
+    return T.weight_scenarios(points, T.tiered_standings(points, bound), bound)
 
 
 def latest_posted_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,11 +173,11 @@ def team_heat_ranks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def team_case_ranks(spark: SparkSession, folder: str) -> DataFrame:
-    return H.case_ranks(team_heat_ranks(spark, folder), H.TEAM)
+    return H.standings(H.team_heat_input(_lines(spark, folder)), H.TEAM)[1]
 
 
 def team_standings(spark: SparkSession, folder: str) -> DataFrame:
-    return H.overall_standings(team_case_ranks(spark, folder), H.TEAM)
+    return H.standings(H.team_heat_input(_lines(spark, folder)), H.TEAM)[2]
 
 
 def trader_heat_ranks(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,21 +185,19 @@ def trader_heat_ranks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trader_standings(spark: SparkSession, folder: str) -> DataFrame:
-    return H.overall_standings(H.case_ranks(trader_heat_ranks(spark, folder), H.TRADER), H.TRADER)
+    return H.standings(H.trader_heat_input(_lines(spark, folder)), H.TRADER)[2]
 
 
 # ---------------------------------------------------------------- wide reports
 
 def team_standings_wide(spark: SparkSession, folder: str) -> DataFrame:
-    heat = team_heat_ranks(spark, folder)
-    case = H.case_ranks(heat, H.TEAM)
-    return WD.standings_wide(heat, case, H.overall_standings(case, H.TEAM), H.TEAM)
+    heat, case, overall = H.standings(H.team_heat_input(_lines(spark, folder)), H.TEAM)
+    return WD.standings_wide(heat, case, overall, H.TEAM)
 
 
 def trader_standings_wide(spark: SparkSession, folder: str) -> DataFrame:
-    heat = trader_heat_ranks(spark, folder)
-    case = H.case_ranks(heat, H.TRADER)
-    return WD.standings_wide(heat, case, H.overall_standings(case, H.TRADER), H.TRADER)
+    heat, case, overall = H.standings(H.trader_heat_input(_lines(spark, folder)), H.TRADER)
+    return WD.standings_wide(heat, case, overall, H.TRADER)
 
 
 def subheat_pivots(spark: SparkSession, folder: str) -> DataFrame:
@@ -213,7 +229,7 @@ def penalised_tiered_standings(spark: SparkSession, folder: str) -> DataFrame:
 
 def penalised_team_standings(spark: SparkSession, folder: str) -> DataFrame:
     lines = PN.penalised_team_heat_input(_lines(spark, folder), TB.penalty_teams(spark, folder))
-    return H.overall_standings(H.case_ranks(H.heat_ranks(lines, H.TEAM), H.TEAM), H.TEAM)
+    return H.standings(lines, H.TEAM)[2]
 
 
 def penalty_list_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -230,16 +246,20 @@ def trade_legs(spark: SparkSession, folder: str) -> DataFrame:
     return _settled(spark, folder)
 
 
+def _leg_bound(spark: SparkSession, folder: str) -> int:
+    return L.leg_bound(TB.trade_fills(spark, folder))
+
+
 def outcry_standings(spark: SparkSession, folder: str) -> DataFrame:
-    return L.outcry_standings(_settled(spark, folder))
+    return L.outcry_standings(_settled(spark, folder), _leg_bound(spark, folder))
 
 
 def counterparty_standings(spark: SparkSession, folder: str) -> DataFrame:
-    return L.counterparty_standings(L.legs(_ledger(spark, folder)))
+    return L.counterparty_standings(L.legs(_ledger(spark, folder)), _leg_bound(spark, folder))
 
 
 def outcry_pnl_ranks(spark: SparkSession, folder: str) -> DataFrame:
-    return L.outcry_pnl_ranks(_settled(spark, folder))
+    return L.outcry_pnl_ranks(_settled(spark, folder), _leg_bound(spark, folder))
 
 
 def team_trade_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -281,10 +301,16 @@ def team_pnl_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return ST.team_pnl_quantiles(outcry_standings(spark, folder))
 
 
+def _line_bound(spark: SparkSession, folder: str) -> int:
+    """The raw line count (read from file footers): no case or sub-heat
+    holds more lines."""
+    return TB.result_rows(spark, folder).count()
+
+
 def line_percentiles(spark: SparkSession, folder: str) -> DataFrame:
-    return ST.line_percentiles(clean_results(spark, folder))
+    return ST.line_percentiles(clean_results(spark, folder), _line_bound(spark, folder))
 
 
 def result_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    return ST.result_outliers(_scored_lines(spark, folder))
+    return ST.result_outliers(_scored_lines(spark, folder), bound=_line_bound(spark, folder))
 

@@ -60,8 +60,12 @@ def counterparty_counts_table(spark: SparkSession, table: str, sessions: DataFra
 
 
 def outcry_standings_table(spark: SparkSession, table: str, sessions: DataFrame) -> DataFrame:
-    """Outcry standings over the ledger so far (late fills included)."""
-    return L.outcry_standings(L.trade_legs(ledger_table(spark, table, sessions), sessions))
+    """Outcry standings over the ledger so far (late fills included). The
+    written batches hold every ledger row at least once, so twice their row
+    count bounds a session's teams."""
+    ledger = ledger_table(spark, table, sessions)
+    bound = 2 * spark.read.schema(LEDGER_STATE).parquet(f"{table.rstrip('/')}/{sink.BATCH}=*").count()
+    return L.outcry_standings(L.trade_legs(ledger, sessions), bound)
 
 
 # ---------------------------------------------------------------- fills per minute

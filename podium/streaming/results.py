@@ -79,7 +79,9 @@ def subheat_board_table(spark: SparkSession, table: str, rules: list) -> DataFra
     current = sums.join(newest, ["path", "file_id"])
     profits = (current.groupBy(*SUBHEAT_KEYS, "team")
                .agg(F.bround(F.sum("profit"), 6).cast(MONEY).alias("profit")))
-    ranked = R.rank_zero_last(profits, SUBHEAT_KEYS, "profit")
+    # Every (upload, team) sum is a written row: their count bounds a sub-heat.
+    bound = spark.read.schema(BOARD_STATE).parquet(f"{table.rstrip('/')}/{sink.BATCH}=*").count()
+    ranked = R.rank_zero_last(profits, SUBHEAT_KEYS, "profit", group_rows_at_most=bound)
     return ranked.select(*SUBHEAT_KEYS, "team", "profit", "rank", W.weight_expr(rules).alias("weight"))
 
 
