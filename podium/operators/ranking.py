@@ -5,10 +5,13 @@ case, a session, or the whole field. Rows are ranked only after lines are
 aggregated to one row per entity and group, so a group holds at most the
 field of competitors, never the raw lines.
 
-Grouped ranks use a window partitioned by the group keys: there are many
-rounds, each a separate partition. A whole-field ranking has no key, and a
-plain window would sort the entire field in one task, so `rank_over` ranks
-it in value buckets instead:
+A group sorted in one window task must fit that task, and the groups here
+are few and can be large: a whole-field ranking is a single group, and a
+case, session or heat may hold a large share of all entities. Each ranking
+therefore knows an upper bound on its group size, taken from the row count
+of a written table it derives from (or of the raw input, read from parquet
+footers). Under ONE_TASK_ROWS a plain window is used; above it, `rank_over`
+ranks in value buckets:
 
 1. per group, approximate quantiles of a numeric *lead* key cut the group
    into buckets (one small aggregate, combined map-side);
@@ -23,7 +26,8 @@ three times.
 
 The result is exact (SQL RANK or unique row numbers) whatever the quantile
 error; the error only affects how evenly the buckets are filled. Nothing
-is collected to the driver, and the plan stays lazy.
+is collected to the driver; the only eager steps are the write and count
+of a table whose size is not known yet.
 """
 
 from __future__ import annotations

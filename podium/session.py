@@ -38,7 +38,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     session gets a fresh scratch folder; on a cluster this raises, since a
     machine-local folder would not survive the loss of an executor.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A remote (Connect) session manages its own context: use the setting.
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for checkpointed jobs")
+        return configured
     current = sc._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get()
@@ -73,5 +80,10 @@ def spread(df: DataFrame) -> DataFrame:
     its scan arrives in fewer partitions (a small input in one file and row
     group), so that per-row work such as text cleaning runs on every core.
     Inputs already split by file and row group pass through unchanged."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Without a local context (a remote session) the scan is left as it is.
+        return df
+    return df.repartition(cores) if partitions < cores else df
