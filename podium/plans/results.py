@@ -255,10 +255,14 @@ def case_rosters(results: DataFrame) -> DataFrame:
                     (F.col("heats_in_case") - F.col("heats_played")).alias("heats_missed")))
 
 
-def name_conflicts(results: DataFrame, names: DataFrame) -> DataFrame:
-    """Canonical ids seen with two or more exact (first, last) spellings."""
-    lines = results.select("row_id", "trader_id").join(names, "row_id")
-    return (lines.groupBy("trader_id")
+def name_conflicts(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Canonical ids seen with two or more exact (first, last) spellings.
+    `lines` are cleaned lines with their raw names; each file's name mode
+    (a file-level table) is attached to them, so no line-level join is
+    needed."""
+    modes = header_mapping(files).select("file_id", "name_mode")
+    named = resolve_names(lines.join(modes, "file_id", "left")).select("trader_id", "first_name", "last_name")
+    return (named.groupBy("trader_id")
             .agg(F.countDistinct("first_name", "last_name").alias("spellings"),
                  F.count(F.lit(1)).alias("lines"))
             .where("spellings >= 2"))

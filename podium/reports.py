@@ -107,7 +107,7 @@ def case_rosters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    return RS.name_conflicts(clean_results(spark, folder), trader_names(spark, folder))
+    return RS.name_conflicts(_lines(spark, folder), TB.result_files(spark, folder))
 
 
 def team_rosters(spark: SparkSession, folder: str) -> DataFrame:
