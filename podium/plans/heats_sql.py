@@ -76,6 +76,9 @@ SELECT team, cases_entered, average_case_rank, overall_rank FROM overall_ranked"
 TRADER_HEAT_RANKS = "WITH " + TRADER_LINES_CTE + heat_ctes("trader_lines", TRADER) + """
 SELECT trader_id, first_name, last_name, root, case_name, heat, nlv, filled, rank FROM heat_ranked"""
 
+TRADER_CASE_RANKS = "WITH " + TRADER_LINES_CTE + heat_ctes("trader_lines", TRADER) + """
+SELECT trader_id, first_name, last_name, root, case_name, avg_rank, case_rank FROM case_ranked"""
+
 TRADER_STANDINGS = "WITH " + TRADER_LINES_CTE + heat_ctes("trader_lines", TRADER) + """
 SELECT trader_id, first_name, last_name, root, cases_entered, average_case_rank, overall_rank
 FROM overall_ranked"""

@@ -184,6 +184,12 @@ def trader_heat_ranks(spark: SparkSession, folder: str) -> DataFrame:
     return H.heat_ranks(H.trader_heat_input(_lines(spark, folder)), H.TRADER)
 
 
+def trader_case_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per trader and case: mean heat rank (missed heats as last) and the
+    rank within the case."""
+    return H.standings(H.trader_heat_input(_lines(spark, folder)), H.TRADER)[1]
+
+
 def trader_standings(spark: SparkSession, folder: str) -> DataFrame:
     return H.standings(H.trader_heat_input(_lines(spark, folder)), H.TRADER)[2]
 

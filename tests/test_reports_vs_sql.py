@@ -47,6 +47,8 @@ CASES = {
     "team_standings": (reports.team_standings, heats_sql.TEAM_STANDINGS, ["team"]),
     "trader_heat_ranks": (reports.trader_heat_ranks, heats_sql.TRADER_HEAT_RANKS,
                           ["trader_id", "first_name", "last_name", "root", "case_name", "heat"]),
+    "trader_case_ranks": (reports.trader_case_ranks, heats_sql.TRADER_CASE_RANKS,
+                          ["trader_id", "first_name", "last_name", "root", "case_name"]),
     "trader_standings": (reports.trader_standings, heats_sql.TRADER_STANDINGS,
                          ["trader_id", "first_name", "last_name", "root"]),
     "role_leaderboards": (reports.role_leaderboards, boards_sql.ROLE_LEADERBOARDS, ["board", "position"]),
