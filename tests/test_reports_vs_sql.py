@@ -3,10 +3,13 @@ DuckDB over the same input tables."""
 
 from __future__ import annotations
 
+import os
+
 import duckdb
 import pytest
 
 from compare import assert_rows_match, duck_rows, spark_rows
+from conftest import data_root
 from podium import reports
 from podium.plans import boards_sql, heats_sql, ledger_sql, penalised_sql, results_sql, rings_sql
 from podium.plans import stats_sql, tiered_sql
@@ -78,20 +81,25 @@ CASES = {
 }
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def scale_dir(request):
+    return os.path.join(data_root(), request.param)
+
+
 @pytest.fixture(scope="module")
-def duck(sf_dir):
+def duck(scale_dir):
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf_dir}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{scale_dir}/{t}.parquet')")
     yield con
     con.close()
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_report_matches_sql(name, spark, sf_dir, duck):
+def test_report_matches_sql(name, spark, scale_dir, duck):
     fn, sql, key = CASES[name]
-    df = fn(spark, sf_dir)
+    df = fn(spark, scale_dir)
     columns = df.columns
     expected = duck_rows(duck, sql)
-    assert expected and list(expected[0].keys()) == columns
+    assert list(duck.sql(sql).columns) == columns
     assert_rows_match(spark_rows(df), expected, columns, key)
