@@ -178,3 +178,12 @@ def published_profit(lines: DataFrame, value: str = "nlv_strict") -> DataFrame:
     adjustment = F.coalesce(F.col("adjustment"), F.lit(0)) if "adjustment" in cols else F.lit(0)
     return (lines.where((publish == 1) & (entry == 1))
             .withColumn("profit", (F.col(value) + adjustment).cast(MONEY)))
+
+
+def standings_from_lines(scored_lines: DataFrame, rules: list) -> DataFrame:
+    """Final tiered standings from scored lines (case_name, heat, sub_heat,
+    team, nlv_strict) from any source, such as a folder tree of CSV files."""
+    profits = subheat_profit(scored_lines)
+    bound = row_bound(profits)
+    heat = tiered_heat_ranks(tiered_subheat_ranks(profits, rules, bound), bound)
+    return tiered_standings(tiered_case_points(heat, field_size(profits), rules, bound), bound)
