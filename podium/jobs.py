@@ -2,7 +2,8 @@
 
 Each job reads the input tables from `folder`, computes its reports and
 writes them under `out` (a folder on shared storage), one distributed write
-per table. Writes replace what a previous run of the same job left there.
+per table. A job never replaces or removes anything: every table folder it
+writes must not exist yet, so each run publishes to a new `out`.
 Run one from the command line:
 
     python -m podium.jobs tiered /data/competition /data/published/tiered
@@ -30,7 +31,7 @@ from podium.sources import tables as TB
 
 
 def _write(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> str:
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":

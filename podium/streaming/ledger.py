@@ -64,7 +64,7 @@ def outcry_standings_table(spark: SparkSession, table: str, sessions: DataFrame)
     written batches hold every ledger row at least once, so twice their row
     count bounds a session's teams."""
     ledger = ledger_table(spark, table, sessions)
-    bound = 2 * spark.read.schema(LEDGER_STATE).parquet(f"{table.rstrip('/')}/{sink.BATCH}=*").count()
+    bound = 2 * sink.stored_rows(spark, table, LEDGER_STATE)
     return L.outcry_standings(L.trade_legs(ledger, sessions), bound)
 
 

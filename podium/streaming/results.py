@@ -9,12 +9,15 @@ an earlier upload of its path.
   path's newest upload (latest modified, then largest file_id) is chosen and
   its sums ranked as the first tier of the weighted standings.
 - results upsert: each micro-batch is merged into the cleaned results table
-  by path (see `merge_uploads`); the streaming checkpoint makes a restarted
-  job resume after the last committed batch.
+  by path, as new versions of the path buckets it touches (see
+  `merge_uploads`); the streaming checkpoint makes a restarted job resume
+  after the last committed batch.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,10 +39,19 @@ BOARD_STATE = T.StructType([
     T.StructField("case_name", T.StringType()), T.StructField("heat", T.IntegerType()),
     T.StructField("sub_heat", T.IntegerType()), T.StructField("profit", T.DecimalType(38, 10)),
 ])
-RESULT_COLUMNS = ["row_id", "file_id", "case_name", "heat", "sub_heat", "trader_id", "team",
-                  "nlv_strict", "nlv_lenient"]
-# Path buckets of the results table; a merge rewrites only the buckets it touches.
+RESULT_SCHEMA = T.StructType([
+    T.StructField("row_id", T.LongType()), T.StructField("file_id", T.LongType()),
+    T.StructField("case_name", T.StringType()), T.StructField("heat", T.IntegerType()),
+    T.StructField("sub_heat", T.IntegerType()), T.StructField("trader_id", T.StringType()),
+    T.StructField("team", T.StringType()), T.StructField("nlv_strict", T.DecimalType(28, 10)),
+    T.StructField("nlv_lenient", T.DecimalType(28, 10)),
+])
+RESULT_COLUMNS = RESULT_SCHEMA.fieldNames()
+# Path buckets of the results table; a merge writes new versions of only the
+# buckets it touches.
 PATH_BUCKETS = 64
+VERSION_SCHEMA = T.StructType([T.StructField("bucket", T.IntegerType()), T.StructField("version", T.LongType()),
+                               T.StructField("attempt", T.StringType())])
 
 
 def read_upload_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
@@ -80,7 +92,7 @@ def subheat_board_table(spark: SparkSession, table: str, rules: list) -> DataFra
     profits = (current.groupBy(*SUBHEAT_KEYS, "team")
                .agg(F.bround(F.sum("profit"), 6).cast(MONEY).alias("profit")))
     # Every (upload, team) sum is a written row: their count bounds a sub-heat.
-    bound = spark.read.schema(BOARD_STATE).parquet(f"{table.rstrip('/')}/{sink.BATCH}=*").count()
+    bound = sink.stored_rows(spark, table, BOARD_STATE)
     ranked = R.rank_zero_last(profits, SUBHEAT_KEYS, "profit", group_rows_at_most=bound)
     return ranked.select(*SUBHEAT_KEYS, "team", "profit", "rank", W.weight_expr(rules).alias("weight"))
 
@@ -91,58 +103,96 @@ def _bucket(path_col: str = "path"):
     return F.pmod(F.xxhash64(F.col(path_col)), F.lit(PATH_BUCKETS)).cast("int")
 
 
-def merge_uploads(spark: SparkSession, table: str, uploads: DataFrame) -> None:
+def _stored(spark: SparkSession, table: str) -> DataFrame | None:
+    """Every stored version of every bucket, or None before the first merge."""
+    try:
+        return (spark.read.option("basePath", table)
+                .parquet(f"{table.rstrip('/')}/bucket=*/version=*/attempt=*"))
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        return None
+
+
+def _versions(spark: SparkSession, table: str) -> DataFrame | None:
+    """The version manifest: one row per (bucket, version, attempt) written."""
+    try:
+        return spark.read.schema(VERSION_SCHEMA).parquet(f"{table.rstrip('/')}/_versions")
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        return None
+
+
+def _current(stored: DataFrame, versions: DataFrame) -> DataFrame:
+    """The rows of each bucket's newest version (one attempt of it; the
+    attempts of a version are identical). A newest version with no rows
+    leaves its bucket empty."""
+    newest = (versions.groupBy("bucket").agg(F.max(F.struct("version", "attempt")).alias("_n"))
+              .select("bucket", F.col("_n.version").alias("version"), F.col("_n.attempt").alias("attempt")))
+    # One row per bucket: at most PATH_BUCKETS rows.
+    return stored.join(F.broadcast(newest), ["bucket", "version", "attempt"], "left_semi")
+
+
+def merge_uploads(spark: SparkSession, table: str, uploads: DataFrame, version: int | None = None) -> None:
     """Merges one batch of uploads into the results table at `table`.
 
     Per path, the newest upload (latest modified, then largest file_id) among
     the table's and the batch's wins; the path's lines become that upload's
-    cleaned lines. Paths the batch does not touch keep their lines. The
-    table is partitioned by a hash bucket of the path and only the buckets
-    the batch touches are rewritten (dynamic partition overwrite), from a
-    checkpointed copy, so the job never reads the files it replaces.
-    Applying the same batch again leaves the table unchanged.
+    cleaned lines. Paths the batch does not touch keep their lines.
+
+    The table is split into PATH_BUCKETS buckets by a hash of the path and
+    kept as versions: a merge appends a new version of each bucket it
+    touches (`bucket=<b>/version=<version>/attempt=<id>`) and readers take
+    each bucket's newest version, so no file is rewritten or removed.
+    `version` must grow from merge to merge (a stream's batch id); by
+    default it is one more than the newest stored. Applying the same batch
+    again yields the same contents.
     """
     batch = uploads.withColumn("bucket", _bucket())
     touched = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
-    newest_in_batch = (batch.groupBy("path").agg(F.max(F.struct("modified", "file_id")).alias("_b")))
+    newest_in_batch = batch.groupBy("path").agg(F.max(F.struct("modified", "file_id")).alias("_b"))
     lines_in_batch = _clean_upload_lines(batch).withColumn("bucket", _bucket())
-    try:
-        existing = (spark.read.parquet(table).where(F.col("bucket").isin(touched)))
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        existing = None
-    if existing is None:
+    stored, versions = _stored(spark, table), _versions(spark, table)
+    if version is None:
+        version = 0 if versions is None else versions.agg(F.max("version")).first()[0] + 1
+    if stored is None or versions is None:
         winners = newest_in_batch.select("path", F.col("_b.file_id").alias("file_id"))
         merged = lines_in_batch.join(winners, ["path", "file_id"], "left_semi")
     else:
+        existing = _current(stored.where(F.col("bucket").isin(touched)), versions).select(*lines_in_batch.columns)
         held = existing.groupBy("path").agg(F.max(F.struct("modified", "file_id")).alias("_t"))
         choice = (newest_in_batch.join(held, "path", "full_outer")
                   .select("path", F.when(F.col("_t").isNull() | (F.col("_b") > F.col("_t")), F.col("_b"))
                           .otherwise(F.col("_t")).alias("_w"))
                   .select("path", F.col("_w.file_id").alias("file_id")))
-        candidates = existing.select(*lines_in_batch.columns).unionByName(lines_in_batch).dropDuplicates(["row_id"])
+        candidates = existing.unionByName(lines_in_batch).dropDuplicates(["row_id"])
         merged = candidates.join(choice, ["path", "file_id"], "left_semi")
-    rows = materialize(merged)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(table))
-    if existing is not None:
-        # A touched bucket left with no lines (its paths' newest uploads have
-        # none) is not rewritten by the dynamic overwrite; empty it here.
-        kept = {r["bucket"] for r in rows.select("bucket").distinct().collect()}
-        empty = spark.createDataFrame([], rows.drop("bucket").schema)
-        for b in sorted(set(touched) - kept):
-            empty.write.mode("overwrite").parquet(f"{table.rstrip('/')}/bucket={b}")
+    attempt = uuid.uuid4().hex
+    rows = materialize(merged.withColumn("version", F.lit(version).cast("long"))
+                       .withColumn("attempt", F.lit(attempt)))
+    rows.write.mode("append").partitionBy("bucket", "version", "attempt").parquet(table)
+    # The manifest row of every touched bucket is written after its data, so
+    # a reader never picks a version whose rows are not there yet; a bucket
+    # left without lines still gets its (empty) new version.
+    spark.createDataFrame([(b, version, attempt) for b in touched], VERSION_SCHEMA) \
+        .write.mode("append").parquet(f"{table.rstrip('/')}/_versions")
 
 
 def start_results_upsert(uploads: DataFrame, table: str, checkpoint: str, trigger: dict | None = None):
+    """Merges each micro-batch of uploads into the results table, the batch
+    id serving as the version."""
     spark = uploads.sparkSession
     return (uploads.writeStream
-            .foreachBatch(lambda batch, _batch_id: merge_uploads(spark, table, batch))
+            .foreachBatch(lambda batch, batch_id: merge_uploads(spark, table, batch, batch_id))
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True}))
             .start())
 
 
 def results_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*RESULT_COLUMNS)
+    """The results table as of its newest merge."""
+    stored, versions = _stored(spark, table), _versions(spark, table)
+    if stored is None or versions is None:
+        return spark.createDataFrame([], RESULT_SCHEMA)
+    return _current(stored, versions).select(*RESULT_COLUMNS)

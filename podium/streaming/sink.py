@@ -2,19 +2,21 @@
 
 A stateful streaming aggregation in update mode emits, per micro-batch, the
 new value of every key the batch touched. `batch_writer` stores each batch's
-rows under `<table>/batch_id=<n>/`, overwriting that folder, so a batch that
-is replayed after a restart rewrites the same rows instead of adding them.
-`read_latest` reads the table back as one row per key: the row of the
-newest batch that emitted the key, which carries the key's current state.
+rows under `<table>/batch_id=<n>/attempt=<id>/`, a folder no earlier write
+used, so nothing is ever overwritten or removed: a batch replayed after a
+restart writes a second, identical attempt. `read_latest` reads the table
+back as one row per key: the row of the newest batch that emitted the key,
+which carries the key's current state (attempts of one batch agree).
 
 The streaming query's checkpoint records which batches are committed and
 holds the aggregation state, so a restarted query resumes after the last
-committed batch. Readers see whole batches only: a batch folder becomes
-visible when its write job commits.
+committed batch. Readers see whole attempts only: an attempt's folder gets
+its files when its write job commits.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,30 +24,48 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH = "batch_id"
+ATTEMPT = "attempt"
 
 
 def batch_writer(table: str) -> Callable[[DataFrame, int], None]:
-    """A `foreachBatch` function writing each micro-batch to its own folder."""
+    """A `foreachBatch` function writing each micro-batch to a new folder."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table.rstrip('/')}/{BATCH}={batch_id}")
+        path = f"{table.rstrip('/')}/{BATCH}={batch_id}/{ATTEMPT}={uuid.uuid4().hex}"
+        batch.write.mode("errorifexists").parquet(path)
     return write
 
 
-def read_latest(spark: SparkSession, table: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """One row per key: the values written by the newest batch holding it.
-    An empty table (no batch yet) reads as no rows."""
-    full = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
+def read_parts(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame | None:
+    """Every written attempt of every batch, with its batch id; None while
+    the table has no batch yet."""
+    full = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType()),
+                         T.StructField(ATTEMPT, T.StringType())])
     try:
-        parts = spark.read.schema(full).option("basePath", table).parquet(f"{table.rstrip('/')}/{BATCH}=*")
+        return (spark.read.schema(full).option("basePath", table)
+                .parquet(f"{table.rstrip('/')}/{BATCH}=*/{ATTEMPT}=*"))
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
+        return None
+
+
+def read_latest(spark: SparkSession, table: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """One row per key: the values written by the newest batch holding it.
+    An empty table (no batch yet) reads as no rows."""
+    parts = read_parts(spark, table, schema)
+    if parts is None:
         return spark.createDataFrame([], schema)
     values = [f.name for f in schema.fields if f.name not in keys]
     newest = F.max_by(F.struct(*values), F.col(BATCH)).alias("_v")
     return parts.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
+def stored_rows(spark: SparkSession, table: str, schema: T.StructType) -> int:
+    """Rows written so far over all batches: at least the number of keys."""
+    parts = read_parts(spark, table, schema)
+    return 0 if parts is None else parts.count()
+
+
 def run_update_stream(updates: DataFrame, table: str, checkpoint: str, trigger: dict | None = None,
                       name: str | None = None):
     """Starts `updates` (a streaming aggregation) in update mode into `table`."""
