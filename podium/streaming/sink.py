@@ -12,6 +12,12 @@ The streaming query's checkpoint records which batches are committed and
 holds the aggregation state, so a restarted query resumes after the last
 committed batch. Readers see whole attempts only: an attempt's folder gets
 its files when its write job commits.
+
+`compact` keeps reads short on a long-running feed without removing
+anything: it writes the current state as a snapshot taken up to the newest
+batch and then logs it; readers start from the newest logged snapshot and
+read only the batches after it (older batch folders are pruned by their
+partition value, not read).
 """
 
 from __future__ import annotations
@@ -35,18 +41,44 @@ def batch_writer(table: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+SNAPSHOT_LOG = T.StructType([T.StructField("upto", T.LongType()), T.StructField(ATTEMPT, T.StringType())])
+
+
+def _missing(exc: Exception) -> bool:
+    return "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc)
+
+
+def _latest_snapshot(spark: SparkSession, table: str) -> tuple[int, str] | None:
+    try:
+        log = spark.read.schema(SNAPSHOT_LOG).parquet(f"{table.rstrip('/')}/_snapshot_log")
+    except Exception as exc:
+        if not _missing(exc):
+            raise
+        return None
+    newest = log.agg(F.max(F.struct("upto", ATTEMPT)).alias("n")).first()["n"]
+    return None if newest is None else (newest["upto"], newest[ATTEMPT])
+
+
 def read_parts(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame | None:
-    """Every written attempt of every batch, with its batch id; None while
-    the table has no batch yet."""
+    """The rows a reader needs: the newest logged snapshot (as batch `upto`)
+    and every attempt of every later batch, with batch ids; None while the
+    table has nothing yet."""
     full = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType()),
                          T.StructField(ATTEMPT, T.StringType())])
+    snapshot = _latest_snapshot(spark, table)
     try:
-        return (spark.read.schema(full).option("basePath", table)
-                .parquet(f"{table.rstrip('/')}/{BATCH}=*/{ATTEMPT}=*"))
+        parts = (spark.read.schema(full).option("basePath", table)
+                 .parquet(f"{table.rstrip('/')}/{BATCH}=*/{ATTEMPT}=*"))
     except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+        if not _missing(exc):
             raise
-        return None
+        parts = None
+    if snapshot is None:
+        return parts
+    upto, attempt = snapshot
+    base = (spark.read.schema(schema).parquet(f"{table.rstrip('/')}/_snapshots/upto={upto}/{ATTEMPT}={attempt}")
+            .withColumn(BATCH, F.lit(upto).cast("long")).withColumn(ATTEMPT, F.lit(attempt)))
+    return base if parts is None else base.unionByName(parts.where(F.col(BATCH) > upto))
 
 
 def read_latest(spark: SparkSession, table: str, schema: T.StructType, keys: list[str]) -> DataFrame:
@@ -61,11 +93,27 @@ def read_latest(spark: SparkSession, table: str, schema: T.StructType, keys: lis
 
 
 def stored_rows(spark: SparkSession, table: str, schema: T.StructType) -> int:
-    """Rows written so far over all batches: at least the number of keys."""
+    """Rows a reader reads: at least the number of keys."""
     parts = read_parts(spark, table, schema)
     return 0 if parts is None else parts.count()
 
 
+def compact(spark: SparkSession, table: str, schema: T.StructType, keys: list[str]) -> int | None:
+    """Writes the current state as a snapshot up to the newest batch and logs
+    it, so later reads skip the batches it covers; returns that batch id
+    (None for an empty table). Nothing is rewritten or removed."""
+    parts = read_parts(spark, table, schema)
+    if parts is None:
+        return None
+    upto = parts.agg(F.max(BATCH)).first()[0]
+    attempt = uuid.uuid4().hex
+    read_latest(spark, table, schema, keys).write.mode("errorifexists").parquet(
+        f"{table.rstrip('/')}/_snapshots/upto={upto}/{ATTEMPT}={attempt}")
+    spark.createDataFrame([(upto, attempt)], SNAPSHOT_LOG).write.mode("append").parquet(
+        f"{table.rstrip('/')}/_snapshot_log")
+    return upto
+
+
 def run_update_stream(updates: DataFrame, table: str, checkpoint: str, trigger: dict | None = None,
                       name: str | None = None):
     """Starts `updates` (a streaming aggregation) in update mode into `table`."""
