@@ -39,9 +39,12 @@ def read_fill_stream(spark: SparkSession, folder: str, files_per_batch: int = 1)
 
 # ---------------------------------------------------------------- ledger
 
-def start_ledger(fills: DataFrame, table: str, checkpoint: str, trigger: dict | None = None):
-    """Keeps the earliest copy of every fill in `table`."""
-    return sink.run_update_stream(L.first_arrivals(fills), table, checkpoint, trigger)
+def start_ledger(fills: DataFrame, table: str, checkpoint: str, trigger: dict | None = None,
+                 compact_every: int | None = None):
+    """Keeps the earliest copy of every fill in `table`, snapshotting it
+    every `compact_every` batches when given."""
+    return sink.run_update_stream(L.first_arrivals(fills), table, checkpoint, trigger,
+                                  compact_every=compact_every, schema=LEDGER_STATE, keys=["trade_id"])
 
 
 def ledger_table(spark: SparkSession, table: str, sessions: DataFrame) -> DataFrame:

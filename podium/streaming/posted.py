@@ -26,8 +26,11 @@ def read_posting_stream(spark: SparkSession, folder: str, files_per_batch: int =
     return spark.readStream.schema(POSTED_SCORES).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def start_posted_scores(postings: DataFrame, table: str, checkpoint: str, trigger: dict | None = None):
-    return sink.run_update_stream(TI.latest_posted_scores(postings), table, checkpoint, trigger)
+def start_posted_scores(postings: DataFrame, table: str, checkpoint: str, trigger: dict | None = None,
+                        compact_every: int | None = None):
+    """Keeps the newest posting and the posting count per team and sub-heat."""
+    return sink.run_update_stream(TI.latest_posted_scores(postings), table, checkpoint, trigger,
+                                  compact_every=compact_every, schema=STATE, keys=TI.POSTED_KEYS)
 
 
 def posted_scores_table(spark: SparkSession, table: str) -> DataFrame:

@@ -75,12 +75,14 @@ def _clean_upload_lines(uploads: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- sub-heat board
 
-def start_subheat_board(uploads: DataFrame, table: str, checkpoint: str, trigger: dict | None = None):
+def start_subheat_board(uploads: DataFrame, table: str, checkpoint: str, trigger: dict | None = None,
+                        compact_every: int | None = None):
     """Keeps each upload's team sums (exact-header files) in state."""
     sums = (_clean_upload_lines(uploads).where("exact_header")
             .groupBy("path", "file_id", "team", "modified", *SUBHEAT_KEYS)
             .agg(F.sum("nlv_strict").cast("decimal(38,10)").alias("profit")))
-    return sink.run_update_stream(sums, table, checkpoint, trigger)
+    return sink.run_update_stream(sums, table, checkpoint, trigger, compact_every=compact_every,
+                                  schema=BOARD_STATE, keys=["path", "file_id", "team"])
 
 
 def subheat_board_table(spark: SparkSession, table: str, rules: list) -> DataFrame:

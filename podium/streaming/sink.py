@@ -33,11 +33,16 @@ BATCH = "batch_id"
 ATTEMPT = "attempt"
 
 
-def batch_writer(table: str) -> Callable[[DataFrame, int], None]:
-    """A `foreachBatch` function writing each micro-batch to a new folder."""
+def batch_writer(table: str, compact_every: int | None = None, schema: T.StructType | None = None,
+                 keys: list[str] | None = None) -> Callable[[DataFrame, int], None]:
+    """A `foreachBatch` function writing each micro-batch to a new folder,
+    and, with `compact_every`, snapshotting the table (`schema`, `keys`)
+    after every that many batches."""
     def write(batch: DataFrame, batch_id: int) -> None:
         path = f"{table.rstrip('/')}/{BATCH}={batch_id}/{ATTEMPT}={uuid.uuid4().hex}"
         batch.write.mode("errorifexists").parquet(path)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact(batch.sparkSession, table, schema, keys)
     return write
 
 
@@ -115,10 +120,12 @@ def compact(spark: SparkSession, table: str, schema: T.StructType, keys: list[st
 
 
 def run_update_stream(updates: DataFrame, table: str, checkpoint: str, trigger: dict | None = None,
-                      name: str | None = None):
-    """Starts `updates` (a streaming aggregation) in update mode into `table`."""
+                      name: str | None = None, compact_every: int | None = None,
+                      schema: T.StructType | None = None, keys: list[str] | None = None):
+    """Starts `updates` (a streaming aggregation) in update mode into `table`,
+    compacting it every `compact_every` batches when given."""
     writer = (updates.writeStream.outputMode("update")
-              .foreachBatch(batch_writer(table))
+              .foreachBatch(batch_writer(table, compact_every, schema, keys))
               .option("checkpointLocation", checkpoint)
               .trigger(**(trigger or {"availableNow": True})))
     if name:

@@ -37,3 +37,12 @@ def test_compaction_keeps_the_state_and_later_batches(spark, scratch_dir):
     write(spark.createDataFrame([("c", 9)], SCHEMA), 3)
     assert state(spark, table) == [("a", 2), ("b", 5), ("c", 9)]
     assert sink.stored_rows(spark, table, SCHEMA) == 4
+
+
+def test_writer_compacts_every_n_batches(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "t")
+    write = sink.batch_writer(table, compact_every=2, schema=SCHEMA, keys=["k"])
+    for batch_id, rows in enumerate([[("a", 1)], [("b", 1)], [("a", 3)], [("c", 1)], [("b", 7)]]):
+        write(spark.createDataFrame(rows, SCHEMA), batch_id)
+    assert state(spark, table) == [("a", 3), ("b", 7), ("c", 1)]
+    assert os.path.isdir(os.path.join(table, "_snapshots", "upto=4"))
