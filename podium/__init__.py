@@ -6,4 +6,4 @@ zero-filled team and trader standings, ledger rankings, penalty runs,
 leaderboards and audits. Every job is a lazy DataFrame plan.
 """
 
-__all__ = ["session", "sources", "functions", "operators", "plans", "streaming"]
+__all__ = ["session", "sources", "functions", "operators", "plans", "streaming", "reports", "jobs"]
