@@ -42,3 +42,16 @@ def test_team_and_ledger_jobs(spark, small_dir, scratch_dir):
     standings = spark.read.parquet(ledger["outcry_standings"]).select(*reports.outcry_standings(
         spark, small_dir).columns)
     assert standings.exceptAll(reports.outcry_standings(spark, small_dir)).count() == 0
+
+
+def test_command_line_publishes_and_refuses_to_replace(spark, small_dir, scratch_dir, capsys):
+    out = os.path.join(scratch_dir, "published")
+    assert jobs.main(["totals", small_dir, out]) == 0
+    printed = capsys.readouterr().out
+    assert printed.startswith("consolidated_nlv\t")
+    try:
+        jobs.main(["totals", small_dir, out])
+    except Exception as exc:
+        assert "already exists" in str(exc) or "PATH_ALREADY_EXISTS" in str(exc)
+    else:
+        raise AssertionError("a second run into the same folder must not replace the first")
