@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm import language_id, line_rules, pieces, secret_scan
+from podium.llm import language_id, line_rules, pieces, quality_rules, secret_scan, toxicity
+from podium.session import materialize
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -47,3 +48,23 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").withColumn("held_out", language_id.fold(F.col("doc_id"), 4) == 2)
     profiles = language_id.language_profiles(docs.where("NOT held_out"))
     return language_id.identify_languages(docs.select("doc_id", "held_out", "text"), profiles)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, learned from the labels outside the held-out fold."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = language_id.fold(F.col("doc_id"), 5) == 0
+    labels = table(spark, folder, "labels").where(~held_out & F.col("toxic").isNotNull()).select("doc_id", "toxic")
+    limits = toxicity.ToxicityLimits()
+    scored = toxicity.score_texts(docs, toxicity.sample_labelled(docs, labels, limits.labelled_rows), limits)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, learned from the labels outside the held-out fold."""
+    measured = materialize(quality_rules.measure_texts(table(spark, folder, "documents").select("doc_id", "text")))
+    held_out = language_id.fold(F.col("doc_id"), 3) == 1
+    labels = table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    ensemble = quality_rules.fit_ensemble(measured.join(labels, "doc_id"))
+    return (measured.select("doc_id", held_out.alias("held_out"), ensemble.score().alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
