@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm import language_id, line_rules, pieces, quality_rules, secret_scan, toxicity
+from podium.llm import fingerprints, language_id, line_rules, pieces, quality_rules, secret_scan, source_mixing, toxicity
 from podium.session import materialize
 
 
@@ -68,3 +68,24 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     ensemble = quality_rules.fit_ensemble(measured.join(labels, "doc_id"))
     return (measured.select("doc_id", held_out.alias("held_out"), ensemble.score().alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, whose second half is replaced by the next document's beginning."""
+    docs = table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    both = fingerprints.with_next(docs.withColumn("print", fingerprints.fingerprint(F.col("text"))), "doc_id", ["text", "print"])
+    both = both.withColumn("n_chars", F.length("text").cast("long"))
+    half = F.floor(F.col("n_chars") / 2).cast("int")
+    both = both.withColumn("edited", F.concat(F.substring("text", 1, F.col("n_chars").cast("int") - half), F.substring("next_text", 1, half)))
+    both = both.select("doc_id", "n_chars", "print", "next_print", F.sha2("edited", 256).alias("edited_sha256"),
+                       fingerprints.fingerprint(F.col("edited")).alias("edited_print"))
+    return both.select("doc_id", "n_chars", "edited_sha256", fingerprints.as_text(F.col("print")).alias("fingerprint"),
+                       fingerprints.as_text(F.col("edited_print")).alias("edited_fingerprint"),
+                       fingerprints.likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
+                       fingerprints.likeness(F.col("print"), F.col("next_print")).alias("near_next"))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's passes and places in a mixture of the sources."""
+    docs = table(spark, folder, "documents").select("doc_id", "source", "text")
+    return source_mixing.mix_sources(docs).select("doc_id", "source", "mix_tokens", "mix_weight", "mix_pass", "mix_place")
