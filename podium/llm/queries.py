@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm import fingerprints, language_id, line_rules, pieces, quality_rules, secret_scan, source_mixing, toxicity
+from podium.llm import fingerprints, language_id, line_rules, ngram_join, pieces, quality_rules, secret_scan, source_mixing, toxicity
 from podium.session import materialize
 
 
@@ -89,3 +89,8 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's passes and places in a mixture of the sources."""
     docs = table(spark, folder, "documents").select("doc_id", "source", "text")
     return source_mixing.mix_sources(docs).select("doc_id", "source", "mix_tokens", "mix_weight", "mix_pass", "mix_place")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return ngram_join.similar_documents(table(spark, folder, "documents"))
