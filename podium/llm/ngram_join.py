@@ -5,7 +5,8 @@ shingles' hashes. Of a set of n shingles a similar set lacks a fifth at most,
 so similar sets share something in any part that a fifth of misses cannot
 wipe out. Such a prefix is indexed: a rare shingle by itself; frequent ones,
 which prove little alone, in pairs of one class, for which the prefix is
-extended. Sets that meet in the index are then compared in full.
+extended. Sets that meet in the index are compared: first by bit sets, which
+show how much one lacks of the other at least, then in full.
 
 Sets with equal shingles are one node. Where many sets meet under one entry,
 they are compared block by block and only links that connect something new
@@ -30,15 +31,24 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 
 # A shingle in more sets than this is frequent. Frequent shingles fall into this many classes.
-RARE, CLASSES = 32, 32
+RARE, CLASSES = 32, 16
 
 # Sets of at least `PAIRED_FROM` shingles index frequent ones in pairs: they have enough for a full
 # prefix however the classes fall. Sets that may be similar to a smaller one index single shingles too.
 PAIRED_FROM = next(n for n in range(1, 1000) if n - CLASSES >= n * (100 - PERCENT) // 100 + 1)
 SINGLE_TO = PAIRED_FROM * 100 // PERCENT
 
-# Entries with more sets are compared in blocks of about so many shingles.
-LARGE_ENTRY, BLOCK_SHINGLES = 64, 500_000
+# Entries of more sets than this are compared in blocks.
+LARGE_ENTRY = 64
+
+# Bits for each shingle in the bit set of a set, at least; lengths are powers of two, so that longer ones can be folded.
+BITS_PER_SHINGLE = 4
+
+# Blocks hold about so many shingles, and so many sets.
+BLOCK_SHINGLES, BLOCK_SETS = 500_000, 1000
+
+# Within a block, a shingle of more sets than this is counted by matrix products, others pair by pair.
+FEW = 12
 
 # The list of sets to compare is sent to all tasks up to this many; beyond that, texts are joined by shuffling.
 SENT_SETS = 1_000_000
@@ -140,40 +150,61 @@ def _entered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _set_lists(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row, end, data, bounds in hashing.chunks(batch.columns[1]):
+        for row, end, data, bounds in hashing.chunks(batch.columns[-1]):
             text, hashes = shingle_sets(data, bounds)
             ends = np.searchsorted(text, np.arange(end - row + 1)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([batch.columns[0].slice(row, end - row), pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes.view(np.int64)))],
-                                             ["set_id", "shingles"])
+            yield pa.RecordBatch.from_arrays([*(c.slice(row, end - row) for c in batch.columns[:-1]),
+                                              pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes.view(np.int64)))], [*batch.schema.names[:-1], "shingles"])
+
+
+def _bit_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each text, bits at the places that its shingles' hashes name."""
+    for batch in _set_lists(batches):
+        rows = []
+        for shingles in batch.columns[1]:
+            hashes = shingles.values.to_numpy()
+            bits = np.zeros(max(64, 1 << (BITS_PER_SHINGLE * len(hashes) - 1).bit_length()), bool)
+            bits[hashes & (len(bits) - 1)] = True
+            rows.append(np.packbits(bits, bitorder="little").view(np.int64))
+        yield pa.RecordBatch.from_arrays([batch.columns[0], pa.array(rows, pa.list_(pa.int64()))], ["set_id", "bits"])
 
 
 def connect_block(block: pd.DataFrame) -> pd.DataFrame:
     """Links (a, b) that connect the sets of a block as all links between them would."""
-    sizes = block["shingles"].map(len).to_numpy()
-    owner, ids = np.repeat(np.arange(len(block)), sizes), block["set_id"].to_numpy()
-    _, token, count = np.unique(np.concatenate(block["shingles"].to_numpy()), return_inverse=True, return_counts=True)
-    column = np.cumsum(count > 1) - 1
-    shared = count[token] > 1
-    owner, token = owner[shared], column[token[shared]]
-    both = np.zeros((len(block),) * 2, np.float32)
+    sets = len(block)
+    sizes, ids = block["shingles"].map(len).to_numpy(), block["set_id"].to_numpy()
+    owner, token = np.repeat(np.arange(sets), sizes), np.concatenate(block["shingles"].to_numpy())
     order = np.argsort(token, kind="stable")
     owner, token = owner[order], token[order]
-    for start in range(0, int(column[-1]) + 1, 2048):
-        part = slice(*np.searchsorted(token, [start, start + 2048]))
-        held = np.zeros((len(block), 2048), np.float32)
-        held[owner[part], token[part] - start] = 1
+    first = np.flatnonzero(np.append(True, token[1:] != token[:-1]))
+    count = np.diff(np.append(first, len(token)))
+    both = np.zeros(sets * sets, np.float32)
+    few, many = np.repeat((count > 1) & (count <= FEW), count), np.repeat(count > FEW, count)
+    near_owner, near_token = owner[few], token[few]
+    for gap in range(1, FEW):  # owners are in order within a shingle
+        same = np.flatnonzero(near_token[gap:] == near_token[:-gap])
+        if not len(same):
+            break
+        both += np.bincount(near_owner[same] * sets + near_owner[same + gap], minlength=sets * sets)
+    both = both.reshape(sets, sets)
+    both += both.T
+    owner, column = owner[many], np.repeat(np.arange((count > FEW).sum()), count[count > FEW])
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, 2048):
+        part = slice(*np.searchsorted(column, [start, start + 2048]))
+        held = np.zeros((sets, 2048), np.float32)
+        held[owner[part], column[part] - start] = 1
         both += held @ held.T
     near = 100 * both >= PERCENT * (sizes + sizes[:, None] - both)
-    root = np.full(len(block), -1)
-    for first in range(len(block)):
-        if root[first] < 0:
-            reached = np.zeros(len(block), bool)
-            reached[first] = True
+    root = np.full(sets, -1)
+    for start in range(sets):
+        if root[start] < 0:
+            reached = np.zeros(sets, bool)
+            reached[start] = True
             fresh = reached
             while fresh.any():
                 fresh = near[fresh].any(0) & ~reached
                 reached |= fresh
-            root[reached] = first
+            root[reached] = start
     return pd.DataFrame({"a": ids, "b": ids[root]})[lambda x: x["a"] != x["b"]]
 
 
@@ -185,34 +216,22 @@ def _grouped(docs: DataFrame) -> DataFrame:
     rows = texts.mapInArrow(_indexed, _WINDOW_SCHEMA).withColumns({
         "total": F.sum("weight").over(by_token), "one": F.min("set_id").over(by_token), "other": F.max("set_id").over(by_token)})
     # Kept: the documents' own rows, and the shingles that different sets share.
-    rows = materialize(rows.where("size IS NOT NULL AND (place IS NULL OR frequent OR one <> other OR total > RARE_SETS)".replace("RARE_SETS", str(RARE))))
-    members = rows.where("place IS NULL").select("doc_id", "text_id", "set_id", F.col("size").alias("n_shingles"))
-
+    rows = rows.where(f"size IS NOT NULL AND (place IS NULL OR frequent OR one <> other OR total > {RARE})")
     token = F.when(F.col("frequent"), F.col("text_id")).otherwise(F.col("token"))
-    common = F.coalesce("frequent", F.col("total") > RARE)
+    rows = materialize(rows.select("set_id", "size", "place", F.coalesce("frequent", F.col("total") > RARE).alias("frequent"), "doc_id",
+                                   F.when(F.col("place").isNull(), F.col("text_id")).otherwise(token).alias("value")))
+    members = rows.where("place IS NULL").select("doc_id", F.col("value").alias("text_id"), "set_id", F.col("size").alias("n_shingles"))
+
     shared = (rows.where("place IS NOT NULL").groupBy("set_id", "size")
-              .agg(F.sort_array(F.collect_set(F.struct("place", token.alias("token"), common.alias("frequent")))).alias("shared")))
+              .agg(F.sort_array(F.collect_set(F.struct("place", F.col("value").alias("token"), "frequent"))).alias("shared")))
     misses = F.floor(F.col("size") * (100 - PERCENT) / 100)
     shared = shared.where(F.size("shared") >= F.least(F.col("size"), misses + 1 + CLASSES) - misses)
     index = shared.mapInArrow(_entered, "entry long, set_id long, size long")
     index = materialize(index.withColumn("sets", F.count("*").over(Window.partitionBy("entry"))).where("sets > 1"))
-
-    small = index.where(F.col("sets") <= LARGE_ENTRY)
-    left, right = (small.select("entry", F.col("set_id").alias(name), F.col("size").alias(f"size_{name}")) for name in "ab")
-    near_size = 100 * F.least("size_a", "size_b") >= PERCENT * F.greatest("size_a", "size_b")
-    pairs = materialize(left.join(right, "entry").where(F.col("a") < F.col("b")).where(near_size).select("a", "b").distinct())
-
     large = index.where(F.col("sets") > LARGE_ENTRY)
     met = large.join(large.groupBy("entry").agg(F.min("set_id").alias("b")), "entry").select(F.col("set_id").alias("a"), "b")
-    clusters = materialize(connected_components(met))
-
-    sets = _wanted_sets(texts, members, pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).union(clusters.select("node")).distinct())
-    a, b = (sets.select(F.col("set_id").alias(name), F.col("shingles").alias(f"set_{name}")) for name in "ab")
-    equal = F.size(F.array_intersect("set_a", "set_b"))
-    links = (pairs.join(a, "a").join(b, "b").where(100 * equal >= PERCENT * (F.size("set_a") + F.size("set_b") - equal)).select("a", "b")
-             .unionByName(_cluster_links(clusters, sets)))
-
-    roots = connected_components(links)
+    roots = connected_components(_pair_links(texts, members, index.where(F.col("sets") <= LARGE_ENTRY))
+                                 .unionByName(_cluster_links(texts, members, connected_components(met))))
     return members.join(roots, members["set_id"] == roots["node"], "left").select("doc_id", "text_id", "n_shingles", F.coalesce("root", "set_id").alias("root"))
 
 
@@ -238,24 +257,49 @@ def keep_one(docs: DataFrame) -> DataFrame:
     order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_id")
     kept = found.where("root IS NOT NULL").groupBy("root").agg(F.min(order).alias("of")).select("of.doc_id", "of.text_id")
     kept = kept.unionByName(found.where("root IS NULL").select("doc_id", "text_id").distinct()).select(
-        F.coalesce(F.col("doc_id"), F.lit(-1)).alias("_id"), F.col("doc_id").isNull().alias("_null"), F.col("text_id").alias("_text"))
-    keyed = docs.withColumns({"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)), "_null": F.col("doc_id").isNull(), "_text": F.xxhash64("text")})
-    return keyed.join(kept, ["_id", "_null", "_text"]).dropDuplicates(["_id", "_null", "_text"]).select(*docs.columns)
+        F.coalesce(F.col("doc_id"), F.lit(-1)).alias("_node_id"), F.col("doc_id").isNull().alias("_node_null"), F.col("text_id").alias("_node_text"))
+    keyed = docs.withColumns({"_node_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)), "_node_null": F.col("doc_id").isNull(), "_node_text": F.xxhash64("text")})
+    return keyed.join(kept, ["_node_id", "_node_null", "_node_text"]).dropDuplicates(["_node_id", "_node_null", "_node_text"]).select(*docs.columns)
 
 
-def _wanted_sets(texts: DataFrame, members: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(set_id, shingles) of the wanted sets, from the text of one member each."""
-    chosen = materialize(members.join(wanted, "set_id").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_id")).alias("of"))
-                         .select("set_id", F.col("of.doc_id").alias("doc"), F.col("of.text_id").alias("text_id")))
+def _with_texts(texts: DataFrame, members: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The columns of `wanted` (one row per set_id) and the text of one document of each set."""
+    of = members.join(wanted, "set_id").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_id")).alias("of"))
+    chosen = materialize(wanted.join(of, "set_id").select(*wanted.columns, F.col("of.doc_id").alias("doc"), F.col("of.text_id").alias("text_id")))
     chosen = F.broadcast(chosen) if chosen.count() <= SENT_SETS else chosen
-    return materialize(texts.join(chosen, "text_id").where(F.col("doc_id").eqNullSafe(F.col("doc"))).select("set_id", "text").mapInArrow(_set_lists, "set_id long, shingles array<long>"))
+    return texts.join(chosen, "text_id").where(F.col("doc_id").eqNullSafe(F.col("doc"))).select(*wanted.columns, "text")
 
 
-def _cluster_links(clusters: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links within clusters of sets. A cluster is cut into blocks, and every two blocks of it are compared in one task."""
-    rows = clusters.join(sets, clusters["node"] == sets["set_id"]).select("root", "set_id", "shingles")
-    blocks = rows.groupBy("root").agg(F.ceil(F.sum(F.size("shingles")) / BLOCK_SHINGLES).alias("blocks"))
-    own = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
-    dealt = rows.join(blocks, "root").withColumn("own", own).withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    dealt = dealt.select("root", F.least("own", "with").alias("i"), F.greatest("own", "with").alias("j"), "set_id", "shingles")
-    return dealt.groupBy("root", "i", "j").applyInPandas(connect_block, "a long, b long")
+def _pair_links(texts: DataFrame, members: DataFrame, index: DataFrame) -> DataFrame:
+    """The links (a, b) among sets that meet under an entry of few sets."""
+    left, right = (index.select("entry", F.col("set_id").alias(name), F.col("size").alias(f"size_{name}")) for name in "ab")
+    near_size = 100 * F.least("size_a", "size_b") >= PERCENT * F.greatest("size_a", "size_b")
+    pairs = materialize(left.join(right, "entry").where(F.col("a") < F.col("b")).where(near_size).select("a", "b", "size_a", "size_b").distinct())
+    ends = lambda rows: rows.select(F.col("a").alias("set_id")).union(rows.select("b")).distinct()
+    both = lambda rows, sets, column: rows.join(sets.select(F.col("set_id").alias("a"), F.col(column).alias("of_a")), "a").join(
+        sets.select(F.col("set_id").alias("b"), F.col(column).alias("of_b")), "b")
+
+    bits = materialize(_with_texts(texts, members, ends(pairs)).mapInArrow(_bit_sets, "set_id long, bits array<long>"))
+    fold = lambda x, y: F.when(F.size(x) > F.size(y), F.zip_with(F.slice(x, 1, F.size(y)), F.slice(x, F.size(y) + 1, F.size(y)), lambda i, j: i.bitwiseOR(j))).otherwise(x)
+    lacks = lambda x, y: F.aggregate(F.zip_with(x, y, lambda i, j: F.bit_count(i.bitwiseAND(F.bitwise_not(j)))), F.lit(0), lambda n, k: n + k)
+    few = lambda count, size: 100 * count <= (100 - PERCENT) * F.col(size)
+    likely = both(pairs, bits, "bits").select("a", "b", "size_a", "size_b", fold(F.col("of_a"), F.col("of_b")).alias("x"), fold(F.col("of_b"), F.col("of_a")).alias("y"))
+    likely = materialize(likely.where(few(lacks(F.col("x"), F.col("y")), "size_a") & few(lacks(F.col("y"), F.col("x")), "size_b")).select("a", "b"))
+
+    sets = materialize(_with_texts(texts, members, ends(likely)).mapInArrow(_set_lists, "set_id long, shingles array<long>"))
+    equal = F.size(F.array_intersect("of_a", "of_b"))
+    return both(likely, sets, "shingles").where(100 * equal >= PERCENT * (F.size("of_a") + F.size("of_b") - equal)).select("a", "b")
+
+
+def _cluster_links(texts: DataFrame, members: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The links (a, b) that connect the sets of each cluster (node, root) as all links in it would.
+    A cluster is cut into parts, and every two parts of it are compared in one block."""
+    sets = materialize(clusters.join(members.groupBy(F.col("set_id").alias("node")).agg(F.first("n_shingles").alias("size")), "node"))
+    load = F.greatest(F.sum("size") / BLOCK_SHINGLES, F.count("*") / BLOCK_SETS)
+    loads = sets.groupBy("root").agg(F.when(load <= 1, 1).otherwise(F.ceil(2 * load)).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
+    pair = lambda other: F.struct("root", F.least(part, other).alias("i"), F.greatest(part, other).alias("j"))
+    placed = sets.join(loads, "root").withColumnRenamed("node", "set_id").select("set_id", F.transform(F.sequence(F.lit(0), F.col("parts") - 1), pair).alias("places"))
+    lists = _with_texts(texts, members, placed).select("places", "set_id", "text").mapInArrow(
+        _set_lists, "places array<struct<root:bigint,i:int,j:int>>, set_id long, shingles array<long>")
+    return lists.select(F.explode("places").alias("place"), "set_id", "shingles").groupBy("place").applyInPandas(connect_block, "a long, b long")
