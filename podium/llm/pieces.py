@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 
 # A worker remembers the ids of so many words, twice over: the newest, and those before them.
-REMEMBERED_WORDS = 400_000
-REMEMBERED_PAIRS = 1_000_000
+REMEMBERED_WORDS = 150_000
+REMEMBERED_PAIRS = 300_000
 LONGEST_REMEMBERED = 48
 
 
