@@ -163,8 +163,8 @@ def clean_documents(docs: DataFrame, limits: LineLimits = LineLimits(), host: st
     All columns of `docs` stay; n_chars, if there is one, is set to the new length.
     """
     verdicts = judge_documents(docs, limits, host).where("kept").groupBy("host", "text_key").agg(F.first("boilerplate").alias("boilerplate"))
-    keyed = docs.withColumns({"_host": F.coalesce(F.col(host).cast("string"), F.lit("")), "_key": F.md5(F.coalesce("text", F.lit("")))})
-    kept = keyed.join(verdicts, (keyed["_host"] == verdicts["host"]) & (keyed["_key"] == verdicts["text_key"])) \
+    keyed = docs.withColumns({"_line_host": F.coalesce(F.col(host).cast("string"), F.lit("")), "_text_digest": F.md5(F.coalesce("text", F.lit("")))})
+    kept = keyed.join(verdicts, (keyed["_line_host"] == verdicts["host"]) & (keyed["_text_digest"] == verdicts["text_key"])) \
         .select(*[docs[c] for c in docs.columns if c != "text"], docs["text"], verdicts["boilerplate"])
     clean = kept.mapInArrow(_without_lines, kept.drop(verdicts["boilerplate"]).schema).select(*docs.columns)
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else clean

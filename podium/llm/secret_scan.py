@@ -112,8 +112,8 @@ def redact_secrets(docs: DataFrame, limits: OwnerLimits = OwnerLimits(), owner:
     columns stay, and n_chars, if there is one, is set to the new length."""
     live = (find_secrets(docs, limits, owner, repository).where("n_live > 0").groupBy("text_key")
             .agg(F.first(F.filter("spans", lambda s: s["live"])).alias("live")))
-    keyed = docs.withColumn("_key", F.md5(F.coalesce("text", F.lit(""))))
-    rows = keyed.join(live, keyed["_key"] == live["text_key"], "left")
+    keyed = docs.withColumn("_text_digest", F.md5(F.coalesce("text", F.lit(""))))
+    rows = keyed.join(live, keyed["_text_digest"] == live["text_key"], "left")
     text = docs["text"]
     start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
 

@@ -104,14 +104,14 @@ def mix_sources(docs: DataFrame, target: MixTarget = MixTarget(), source: str =
     Null sources count as one source. Sources without a token are read once. Equal
     rows have equal places and are taken or left together. Columns named mix_* are replaced.
     """
-    rows = docs.drop("mix_tokens", "mix_weight", "mix_pass", "mix_place").withColumns({
-        "_source": F.concat(F.when(F.col(source).isNull(), "-").otherwise("+"), F.coalesce(F.col(source).cast("string"), F.lit(""))),
-        "_row": F.xxhash64(*[c for c in ("doc_id", text) if c in docs.columns]), "mix_tokens": token_count(F.col(text))})
-    plan = plan_sources(materialize(rows.select(F.col("_source").alias("source"), F.col("mix_tokens").alias("tokens"), F.col("_row").alias("row"))), target)
-    plan = plan.select(F.col("source").alias("_source"), F.col("weight").alias("mix_weight"), "whole", "cut")
-    last = F.when(_place(target, F.col("whole"), F.col("_row")) < F.col("cut"), 1).otherwise(0)
-    mixed = rows.join(plan, "_source").withColumn("_passes", F.col("whole") + last).where("_passes > 0") \
-        .withColumn("mix_pass", F.explode(F.sequence(F.lit(0), F.col("_passes") - 1)))
-    length = F.col("whole") + F.col("cut")
-    return mixed.withColumn("mix_place", (F.col("mix_pass") + _place(target, F.col("mix_pass"), F.col("_row"))) / length) \
-        .drop("_source", "_row", "_passes", "whole", "cut")
+    docs = docs.drop(*[c for c in docs.columns if c.startswith("mix_")])
+    rows = docs.withColumns({
+        "mix_source": F.concat(F.when(F.col(source).isNull(), "-").otherwise("+"), F.coalesce(F.col(source).cast("string"), F.lit(""))),
+        "mix_row": F.xxhash64(*[c for c in ("doc_id", text) if c in docs.columns]), "mix_tokens": token_count(F.col(text))})
+    plan = plan_sources(materialize(rows.select(F.col("mix_source").alias("source"), F.col("mix_tokens").alias("tokens"), F.col("mix_row").alias("row"))), target)
+    plan = plan.select(F.col("source").alias("mix_source"), F.col("weight").alias("mix_weight"), F.col("whole").alias("mix_whole"), F.col("cut").alias("mix_cut"))
+    last = F.when(_place(target, F.col("mix_whole"), F.col("mix_row")) < F.col("mix_cut"), 1).otherwise(0)
+    mixed = rows.join(plan, "mix_source").withColumn("mix_passes", F.col("mix_whole") + last).where("mix_passes > 0") \
+        .withColumn("mix_pass", F.explode(F.sequence(F.lit(0), F.col("mix_passes") - 1)))
+    place = (F.col("mix_pass") + _place(target, F.col("mix_pass"), F.col("mix_row"))) / (F.col("mix_whole") + F.col("mix_cut"))
+    return mixed.withColumn("mix_place", place).select(*docs.columns, "mix_tokens", "mix_weight", "mix_pass", "mix_place")
