@@ -5,12 +5,13 @@ shingles' hashes. Of a set of n shingles a similar set lacks a fifth at most,
 so similar sets share something in any part that a fifth of misses cannot
 wipe out. Such a prefix is indexed: a rare shingle by itself; frequent ones,
 which prove little alone, in pairs of one class, for which the prefix is
-extended. Sets that meet in the index are compared: first by bit sets, which
-show how much one lacks of the other at least, then in full.
+extended. Sets that meet in the index are compared by bit sets, which show how
+much one lacks of the other at least. Those that may still be similar, and
+those of entries with very many sets, form clusters.
 
-Sets with equal shingles are one node. Where many sets meet under one entry,
-they are compared block by block and only links that connect something new
-are kept, so no group is written out as all its pairs.
+Sets with equal shingles are one node. Clusters are compared in full, block by
+block, and only links that connect something new are kept, so no group is
+written out as all its pairs.
 """
 
 from __future__ import annotations
@@ -230,8 +231,8 @@ def _grouped(docs: DataFrame) -> DataFrame:
     index = materialize(index.withColumn("sets", F.count("*").over(Window.partitionBy("entry"))).where("sets > 1"))
     large = index.where(F.col("sets") > LARGE_ENTRY)
     met = large.join(large.groupBy("entry").agg(F.min("set_id").alias("b")), "entry").select(F.col("set_id").alias("a"), "b")
-    roots = connected_components(_pair_links(texts, members, index.where(F.col("sets") <= LARGE_ENTRY))
-                                 .unionByName(_cluster_links(texts, members, connected_components(met))))
+    likely = _likely_pairs(texts, members, index.where(F.col("sets") <= LARGE_ENTRY))
+    roots = connected_components(_cluster_links(texts, members, connected_components(met.unionByName(likely))))
     return members.join(roots, members["set_id"] == roots["node"], "left").select("doc_id", "text_id", "n_shingles", F.coalesce("root", "set_id").alias("root"))
 
 
@@ -270,8 +271,8 @@ def _with_texts(texts: DataFrame, members: DataFrame, wanted: DataFrame) -> Data
     return texts.join(chosen, "text_id").where(F.col("doc_id").eqNullSafe(F.col("doc"))).select(*wanted.columns, "text")
 
 
-def _pair_links(texts: DataFrame, members: DataFrame, index: DataFrame) -> DataFrame:
-    """The links (a, b) among sets that meet under an entry of few sets."""
+def _likely_pairs(texts: DataFrame, members: DataFrame, index: DataFrame) -> DataFrame:
+    """The pairs (a, b) of sets that meet under an entry of few sets and may be similar, by their bit sets."""
     left, right = (index.select("entry", F.col("set_id").alias(name), F.col("size").alias(f"size_{name}")) for name in "ab")
     near_size = 100 * F.least("size_a", "size_b") >= PERCENT * F.greatest("size_a", "size_b")
     pairs = materialize(left.join(right, "entry").where(F.col("a") < F.col("b")).where(near_size).select("a", "b", "size_a", "size_b").distinct())
@@ -284,22 +285,21 @@ def _pair_links(texts: DataFrame, members: DataFrame, index: DataFrame) -> DataF
     lacks = lambda x, y: F.aggregate(F.zip_with(x, y, lambda i, j: F.bit_count(i.bitwiseAND(F.bitwise_not(j)))), F.lit(0), lambda n, k: n + k)
     few = lambda count, size: 100 * count <= (100 - PERCENT) * F.col(size)
     likely = both(pairs, bits, "bits").select("a", "b", "size_a", "size_b", fold(F.col("of_a"), F.col("of_b")).alias("x"), fold(F.col("of_b"), F.col("of_a")).alias("y"))
-    likely = materialize(likely.where(few(lacks(F.col("x"), F.col("y")), "size_a") & few(lacks(F.col("y"), F.col("x")), "size_b")).select("a", "b"))
-
-    sets = materialize(_with_texts(texts, members, ends(likely)).mapInArrow(_set_lists, "set_id long, shingles array<long>"))
-    equal = F.size(F.array_intersect("of_a", "of_b"))
-    return both(likely, sets, "shingles").where(100 * equal >= PERCENT * (F.size("of_a") + F.size("of_b") - equal)).select("a", "b")
+    return likely.where(few(lacks(F.col("x"), F.col("y")), "size_a") & few(lacks(F.col("y"), F.col("x")), "size_b")).select("a", "b")
 
 
 def _cluster_links(texts: DataFrame, members: DataFrame, clusters: DataFrame) -> DataFrame:
     """The links (a, b) that connect the sets of each cluster (node, root) as all links in it would.
-    A cluster is cut into parts, and every two parts of it are compared in one block."""
+    Small clusters share blocks. A large one is cut into parts, and every two parts of it are compared in one block."""
     sets = materialize(clusters.join(members.groupBy(F.col("set_id").alias("node")).agg(F.first("n_shingles").alias("size")), "node"))
     load = F.greatest(F.sum("size") / BLOCK_SHINGLES, F.count("*") / BLOCK_SETS)
-    loads = sets.groupBy("root").agg(F.when(load <= 1, 1).otherwise(F.ceil(2 * load)).cast("int").alias("parts"))
+    loads = materialize(sets.groupBy("root").agg(load.alias("load")))
+    shared = loads.where("load <= 1").agg(F.ceil(2 * F.sum("load"))).first()[0] or 1
+    loads = loads.select("root", F.when(F.col("load") <= 1, 1).otherwise(F.ceil(2 * F.col("load"))).cast("int").alias("parts"))
+    loads = loads.withColumn("block", F.when(F.col("parts") == 1, F.pmod(F.xxhash64("root"), F.lit(shared))).otherwise(F.col("root")))
     part = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
-    pair = lambda other: F.struct("root", F.least(part, other).alias("i"), F.greatest(part, other).alias("j"))
+    pair = lambda other: F.struct("block", F.col("parts").alias("parts"), F.least(part, other).alias("i"), F.greatest(part, other).alias("j"))
     placed = sets.join(loads, "root").withColumnRenamed("node", "set_id").select("set_id", F.transform(F.sequence(F.lit(0), F.col("parts") - 1), pair).alias("places"))
     lists = _with_texts(texts, members, placed).select("places", "set_id", "text").mapInArrow(
-        _set_lists, "places array<struct<root:bigint,i:int,j:int>>, set_id long, shingles array<long>")
+        _set_lists, "places array<struct<block:bigint,parts:int,i:int,j:int>>, set_id long, shingles array<long>")
     return lists.select(F.explode("places").alias("place"), "set_id", "shingles").groupBy("place").applyInPandas(connect_block, "a long, b long")
