@@ -6,8 +6,8 @@ first_copy AS (
 ),
 ledger AS (
   SELECT f.trade_id, f.session,
-         NULLIF(upper(regexp_replace(f.buy_team, '\s', '', 'g')), '') AS buy_team,
-         NULLIF(upper(regexp_replace(f.sell_team, '\s', '', 'g')), '') AS sell_team,
+         NULLIF(upper(regexp_replace(f.buy_team, '^\s+|\s+$', '', 'g')), '') AS buy_team,
+         NULLIF(upper(regexp_replace(f.sell_team, '^\s+|\s+$', '', 'g')), '') AS sell_team,
          f.size, f.price, f.traded_at, f.recorded_at,
          COALESCE(f.recorded_at > s.closes_at, false) AS late
   FROM first_copy f LEFT JOIN outcry_sessions s USING (session)

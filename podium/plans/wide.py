@@ -42,7 +42,8 @@ def standings_wide(heat_ranked: DataFrame, case_ranked: DataFrame, overall: Data
     numeric heat (heat 2 before heat 10); cells of cases not entered are
     null."""
     heats = heat_ranked.withColumn(
-        "_label", F.concat(F.col("case_name"), F.lit("_"), C.heat_label("heat")))
+        "_label", F.concat(F.coalesce("case_name", F.lit("No case")), F.lit("_"), F.coalesce(C.heat_label("heat"), F.lit("No heat"))))
+    case_ranked = case_ranked.withColumn("case_name", F.coalesce("case_name", F.lit("No case")))
     heat_labels = heat_labels or _labels(heats, ["case_name", "heat"], "_label")
     heat_wide = (heats.groupBy(*entity).pivot("_label", heat_labels)
                  .agg(F.first("nlv").alias("nlv"), F.first("rank").alias("rank")))
@@ -66,7 +67,7 @@ def subheat_pivots(subheat_ranks: DataFrame, labels: list[str] | None = None) ->
     one table keyed by (case_name, team) with `profit_H<h>S<s>` and
     `rank_H<h>S<s>` columns in numeric round order; rounds a case does not
     hold, or a team missed, are null."""
-    lab = subheat_ranks.withColumn("_label", C.subheat_label("heat", "sub_heat"))
+    lab = subheat_ranks.withColumn("_label", F.coalesce(C.subheat_label("heat", "sub_heat"), F.lit("No round")))
     labels = labels or _labels(lab, ["heat", "sub_heat"], "_label")
     wide = (lab.groupBy("case_name", "team").pivot("_label", labels)
             .agg(F.first("profit").alias("profit"), F.first("rank").alias("rank")))

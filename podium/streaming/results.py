@@ -77,10 +77,16 @@ def _clean_upload_lines(uploads: DataFrame) -> DataFrame:
 
 def start_subheat_board(uploads: DataFrame, table: str, checkpoint: str, trigger: dict | None = None,
                         compact_every: int | None = None):
-    """Keeps each upload's team sums (exact-header files) in state."""
-    sums = (_clean_upload_lines(uploads).where("exact_header")
+    """Keeps each upload's team sums in state. Uploads without a line that
+    counts (empty, or with other headers) keep a row without a profit, since
+    they too replace the earlier upload of their path."""
+    trader_id = C.canonical_trader_id("trader_id")
+    counts = F.col("row_id").isNotNull() & trader_id.isNotNull() & C.has_exact_headers("header", C.EXACT_HEADERS)
+    sums = (uploads.select("path", "file_id", "modified", C.case_from_path("path").alias("case_name"), C.heat_from_path("path").alias("heat"),
+                           C.subheat_from_file_name(C.file_name_from_path("path")).alias("sub_heat"),
+                           F.when(counts, C.canonical_team(trader_id)).alias("team"), F.when(counts, C.number_or_zero("nlv")).alias("value"))
             .groupBy("path", "file_id", "team", "modified", *SUBHEAT_KEYS)
-            .agg(F.sum("nlv_strict").cast("decimal(38,10)").alias("profit")))
+            .agg(F.sum("value").cast("decimal(38,10)").alias("profit")))
     return sink.run_update_stream(sums, table, checkpoint, trigger, compact_every=compact_every,
                                   schema=BOARD_STATE, keys=["path", "file_id", "team"])
 
@@ -90,7 +96,7 @@ def subheat_board_table(spark: SparkSession, table: str, rules: list) -> DataFra
     sums = sink.read_latest(spark, table, BOARD_STATE, ["path", "file_id", "team"])
     newest = (sums.groupBy("path").agg(F.max(F.struct("modified", "file_id")).alias("_newest"))
               .select("path", F.col("_newest.file_id").alias("file_id")))
-    current = sums.join(newest, ["path", "file_id"])
+    current = sums.join(newest, ["path", "file_id"]).where("profit IS NOT NULL")
     profits = (current.groupBy(*SUBHEAT_KEYS, "team")
                .agg(F.bround(F.sum("profit"), 6).cast(MONEY).alias("profit")))
     # Every (upload, team) sum is a written row: their count bounds a sub-heat.

@@ -7,14 +7,10 @@ import os
 import tempfile
 
 import pytest
+from compare import data_root
 from pyspark.sql import SparkSession
 
 
-def data_root() -> str:
-    """The folder holding sf0.001, sf0.01 and sf0.1 (required setting)."""
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="podium-tests-")

@@ -8,8 +8,8 @@ import inspect
 import os
 
 import pytest
+from compare import data_root
 
-from conftest import data_root
 from podium import reports
 
 REPORTS = {name: fn for name, fn in inspect.getmembers(reports, inspect.isfunction)

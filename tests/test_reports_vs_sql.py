@@ -8,8 +8,7 @@ import os
 import duckdb
 import pytest
 
-from compare import assert_rows_match, duck_rows, spark_rows
-from conftest import data_root
+from compare import assert_rows_match, data_root, duck_rows, spark_rows
 from podium import reports
 from podium.plans import boards_sql, heats_sql, ledger_sql, penalised_sql, results_sql, rings_sql
 from podium.plans import stats_sql, tiered_sql
