@@ -45,8 +45,9 @@ LARGE_ENTRY = 64
 # Bits for each shingle in the bit set of a set, at least; lengths are powers of two, so that longer ones can be folded.
 BITS_PER_SHINGLE = 4
 
-# Blocks hold about so many shingles, and so many sets.
-BLOCK_SHINGLES, BLOCK_SETS = 500_000, 1000
+# Blocks hold about so many shingles, and so many sets, at most; those that small clusters share hold a quarter of it.
+# A large cluster is sent about twice for each block it would fill, so larger blocks save shuffling.
+BLOCK_SHINGLES, BLOCK_SETS = 2_000_000, 2000
 
 # Within a block, a shingle of more sets than this is counted by matrix products, others pair by pair.
 FEW = 12
@@ -294,12 +295,14 @@ def _cluster_links(texts: DataFrame, members: DataFrame, clusters: DataFrame) ->
     sets = materialize(clusters.join(members.groupBy(F.col("set_id").alias("node")).agg(F.first("n_shingles").alias("size")), "node"))
     load = F.greatest(F.sum("size") / BLOCK_SHINGLES, F.count("*") / BLOCK_SETS)
     loads = materialize(sets.groupBy("root").agg(load.alias("load")))
-    shared = loads.where("load <= 1").agg(F.ceil(2 * F.sum("load"))).first()[0] or 1
+    shared = loads.where("load <= 1").agg(F.ceil(8 * F.sum("load"))).first()[0] or 1
     loads = loads.select("root", F.when(F.col("load") <= 1, 1).otherwise(F.ceil(2 * F.col("load"))).cast("int").alias("parts"))
     loads = loads.withColumn("block", F.when(F.col("parts") == 1, F.pmod(F.xxhash64("root"), F.lit(shared))).otherwise(F.col("root")))
     part = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
     pair = lambda other: F.struct("block", F.col("parts").alias("parts"), F.least(part, other).alias("i"), F.greatest(part, other).alias("j"))
-    placed = sets.join(loads, "root").withColumnRenamed("node", "set_id").select("set_id", F.transform(F.sequence(F.lit(0), F.col("parts") - 1), pair).alias("places"))
+    # A part that is compared with another is compared within itself there, too.
+    others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: (F.col("parts") == 1) | (other != part))
+    placed = sets.join(loads, "root").withColumnRenamed("node", "set_id").select("set_id", F.transform(others, pair).alias("places"))
     lists = _with_texts(texts, members, placed).select("places", "set_id", "text").mapInArrow(
         _set_lists, "places array<struct<block:bigint,parts:int,i:int,j:int>>, set_id long, shingles array<long>")
     return lists.select(F.explode("places").alias("place"), "set_id", "shingles").groupBy("place").applyInPandas(connect_block, "a long, b long")
