@@ -8,9 +8,11 @@ example from a manual or a template, one that few hold looks live.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -50,9 +52,10 @@ def find_spans(text: str) -> list[tuple[str, int, int, bytes]]:
             if m.end(group) - m.start(group) >= least:
                 found.append((m.start(), order, kind, m.end(), m[group]))
     found.sort()
-    taken = [(start, end) for start, _, _, end, _ in found]
+    starts = [start for start, *_ in found]
+    reach = [0, *accumulate((end for _, _, _, end, _ in found), max)]  # the furthest end of the spans so far
     for m in OPAQUE.finditer(text) if HAS_DIGIT(text) else ():
-        if HAS_DIGIT(m[0]) and HAS_UPPER(m[0]) and HAS_LOWER(m[0]) and all(m.end() <= start or m.start() >= end for start, end in taken):
+        if HAS_DIGIT(m[0]) and HAS_UPPER(m[0]) and HAS_LOWER(m[0]) and reach[bisect_left(starts, m.end())] <= m.start():
             found.append((m.start(), len(BASE_KINDS), "opaque", m.end(), m[0]))
     return [(kind, start, end, blake2b(value.encode(), digest_size=16).digest()) for start, _, kind, end, value in sorted(found)]
 
