@@ -26,6 +26,7 @@ from podium.plans import ledger as L
 from podium.plans import penalised as PN
 from podium.plans import results as RS
 from podium.plans import tiered as T
+from podium.plans import wide as WD
 from podium.session import build_session
 from podium.sources import tables as TB
 
@@ -77,19 +78,37 @@ def publish_tiered(spark: SparkSession, folder: str, out: str) -> dict[str, str]
     }
 
 
-def publish_team_standings(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
-    """Long heat and case rank tables and the overall standings."""
-    grid = H.heat_grid(H.team_heat_input(reports._lines(spark, folder)), H.TEAM)
+def _publish_standings(lines: DataFrame, entity: list[str], out: str) -> dict[str, str]:
+    """Long heat and case rank tables, the overall standings, and all of
+    them as one wide row per entity, in CSV."""
+    read = lines.sparkSession.read.parquet
+    grid = H.heat_grid(lines, entity)
     bound = grid.count()
-    written = {"heat_ranks": _write(H.rank_heats(grid, H.TEAM, bound), _target(out, "heat_ranks"))}
-    heat_back = spark.read.parquet(written["heat_ranks"])
-    case = H.case_ranks(heat_back, H.TEAM, bound)
-    written["case_ranks"] = _write(case, _target(out, "case_ranks"))
-    overall = H.overall_standings(spark.read.parquet(written["case_ranks"]), H.TEAM, bound)
-    written["standings"] = _write(overall, _target(out, "standings"))
+    written = {"heat_ranks": _write(H.rank_heats(grid, entity, bound), _target(out, "heat_ranks"))}
+    heat = read(written["heat_ranks"])
+    written["case_ranks"] = _write(H.case_ranks(heat, entity, bound), _target(out, "case_ranks"))
+    case = read(written["case_ranks"])
+    written["standings"] = _write(H.overall_standings(case, entity, bound), _target(out, "standings"))
+    wide = WD.standings_wide(heat, case, read(written["standings"]), entity)
+    written["standings_wide"] = _write(wide, _target(out, "standings_wide"), "csv")
     return written
 
 
+def publish_team_standings(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
+    """Zero-filled team standings, long and wide."""
+    return _publish_standings(H.team_heat_input(reports._lines(spark, folder)), H.TEAM, out)
+
+
+def publish_trader_standings(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
+    """Zero-filled individual standings, long and wide."""
+    return _publish_standings(H.trader_heat_input(reports._lines(spark, folder)), H.TRADER, out)
+
+
+def publish_case_pages(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
+    """Per case, a team by sub-heat matrix of profit and rank, as CSV."""
+    return {"subheat_pivots": _write(reports.subheat_pivots(spark, folder), _target(out, "subheat_pivots"), "csv")}
+
+
 def publish_role_leaderboards(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
     """The four boards, one table each."""
     boards = reports.role_leaderboards(spark, folder)
@@ -155,6 +174,8 @@ JOBS = {
     "clean": publish_clean_results,
     "tiered": publish_tiered,
     "teams": publish_team_standings,
+    "traders": publish_trader_standings,
+    "case-pages": publish_case_pages,
     "boards": publish_role_leaderboards,
     "penalties": publish_penalised_results,
     "penalised-standings": publish_penalised_standings,

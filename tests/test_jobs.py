@@ -44,6 +44,17 @@ def test_team_and_ledger_jobs(spark, small_dir, scratch_dir):
     assert standings.exceptAll(reports.outcry_standings(spark, small_dir)).count() == 0
 
 
+def test_trader_and_case_page_jobs(spark, small_dir, scratch_dir):
+    written = jobs.publish_trader_standings(spark, small_dir, os.path.join(scratch_dir, "traders"))
+    standings = spark.read.parquet(written["standings"])
+    assert standings.exceptAll(reports.trader_standings(spark, small_dir)).count() == 0
+    wide = spark.read.option("header", "true").csv(written["standings_wide"])
+    assert wide.count() == standings.count()
+    assert any(c.startswith("NLV_") for c in wide.columns) and "overall_rank" in wide.columns
+    pages = jobs.publish_case_pages(spark, small_dir, os.path.join(scratch_dir, "pages"))["subheat_pivots"]
+    assert {"case_name", "team", "profit_H1S1", "rank_H1S1"} <= set(spark.read.option("header", "true").csv(pages).columns)
+
+
 def test_command_line_publishes_and_refuses_to_replace(spark, small_dir, scratch_dir, capsys):
     out = os.path.join(scratch_dir, "published")
     assert jobs.main(["totals", small_dir, out]) == 0
