@@ -1,7 +1,8 @@
 """Quality rules for web documents: counts within a text, and lines that many documents of a host share.
 
 Lines are normalised (case, digits, spacing) and hashed; a line that stands in
-too many different texts of one host is boilerplate. A document is rejected
+too many different texts of one host is boilerplate. Near copies of a page share
+most lines too, so one of them keeps these lines. A document is rejected
 when it has too few words, repeats itself, or is left with too little text
 once boilerplate lines are taken out.
 """
@@ -26,7 +27,7 @@ _IS_SYMBOL = np.zeros(256, bool)
 _IS_SYMBOL[list(SYMBOLS.encode())] = True
 
 COUNTS = {"n_words": "long", "word_chars": "long", "n_symbols": "long", "n_dup_lines": "long", "n_repeat_words": "long"}
-LINES = {"line_hashes": "array<long>", "line_words": "array<int>"}
+LINES = {"line_hashes": "array<long>", "line_words": "array<int>", "line_times": "array<int>"}
 
 
 @dataclass(frozen=True)
@@ -36,11 +37,14 @@ class LineLimits:
     A line is boilerplate on a host when at least `min_texts` different texts of
     the host hold it, and they are at least `host_share` of the host's texts. A
     document is depleted when boilerplate lines hold more than `lost_share` of its words.
+    Where they hold more than `copied_share`, the document may be a copy of a page, and
+    not a text of its own in the frame of its site: one such text keeps each line.
     """
 
     min_texts: int = 20
     host_share: float = 0.005
     lost_share: float = 0.8
+    copied_share: float = 0.5
     min_words: int = 50
     repeat_percent: int = 50
 
@@ -51,7 +55,7 @@ def _sums(flags: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
 
 
 def _measure(data: np.ndarray, bounds: np.ndarray) -> tuple[dict[str, np.ndarray], list[np.ndarray]]:
-    """Counts per text, and the text, hash and word count of every line."""
+    """Counts per text, and the text, hash, word count and number of times of every different line."""
     words = hashing.find_words(data, bounds)
     texts = len(bounds) - 1
     exact = words.hashes()
@@ -83,23 +87,29 @@ def _measure(data: np.ndarray, bounds: np.ndarray) -> tuple[dict[str, np.ndarray
         "n_dup_lines": count(line_text, earlier),
         "n_repeat_words": count(words.text, marked),
     }
-    return counts, [line_text, hashing.span_hashes(words.hashes("lower_digits"), word_from, word_to), word_to - word_from]
+    line, size = hashing.span_hashes(words.hashes("lower_digits"), word_from, word_to), word_to - word_from
+    order = np.lexsort((line, line_text))
+    line_text, line, size = line_text[order], line[order], size[order]
+    new = np.ones(len(line), bool)
+    new[1:] = (line[1:] != line[:-1]) | (line_text[1:] != line_text[:-1])
+    at = np.flatnonzero(new)
+    return counts, [line_text[at], line[at], size[at], np.diff(np.append(at, len(line)))]
 
 
 def _measured(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         *kept, text = batch.columns
         for row, end, data, bounds in hashing.chunks(text):
-            counts, (owner, line, size) = _measure(data, bounds)
+            counts, (owner, line, *sizes) = _measure(data, bounds)
             at = pa.array(np.searchsorted(owner, np.arange(end - row + 1)), pa.int32())
-            lists = [pa.ListArray.from_arrays(at, pa.array(x)) for x in (line.view(np.int64), size.astype(np.int32))]
+            lists = [pa.ListArray.from_arrays(at, pa.array(x)) for x in (line.view(np.int64), *(x.astype(np.int32) for x in sizes))]
             yield pa.RecordBatch.from_arrays([c.slice(row, end - row) for c in kept] + [pa.array(x) for x in counts.values()] + lists,
                                              batch.schema.names[:-1] + [*COUNTS, *LINES])
 
 
 def measure_texts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The other columns of `docs` with the counts of each text and, per line with
-    a word, its normalised hash and word count. A null text counts as empty."""
+    """The other columns of `docs` with the counts of each text and, per different line
+    with a word, its normalised hash, word count and number of times. A null text counts as empty."""
     kept = [f for f in docs.schema if f.name != text]
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in kept] + [f"{k} {v}" for k, v in (COUNTS | LINES).items()])
     return docs.select(*[f"`{f.name}`" for f in kept], text).mapInArrow(_measured, schema)
@@ -109,13 +119,34 @@ def _base_failed(limits: LineLimits) -> Column:
     return (F.col("n_words") < limits.min_words) | (100 * F.col("n_repeat_words") > limits.repeat_percent * F.col("n_words"))
 
 
-def boilerplate_lines(texts: DataFrame, limits: LineLimits) -> DataFrame:
-    """(host, line) of the lines above the limits. `texts` has one row per host
-    and different text; copies of a page thus don't make its lines boilerplate."""
+def boilerplate_lines(texts: DataFrame, lines: DataFrame, limits: LineLimits) -> DataFrame:
+    """(host, line) of the lines above the limits. `texts` has one row per host and
+    different text, `lines` one per different line of each; copies of a page thus
+    don't make its lines boilerplate."""
     hosts = texts.groupBy("host").agg((F.count("*") * limits.host_share).alias("least"))
-    lines = (texts.select("host", F.explode(F.array_distinct("line_hashes")).alias("line"))
-             .groupBy("host", "line").agg(F.count("*").alias("n_texts")).where(F.col("n_texts") >= limits.min_texts))
-    return lines.join(hosts, "host").where("n_texts >= least").select("host", "line")
+    often = lines.groupBy("host", "line").agg(F.count("*").alias("n_texts")).where(F.col("n_texts") >= limits.min_texts)
+    return often.join(hosts, "host").where("n_texts >= least").select("host", "line")
+
+
+def lost_lines(texts: DataFrame, limits: LineLimits) -> DataFrame:
+    """Per host and text with boilerplate: its boilerplate lines and their words.
+
+    Of the texts that are boilerplate for the most part, the one with the most of it
+    keeps a line. A group of near copies thus has a member that keeps all its lines,
+    unless a text with more of them does. Texts that are rejected anyway keep none.
+    """
+    lines = texts.withColumn("base_failed", _base_failed(limits)).select("host", "text_key", "n_words", "base_failed", F.explode(F.arrays_zip(*LINES)).alias("x")) \
+        .select("host", "text_key", "n_words", "base_failed", F.col("x.line_hashes").alias("line"), (F.col("x.line_words") * F.col("x.line_times")).alias("words"))
+    shared = materialize(lines.join(boilerplate_lines(texts, lines, limits), ["host", "line"]).groupBy("host", "text_key").agg(
+        F.first("n_words").alias("n_words"), F.first("base_failed").alias("base_failed"), F.sum("words").alias("shared_words"),
+        F.collect_list(F.struct("line", "words")).alias("shared")))
+    copies = shared.where(~F.col("base_failed") & (F.col("shared_words") > limits.copied_share * F.col("n_words")))
+    keepers = (copies.select("host", "text_key", "shared_words", F.explode("shared").alias("x")).groupBy("host", F.col("x.line").alias("line"))
+               .agg(F.max(F.struct("shared_words", "text_key", "x.words")).alias("top"))
+               .groupBy("host", F.col("top.text_key").alias("text_key")).agg(F.sum("top.words").alias("own_words"), F.collect_list("line").alias("own")))
+    gone = F.when(F.col("own").isNull(), F.col("shared.line")).otherwise(F.array_except("shared.line", "own"))
+    return shared.join(keepers, ["host", "text_key"], "left").select(
+        "host", "text_key", (F.col("shared_words") - F.coalesce("own_words", F.lit(0))).alias("boilerplate_words"), gone.alias("boilerplate"))
 
 
 def judge_documents(docs: DataFrame, limits: LineLimits = LineLimits(), host: str = "source") -> DataFrame:
@@ -128,13 +159,9 @@ def judge_documents(docs: DataFrame, limits: LineLimits = LineLimits(), host: st
     """
     measured = materialize(measure_texts(docs.select(
         "doc_id", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.md5(F.coalesce("text", F.lit(""))).alias("text_key"), "text")))
-    texts = measured.groupBy("host", "text_key").agg(F.first("line_hashes").alias("line_hashes"), F.first("line_words").alias("line_words"))
-    lines = texts.select("host", "text_key", F.explode(F.arrays_zip("line_hashes", "line_words")).alias("x")) \
-        .select("host", "text_key", F.col("x.line_hashes").alias("line"), F.col("x.line_words").alias("words"))
-    lost = (lines.join(boilerplate_lines(texts, limits), ["host", "line"])
-            .groupBy("host", "text_key").agg(F.sum("words").alias("boilerplate_words"), F.collect_set("line").alias("boilerplate")))
+    texts = measured.groupBy("host", "text_key").agg(*[F.first(c).alias(c) for c in ("n_words", "n_repeat_words", *LINES)])
     depleted = F.col("boilerplate_words") > limits.lost_share * F.col("n_words")
-    return (measured.drop(*LINES).join(lost, ["host", "text_key"], "left")
+    return (measured.drop(*LINES).join(lost_lines(texts, limits), ["host", "text_key"], "left")
             .withColumn("boilerplate_words", F.coalesce("boilerplate_words", F.lit(0)))
             .withColumn("base_failed", _base_failed(limits))
             .withColumn("kept", ~F.col("base_failed") & ~depleted))

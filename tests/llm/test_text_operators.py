@@ -65,6 +65,15 @@ def test_lines_shared_by_many_texts_of_a_host_go(spark):
     assert clean[201].text == rows[-1][1] and 200 not in clean
 
 
+def test_one_of_many_near_copies_stays_whole(spark):
+    page = [prose(1000 + k, 20) for k in range(10)]
+    copies = ["\n".join(f"{x} {WORDS[i % 18]} {WORDS[i // 18]}" if k == i % 10 else x for k, x in enumerate(page)) for i in range(60)]
+    rows = [(i, text, "a") for i, text in enumerate(copies)] + [(100 + i, prose(i, 60), "a") for i in range(120)]
+    clean = {r.doc_id: r.text for r in line_rules.clean_documents(table(spark, rows)).collect()}
+    assert [clean.get(i) == text for i, text in enumerate(copies)].count(True) == 1
+    assert all(clean[100 + i] == prose(i, 60) for i in range(120))
+
+
 def test_odd_and_empty_tables_have_results(spark):
     for rows in (ODD, []):
         docs = table(spark, rows)
