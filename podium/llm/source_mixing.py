@@ -1,9 +1,9 @@
-"""Mixes sources to target weights by temperature, in column expressions alone.
+"""Mixes sources to target weights by temperature, with the documents handled in column expressions alone.
 
 A source's weight is its share of all tokens to the power of an exponent: 1
-keeps the natural shares, 0 makes all sources equal. The exponent is found by
-bisection, so that the weights reach a target entropy without any source being
-repeated too often. The weights are then realised within a token budget: every
+keeps the natural shares, 0 makes all sources equal. A source too small for its
+weight is read as often as allowed, and the others share the rest. The exponent is
+searched for, so that the weights after this reach a target entropy. They are then realised within a token budget: every
 source is read in whole passes, each in a new random order, and a last pass in
 part, and all passes are dealt evenly over the result.
 """
@@ -12,13 +12,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.session import materialize
 
-# A round of the search tries so many exponents at once, in one small job.
-TRIES, ROUNDS = 32, 4
+# A round of the search tries so many exponents between the two around the best one so far.
+TRIES, ROUNDS = 32, 5
+
+# The search sees sources whose sizes differ by less than one part in so many as equal, so that it needs few rows for any number of sources.
+SIZE_STEPS = 1000
 
 # The last pass over a source is cut to its budget by blocks of about so many documents, then within one block.
 BLOCK_DOCUMENTS = 4096
@@ -47,23 +51,35 @@ def _place(target: MixTarget, number: Column, row: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(target.seed), number.cast("int"), row), 11) / float(1 << 53)
 
 
-def find_exponent(sources: DataFrame, target: MixTarget) -> float:
-    """The largest exponent from 0 to 1 whose weights reach the entropy, or the smallest
-    that keeps within the limit of passes if that is larger; to about a millionth.
-    `sources`: the tokens, above 0, of each source."""
+def find_scale(tokens: np.ndarray, count: np.ndarray, largest: float, exponent: float, target: MixTarget) -> float:
+    """The factor with which sources of t tokens are read `factor * t ** (exponent - 1)`
+    times, but at most `most_passes` times, to fill the budget. `tokens`: rising sizes,
+    `count`: the sources of each. Infinite if the budget is more than all these passes."""
+    if target.budget is None:
+        return largest ** (1 - exponent)
+    # The limit holds for the smallest sources first; the others share what these leave.
+    limited = np.concatenate([[0.0], np.cumsum(count * tokens)[:-1]]) * target.most_passes
+    mass = np.cumsum((count * tokens ** exponent)[::-1])[::-1]
+    scales = (target.budget - limited) / mass
+    fits = np.flatnonzero(scales * tokens ** (exponent - 1) <= target.most_passes)
+    return float(scales[fits[0]]) if len(fits) else np.inf
+
+
+def find_exponent(tokens: np.ndarray, count: np.ndarray, largest: float, target: MixTarget) -> float:
+    """The largest exponent from 0 to 1 whose weights, within the limit of passes, reach
+    the entropy, or else the one that comes nearest; to about a millionth."""
+    def entropy(exponent: float) -> float:
+        read = tokens * np.minimum(find_scale(tokens, count, largest, exponent, target) * tokens ** (exponent - 1), target.most_passes)
+        weight = read / (count * read).sum()
+        return -(count * weight * np.log(weight)).sum()
+
     low, high = 0.0, 1.0
     for _ in range(ROUNDS):
-        tries = [low + (high - low) * i / TRIES for i in range(1, TRIES)]
-        each = sources.select(F.col("tokens").cast("double").alias("t"), F.explode(F.array(*map(F.lit, tries))).alias("a"))
-        sums = each.groupBy("a").agg(F.sum(F.pow("t", "a")).alias("mass"), F.sum(F.pow("t", "a") * F.col("a") * F.log("t")).alias("logs"),
-                                     F.min("t").alias("smallest"), F.max("t").alias("largest"), F.count("*").alias("n"))
-        entropy = F.log("mass") - F.col("logs") / F.col("mass")
-        passes = F.pow("smallest", F.col("a") - 1) * (F.pow("largest", 1 - F.col("a")) if target.budget is None else F.lit(float(target.budget)) / F.col("mass"))
-        # Both hold up to some exponent only, so the first exponent where neither does bounds the answer.
-        found = sums.where((entropy < target.entropy_share * F.log("n")) & (passes <= target.most_passes)).agg(F.min("a")).first()[0]
-        at = tries.index(found) if found is not None else len(tries)
-        low, high = (tries[at - 1] if at else low), (tries[at] if found is not None else high)
-    return high
+        tries = np.linspace(high, low, TRIES + 1)
+        found = np.minimum([entropy(x) for x in tries], target.entropy_share * np.log(count.sum()))
+        at = int(np.argmax(found >= found.max() - 1e-12))
+        low, high = tries[min(at + 1, TRIES)], tries[max(at - 1, 0)]
+    return float(tries[at])
 
 
 def plan_sources(sized: DataFrame, target: MixTarget) -> DataFrame:
@@ -71,16 +87,17 @@ def plan_sources(sized: DataFrame, target: MixTarget) -> DataFrame:
     the documents placed before `cut`. `sized` has source, tokens and row (a hash) of each document."""
     totals = materialize(sized.groupBy("source").agg(F.sum("tokens").alias("tokens"), F.count("*").alias("documents")))
     filled = totals.where("tokens > 0")
-    exponent = find_exponent(filled, target)
-    power = F.pow(F.col("tokens").cast("double"), F.lit(exponent))
-    whole = filled.agg(F.sum(power).alias("mass"), F.max("tokens").alias("largest")).first()
-    if whole["mass"] is None:
+    sizes = filled.groupBy(F.round(F.log("tokens") * SIZE_STEPS).alias("size")).agg(
+        F.avg("tokens").alias("tokens"), F.count("*").alias("n"), F.max("tokens").alias("largest")).orderBy("size").collect()
+    if not sizes:
         return totals.select("source", "tokens", F.lit(0.0).alias("weight"), F.lit(1).alias("whole"), F.lit(0.0).alias("cut"))
-    budget = float(target.budget) if target.budget is not None else whole["mass"] * whole["largest"] ** (1 - exponent)
-    weight = F.when(F.col("tokens") > 0, power / whole["mass"]).otherwise(0.0)
-    passes = F.when(F.col("tokens") > 0, weight * budget / F.col("tokens") + 1e-9).otherwise(1.0)
-    plan = (totals.withColumn("weight", weight).withColumn("whole", F.floor(passes).cast("int"))
-            .withColumn("left", ((passes - F.floor(passes)) * F.col("tokens")).cast("long"))
+    tokens, count, largest = np.array([r["tokens"] for r in sizes]), np.array([float(r["n"]) for r in sizes]), float(sizes[-1]["largest"])
+    exponent = find_exponent(tokens, count, largest, target)
+    scale = find_scale(tokens, count, largest, exponent, target)
+    passes = F.when(F.col("tokens") > 0, F.least(F.lit(float(target.most_passes)), scale * F.pow(F.col("tokens").cast("double"), F.lit(exponent - 1)))).otherwise(1.0)
+    budget = filled.agg(F.sum(passes * F.col("tokens"))).first()[0]
+    plan = (totals.withColumn("weight", passes * F.col("tokens") / budget).withColumn("whole", F.floor(passes + 1e-9).cast("int"))
+            .withColumn("left", (F.greatest(passes - F.col("whole"), F.lit(0.0)) * F.col("tokens")).cast("long"))
             .withColumn("blocks", F.ceil(F.col("documents") / BLOCK_DOCUMENTS)))
     plan = materialize(plan)
 

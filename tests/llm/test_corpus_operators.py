@@ -115,6 +115,17 @@ def test_mixture_reaches_its_weights(spark):
     assert source_mixing.mix_sources(docs.limit(0), target).count() == 0
 
 
+def test_small_source_limits_only_itself(spark):
+    sizes = {"hot": 10_000, **{f"s{k}": 1_000 for k in range(19)}, "tiny": 3}
+    docs = spark.createDataFrame([(s, i) for s, n in sizes.items() for i in range(n)], "source string, doc_id long").withColumn("text", F.lit("w"))
+    for target in (source_mixing.MixTarget(), source_mixing.MixTarget(budget=25_000)):
+        read = {r.source: r.n for r in source_mixing.mix_sources(docs, target).groupBy("source").agg(F.sum("mix_tokens").alias("n")).collect()}
+        weights = np.array([*read.values()]) / sum(read.values())
+        assert abs(-(weights * np.log(weights)).sum() / np.log(len(sizes)) - target.entropy_share) < 0.005
+        assert read["tiny"] == 6 and max(n / sizes[s] for s, n in read.items()) <= 2
+        assert target.budget is None or abs(sum(read.values()) - target.budget) <= len(sizes)
+
+
 def test_quality_rules_on_held_out_texts(spark):
     chooser = random.Random(4)
     rows = [(f"{prose(chooser, 60)}.", 1) for _ in range(200)] + [(" ".join([prose(chooser, 1)] * 60), 0) for _ in range(100)]
