@@ -35,13 +35,15 @@ class LineLimits:
     """When a line is boilerplate, and when a document has too little of its own.
 
     A line is boilerplate on a host when at least `min_texts` different texts of
-    the host hold it, and they are at least `host_share` of the host's texts. A
-    document is depleted when boilerplate lines hold more than `lost_share` of its words.
+    the host hold it. Lines of fewer than `long_words` words recur by chance, and must
+    also be in at least `host_share` of the host's texts. A document is depleted when
+    boilerplate lines hold more than `lost_share` of its words.
     Where they hold more than `copied_share`, the document may be a copy of a page, and
     not a text of its own in the frame of its site: one such text keeps each line.
     """
 
     min_texts: int = 20
+    long_words: int = 8
     host_share: float = 0.005
     lost_share: float = 0.8
     copied_share: float = 0.5
@@ -124,8 +126,8 @@ def boilerplate_lines(texts: DataFrame, lines: DataFrame, limits: LineLimits) ->
     different text, `lines` one per different line of each; copies of a page thus
     don't make its lines boilerplate."""
     hosts = texts.groupBy("host").agg((F.count("*") * limits.host_share).alias("least"))
-    often = lines.groupBy("host", "line").agg(F.count("*").alias("n_texts")).where(F.col("n_texts") >= limits.min_texts)
-    return often.join(hosts, "host").where("n_texts >= least").select("host", "line")
+    often = lines.groupBy("host", "line").agg(F.count("*").alias("n_texts"), F.max("length").alias("length")).where(F.col("n_texts") >= limits.min_texts)
+    return often.join(hosts, "host").where((F.col("length") >= limits.long_words) | (F.col("n_texts") >= F.col("least"))).select("host", "line")
 
 
 def lost_lines(texts: DataFrame, limits: LineLimits) -> DataFrame:
@@ -136,7 +138,7 @@ def lost_lines(texts: DataFrame, limits: LineLimits) -> DataFrame:
     unless a text with more of them does. Texts that are rejected anyway keep none.
     """
     lines = texts.withColumn("base_failed", _base_failed(limits)).select("host", "text_key", "n_words", "base_failed", F.explode(F.arrays_zip(*LINES)).alias("x")) \
-        .select("host", "text_key", "n_words", "base_failed", F.col("x.line_hashes").alias("line"), (F.col("x.line_words") * F.col("x.line_times")).alias("words"))
+        .select("host", "text_key", "n_words", "base_failed", F.col("x.line_hashes").alias("line"), F.col("x.line_words").alias("length"), (F.col("x.line_words") * F.col("x.line_times")).alias("words"))
     shared = materialize(lines.join(boilerplate_lines(texts, lines, limits), ["host", "line"]).groupBy("host", "text_key").agg(
         F.first("n_words").alias("n_words"), F.first("base_failed").alias("base_failed"), F.sum("words").alias("shared_words"),
         F.collect_list(F.struct("line", "words")).alias("shared")))

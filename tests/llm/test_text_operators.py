@@ -65,6 +65,13 @@ def test_lines_shared_by_many_texts_of_a_host_go(spark):
     assert clean[201].text == rows[-1][1] and 200 not in clean
 
 
+def test_long_lines_count_on_hosts_of_any_size(spark):
+    long, short = "Sign up here to get all our stories by mail", "Read more"
+    rows = [(i, f"{prose(i, 60)}\n{long}\n{short}" if i < 25 else prose(i, 60), "a") for i in range(6000)]
+    found = {r.doc_id: r.boilerplate_words for r in line_rules.judge_documents(table(spark, rows)).collect()}
+    assert all(found[i] == (10 if i < 25 else 0) for i in found)
+
+
 def test_one_of_many_near_copies_stays_whole(spark):
     page = [prose(1000 + k, 20) for k in range(10)]
     copies = ["\n".join(f"{x} {WORDS[i % 18]} {WORDS[i // 18]}" if k == i % 10 else x for k, x in enumerate(page)) for i in range(60)]
