@@ -37,16 +37,18 @@ class LineLimits:
     A line is boilerplate on a host when at least `min_texts` different texts of
     the host hold it. Lines of fewer than `long_words` words recur by chance, and must
     also be in at least `host_share` of the host's texts. A document is depleted when
-    boilerplate lines hold more than `lost_share` of its words.
-    Where they hold more than `copied_share`, the document may be a copy of a page, and
-    not a text of its own in the frame of its site: one such text keeps each line.
+    boilerplate lines hold more than `lost_share` of its words, or more than `large_share`
+    and fewer than `min_words` are left.
+
+    A text with more than `large_share` in such lines may be a copy of a page, and not a
+    text of its own in the frame of its site. A line that is mostly in copies stays in one.
     """
 
     min_texts: int = 20
     long_words: int = 8
     host_share: float = 0.005
     lost_share: float = 0.8
-    copied_share: float = 0.5
+    large_share: float = 0.5
     min_words: int = 50
     repeat_percent: int = 50
 
@@ -133,8 +135,8 @@ def boilerplate_lines(texts: DataFrame, lines: DataFrame, limits: LineLimits) ->
 def lost_lines(texts: DataFrame, limits: LineLimits) -> DataFrame:
     """Per host and text with boilerplate: its boilerplate lines and their words.
 
-    Of the texts that are boilerplate for the most part, the one with the most of it
-    keeps a line. A group of near copies thus has a member that keeps all its lines,
+    A line that is mostly in texts which are boilerplate for the most part stays in the
+    one of them with the most of it. A group of near copies thus has a member that keeps all its lines,
     unless a text with more of them does. Texts that are rejected anyway keep none.
     """
     lines = texts.withColumn("base_failed", _base_failed(limits)).select("host", "text_key", "n_words", "base_failed", F.explode(F.arrays_zip(*LINES)).alias("x")) \
@@ -142,9 +144,11 @@ def lost_lines(texts: DataFrame, limits: LineLimits) -> DataFrame:
     shared = materialize(lines.join(boilerplate_lines(texts, lines, limits), ["host", "line"]).groupBy("host", "text_key").agg(
         F.first("n_words").alias("n_words"), F.first("base_failed").alias("base_failed"), F.sum("words").alias("shared_words"),
         F.collect_list(F.struct("line", "words")).alias("shared")))
-    copies = shared.where(~F.col("base_failed") & (F.col("shared_words") > limits.copied_share * F.col("n_words")))
-    keepers = (copies.select("host", "text_key", "shared_words", F.explode("shared").alias("x")).groupBy("host", F.col("x.line").alias("line"))
-               .agg(F.max(F.struct("shared_words", "text_key", "x.words")).alias("top"))
+    copied = F.col("shared_words") > limits.large_share * F.col("n_words")
+    top = F.max(F.when(F.col("copied") & ~F.col("base_failed"), F.struct("shared_words", "text_key", "x.words")))
+    keepers = (shared.select("host", "text_key", "shared_words", "base_failed", copied.alias("copied"), F.explode("shared").alias("x"))
+               .groupBy("host", F.col("x.line").alias("line")).agg(top.alias("top"), F.avg(F.col("copied").cast("int")).alias("copies"))
+               .where("top IS NOT NULL AND copies > 0.5")
                .groupBy("host", F.col("top.text_key").alias("text_key")).agg(F.sum("top.words").alias("own_words"), F.collect_list("line").alias("own")))
     gone = F.when(F.col("own").isNull(), F.col("shared.line")).otherwise(F.array_except("shared.line", "own"))
     return shared.join(keepers, ["host", "text_key"], "left").select(
@@ -162,7 +166,8 @@ def judge_documents(docs: DataFrame, limits: LineLimits = LineLimits(), host: st
     measured = materialize(measure_texts(docs.select(
         "doc_id", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.md5(F.coalesce("text", F.lit(""))).alias("text_key"), "text")))
     texts = measured.groupBy("host", "text_key").agg(*[F.first(c).alias(c) for c in ("n_words", "n_repeat_words", *LINES)])
-    depleted = F.col("boilerplate_words") > limits.lost_share * F.col("n_words")
+    lost, left = F.col("boilerplate_words"), F.col("n_words") - F.col("boilerplate_words")
+    depleted = (lost > limits.lost_share * F.col("n_words")) | ((lost > limits.large_share * F.col("n_words")) & (left < limits.min_words))
     return (measured.drop(*LINES).join(lost_lines(texts, limits), ["host", "text_key"], "left")
             .withColumn("boilerplate_words", F.coalesce("boilerplate_words", F.lit(0)))
             .withColumn("base_failed", _base_failed(limits))

@@ -72,6 +72,13 @@ def test_long_lines_count_on_hosts_of_any_size(spark):
     assert all(found[i] == (10 if i < 25 else 0) for i in found)
 
 
+def test_documents_left_with_few_words_are_rejected(spark):
+    frame = prose(5000, 155)
+    rows = [(i, f"{prose(i, 300)}\n{frame}", "a") for i in range(30)] + [(100 + n, f"{prose(n, n)}\n{frame}", "a") for n in (45, 70)]
+    found = {r.doc_id: r for r in line_rules.judge_documents(table(spark, rows)).collect()}
+    assert all(r.boilerplate_words == 155 and r.kept == (i != 145) for i, r in found.items())
+
+
 def test_one_of_many_near_copies_stays_whole(spark):
     page = [prose(1000 + k, 20) for k in range(10)]
     copies = ["\n".join(f"{x} {WORDS[i % 18]} {WORDS[i // 18]}" if k == i % 10 else x for k, x in enumerate(page)) for i in range(60)]
