@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm import fingerprints, language_id, line_rules, ngram_join, pieces, quality_rules, secret_scan, source_mixing, toxicity
+from podium.llm import fingerprints, language_id, line_rules, ngram_join, pieces, quality_rules, secret_scan, source_mixing, toxicity, url_filter
 from podium.session import materialize
 
 
@@ -94,3 +94,12 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return ngram_join.similar_documents(table(spark, folder, "documents"))
+
+
+SITE_RULES = [url_filter.Rule("com", "/", True), url_filter.Rule("example.com", "/en/", False), url_filter.Rule("www.example.com", "/en/", True),
+              url_filter.Rule("net", "/es/", False), url_filter.Rule("net", "/fr/", False)]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages' URLs to crawl: by the site rules, and by likeness to the URLs they allow and block elsewhere."""
+    return url_filter.judge_urls(table(spark, folder, "pages"), SITE_RULES)
