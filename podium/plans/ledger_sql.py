@@ -126,3 +126,26 @@ totals AS (
 SELECT CAST(row_number() OVER (ORDER BY lots DESC, team_a, team_b) AS INTEGER) AS position,
        team_a, team_b, fills, lots
 FROM totals ORDER BY lots DESC, team_a, team_b LIMIT 100"""
+
+
+TEAM_NLV_BY_MINUTE = "WITH " + LEDGER_CTE + """,
+traded AS (
+  SELECT s.session, s.team, date_trunc('minute', c.traded_at) AS minute, s.size, s.price,
+         CASE WHEN s.side = 'buy' THEN 1 ELSE -1 END AS sign
+  FROM settled s JOIN clean_ledger c USING (trade_id) WHERE s.trade_pnl IS NOT NULL
+),
+prices AS (SELECT session, date_trunc('minute', traded_at) AS minute, arg_max(price, (traded_at, trade_id)) AS last_price
+           FROM clean_ledger WHERE price IS NOT NULL GROUP BY 1, 2),
+minutes AS (SELECT session, team, minute, sum(sign * size) AS bought, sum(-sign * size * price) AS cash, sum(size) AS lots
+            FROM traded GROUP BY 1, 2, 3),
+running AS (
+  SELECT session, team, minute, sum(bought) OVER w AS position, sum(cash) OVER w AS cash, sum(lots) OVER w AS lots
+  FROM minutes WINDOW w AS (PARTITION BY session, team ORDER BY minute)
+),
+valued AS (
+  SELECT r.*, p.last_price, CAST(s.multiplier * (r.cash + r.position * p.last_price) - s.commission * r.lots AS DECIMAL(38,6)) AS nlv
+  FROM running r JOIN prices p USING (session, minute) JOIN outcry_sessions s USING (session)
+)
+SELECT session, team, minute, CAST(position AS DECIMAL(22,2)) AS position, last_price, nlv,
+       greatest(0, max(nlv) OVER (PARTITION BY session, team ORDER BY minute)) - nlv AS drawdown
+FROM valued"""

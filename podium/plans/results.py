@@ -59,6 +59,12 @@ def current_files(files: DataFrame) -> DataFrame:
             .select("file_id", "path", "case_name", "heat", "sub_heat", "header"))
 
 
+def identified_lines(rows: DataFrame) -> DataFrame:
+    """`rows` of any upload that have a trader id, with its canonical form and the team."""
+    named = rows.withColumn("trader_id", C.canonical_trader_id("trader_id")).where(F.col("trader_id").isNotNull())
+    return named.withColumn("team", C.canonical_team("trader_id"))
+
+
 def clean_lines(rows: DataFrame, files: DataFrame) -> DataFrame:
     """The cleaned fact table plus the file's `path` and raw `header`, for
     jobs that select files by header or key lines by path."""

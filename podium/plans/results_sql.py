@@ -236,3 +236,30 @@ SELECT team, count(DISTINCT trader_id) AS members,
                                          FILTER (WHERE contains(trader_id, '-')))), []) AS roles,
        count(DISTINCT case_name) AS cases, count(*) AS lines
 FROM clean GROUP BY team"""
+
+
+# Lines of every upload, replaced ones too, that have a trader id.
+IDENTIFIED_LINES = rf"""
+SELECT *, CASE WHEN split_part(trader_id, '-', 1) = '' THEN 'TRADERS' ELSE split_part(trader_id, '-', 1) END AS team
+FROM (
+  SELECT file_id, row_id,
+         NULLIF(upper(regexp_replace({trim_ws("regexp_replace(trader_id, '[\\x{200B}-\\x{200D}\\x{FEFF}]', '', 'g')")},
+                                     '\s*-\s*', '-', 'g')), '') AS trader_id,
+         COALESCE(TRY_CAST({trim_ws("nlv")} AS DECIMAL(28,10)), 0) AS nlv_strict,
+         COALESCE(TRY_CAST(regexp_replace(regexp_replace(nlv, '[\s$,]', '', 'g'), '^\((.*)\)$', '-\1')
+                  AS DECIMAL(28,10)), 0) AS nlv_lenient
+  FROM result_rows
+) WHERE trader_id IS NOT NULL"""
+
+REUPLOAD_CHANGES = """
+WITH uploads AS (
+  SELECT file_id, path, lag(file_id) OVER (PARTITION BY path ORDER BY modified, file_id) AS previous_file_id FROM result_files
+),
+sums AS (SELECT file_id, trader_id, CAST(sum(nlv_lenient) AS DECIMAL(38,10)) AS nlv FROM (""" + IDENTIFIED_LINES + """) GROUP BY 1, 2),
+new_sums AS (SELECT u.*, s.trader_id, s.nlv FROM uploads u JOIN sums s USING (file_id) WHERE u.previous_file_id IS NOT NULL),
+old_sums AS (SELECT u.*, s.trader_id, s.nlv FROM uploads u JOIN sums s ON s.file_id = u.previous_file_id)
+SELECT COALESCE(n.file_id, o.file_id) AS file_id, COALESCE(n.previous_file_id, o.previous_file_id) AS previous_file_id,
+       COALESCE(n.path, o.path) AS path, COALESCE(n.trader_id, o.trader_id) AS trader_id, o.nlv AS old_nlv, n.nlv AS new_nlv,
+       CASE WHEN o.nlv IS NULL THEN 'added' WHEN n.nlv IS NULL THEN 'removed' ELSE 'changed' END AS change
+FROM new_sums n FULL JOIN old_sums o ON o.file_id = n.file_id AND o.trader_id = n.trader_id
+WHERE n.nlv IS DISTINCT FROM o.nlv"""

@@ -10,6 +10,8 @@ one row per team and round.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,21 +32,22 @@ def subheat_profit(lines: DataFrame, value: str = "nlv_strict") -> DataFrame:
                        .agg(F.bround(F.sum(value), 6).cast(MONEY).alias("profit")))
 
 
-def tiered_subheat_ranks(profits: DataFrame, rules: list, bound: int | None = None) -> DataFrame:
+def tiered_subheat_ranks(profits: DataFrame, rules: list, bound: int | None = None,
+                         within: Sequence[str] = ()) -> DataFrame:
     """Tier 1: profit, zero-last rank and case weight per team and sub-heat,
     from `subheat_profit`. `bound` caps the rows of every later tier: the
-    row count of the written profits (see `row_bound`)."""
-    ranked = R.rank_zero_last(profits, SUBHEAT_KEYS, "profit", group_rows_at_most=bound)
-    return ranked.select(*SUBHEAT_KEYS, "team", "profit", "rank",
+    row count of the written profits (see `row_bound`). Here and in the later
+    tiers, `within` names columns that keep separate standings apart."""
+    ranked = R.rank_zero_last(profits, [*within, *SUBHEAT_KEYS], "profit", group_rows_at_most=bound)
+    return ranked.select(*within, *SUBHEAT_KEYS, "team", "profit", "rank",
                          W.weight_expr(rules).alias("weight"))
 
 
-def tiered_heat_ranks(subheat_ranks: DataFrame, bound: int | None = None) -> DataFrame:
+def tiered_heat_ranks(subheat_ranks: DataFrame, bound: int | None = None, within: Sequence[str] = ()) -> DataFrame:
     """Tier 2: mean sub-heat rank over the sub-heats a team has rows in."""
-    scores = (subheat_ranks.groupBy("case_name", "heat", "team")
-              .agg(F.avg("rank").alias("score")))
-    return R.rank_asc(scores, ["case_name", "heat"], "score", group_rows_at_most=bound) \
-        .select("case_name", "heat", "team", "score", "rank")
+    keys = [*within, "case_name", "heat"]
+    scores = subheat_ranks.groupBy(*keys, "team").agg(F.avg("rank").alias("score"))
+    return R.rank_asc(scores, keys, "score", group_rows_at_most=bound).select(*keys, "team", "score", "rank")
 
 
 def row_bound(written: DataFrame) -> int:
@@ -60,11 +63,13 @@ def field_size(profits: DataFrame) -> Column:
     return profits.select(F.countDistinct("team")).scalar()
 
 
-def tiered_case_points(heat_ranks: DataFrame, teams: Column, rules: list, bound: int | None = None) -> DataFrame:
+def tiered_case_points(heat_ranks: DataFrame, teams: Column, rules: list, bound: int | None = None,
+                       within: Sequence[str] = ()) -> DataFrame:
     """Tier 3: mean heat rank per case, case rank, and points N - rank + 1."""
-    means = heat_ranks.groupBy("case_name", "team").agg(F.avg("rank").alias("avg_rank"))
-    ranked = R.rank_asc(means, ["case_name"], "avg_rank", group_rows_at_most=bound)
-    return ranked.select("case_name", "team", "avg_rank", "rank",
+    keys = [*within, "case_name"]
+    means = heat_ranks.groupBy(*keys, "team").agg(F.avg("rank").alias("avg_rank"))
+    ranked = R.rank_asc(means, keys, "avg_rank", group_rows_at_most=bound)
+    return ranked.select(*keys, "team", "avg_rank", "rank",
                          (teams - F.col("rank") + 1).cast("bigint").alias("points"),
                          W.weight_expr(rules).alias("weight"))
 
@@ -97,10 +102,10 @@ def _unique_places(scored: DataFrame, keys: list[str], bound: int | None) -> Dat
                        group_rows_at_most=bound)
 
 
-def tiered_standings(case_points: DataFrame, bound: int | None = None) -> DataFrame:
+def tiered_standings(case_points: DataFrame, bound: int | None = None, within: Sequence[str] = ()) -> DataFrame:
     """Unique places by score (exact) desc, variance asc, team asc."""
-    scored = _score_and_variance(_score_parts(case_points, ["team"]))
-    return _unique_places(scored, [], bound).select("team", "score", "variance", "rank")
+    scored = _score_and_variance(_score_parts(case_points, [*within, "team"]))
+    return _unique_places(scored, list(within), bound).select(*within, "team", "score", "variance", "rank")
 
 
 def weight_scenarios(case_points: DataFrame, standings: DataFrame, bound: int | None = None) -> DataFrame:
@@ -165,19 +170,34 @@ def subheat_audit(subheat_ranks: DataFrame, latest_posted: DataFrame) -> DataFra
             .select(*POSTED_KEYS, "raw_profit", "posted_profit", "rank", "delta", "status"))
 
 
-def published_profit(lines: DataFrame, value: str = "nlv_strict") -> DataFrame:
-    """Lines that count for standings, with `profit` = value + adjustment.
+def with_entry_flags(lines: DataFrame, flags: DataFrame) -> DataFrame:
+    """`lines` with `publish`, `entry_type` and `adjustment` from the flags of
+    their row_id; a line without flags is published, a competitor's, and not
+    adjusted."""
+    flags = flags.select("row_id", "publish", "entry_type", "adjustment")
+    return lines.join(flags, "row_id", "left").na.fill({"publish": 1, "entry_type": 1}).withColumn(
+        "adjustment", F.coalesce("adjustment", F.lit(0).cast(MONEY)))
 
-    Lines may carry `publish`, `entry_type` and `adjustment` columns; a
-    missing column takes its default (published, ordinary entry, no
-    adjustment). Only lines with publish = 1 and entry_type = 1 are kept.
-    """
-    cols = set(lines.columns)
-    publish = F.col("publish") if "publish" in cols else F.lit(1)
-    entry = F.col("entry_type") if "entry_type" in cols else F.lit(1)
-    adjustment = F.coalesce(F.col("adjustment"), F.lit(0)) if "adjustment" in cols else F.lit(0)
-    return (lines.where((publish == 1) & (entry == 1))
-            .withColumn("profit", (F.col(value) + adjustment).cast(MONEY)))
+
+def published_profit(flagged: DataFrame, value: str = "nlv_strict") -> DataFrame:
+    """Sub-heat profit of lines with entry flags: the sum of value + adjustment
+    over published competitor lines (publish = 1 and entry_type = 1).
+
+    A team none of whose lines count has a null profit: it earns no rank, but
+    belongs to the field, whose size sets the points. One aggregation reads the
+    lines for both."""
+    counts = (F.col("publish") == 1) & (F.col("entry_type") == 1)
+    profit = F.sum(F.when(counts, F.col(value) + F.col("adjustment")))
+    return materialize(flagged.groupBy(*SUBHEAT_KEYS, "team").agg(F.bround(profit, 6).cast(MONEY).alias("profit")))
+
+
+def published_standings(profits: DataFrame, rules: list) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The four tiers (sub-heat, heat, case, total) over `published_profit`."""
+    bound = row_bound(profits)
+    sub = tiered_subheat_ranks(profits.where("profit IS NOT NULL"), rules, bound)
+    heat = tiered_heat_ranks(sub, bound)
+    case = tiered_case_points(heat, field_size(profits), rules, bound)
+    return sub, heat, case, tiered_standings(case, bound)
 
 
 def standings_from_lines(scored_lines: DataFrame, rules: list) -> DataFrame:

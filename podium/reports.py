@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from podium.operators import weights as W
 from podium.plans import boards as B
 from podium.plans import heats as H
+from podium.plans import history as HI
 from podium.plans import ledger as L
+from podium.plans import minutes as M
 from podium.plans import penalised as PN
 from podium.plans import results as RS
 from podium.plans import rings as RG
@@ -184,6 +186,22 @@ def weight_scenarios(spark: SparkSession, folder: str) -> DataFrame:
     return T.weight_scenarios(points, T.tiered_standings(points, bound), bound)
 
 
+def standings_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The weighted standings as they stood at the end of each day with uploads, and each team's place before."""
+    return HI.standings_by_day(HI.profits_by_day(_rows(spark, folder), TB.result_files(spark, folder)), _rules(spark, folder))
+
+
+def published_profit(spark: SparkSession, folder: str) -> DataFrame:
+    """Weighted standings over published competitor entries, with the organisers' adjustments added."""
+    flagged = T.with_entry_flags(_scored_lines(spark, folder), TB.entry_flags(spark, folder))
+    return T.published_standings(T.published_profit(flagged), _rules(spark, folder))[-1]
+
+
+def reupload_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every trader whose result changed, appeared or vanished when a file was uploaded again."""
+    return HI.reupload_changes(_rows(spark, folder), TB.result_files(spark, folder))
+
+
 def latest_posted_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The portal's current posted profit per team and sub-heat."""
     return T.latest_posted_scores(TB.posted_scores(spark, folder))
@@ -317,6 +335,11 @@ def outcry_pnl_ranks(spark: SparkSession, folder: str) -> DataFrame:
     return L.outcry_pnl_ranks(_settled(spark, folder), _leg_bound(spark, folder))
 
 
+def team_nlv_by_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Each team's position, value and drawdown after every minute it traded in a session."""
+    return M.team_nlv_by_minute(_ledger(spark, folder), TB.outcry_sessions(spark, folder))
+
+
 def team_trade_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per team over all sessions: legs, lots bought and sold, net lots, counterparties, profit."""
     return L.team_trade_summary(_settled(spark, folder))

@@ -70,6 +70,13 @@ OUTCRY_SESSIONS = T.StructType([
     T.StructField("closes_at", T.TimestampNTZType()),
 ])
 
+ENTRY_FLAGS = T.StructType([
+    T.StructField("row_id", T.LongType()),
+    T.StructField("publish", T.IntegerType()),
+    T.StructField("entry_type", T.IntegerType()),
+    T.StructField("adjustment", T.DecimalType(28, 10)),
+])
+
 SCHEMAS = {
     "result_files": RESULT_FILES,
     "result_rows": RESULT_ROWS,
@@ -78,6 +85,7 @@ SCHEMAS = {
     "penalty_teams": PENALTY_TEAMS,
     "case_weights": CASE_WEIGHTS,
     "outcry_sessions": OUTCRY_SESSIONS,
+    "entry_flags": ENTRY_FLAGS,
 }
 
 
@@ -116,3 +124,7 @@ def case_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 def outcry_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "outcry_sessions")
+
+
+def entry_flags(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "entry_flags")

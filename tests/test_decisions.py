@@ -11,6 +11,7 @@ from podium import reports
 from podium.operators import ranking as R
 from podium.plans import results as RS
 from podium.plans import tiered as T
+from podium.sources import tables as TB
 from tables import write_results, write_weights
 
 
@@ -39,13 +40,15 @@ def test_blank_names_become_unknown(spark, scratch_dir):
 
 def test_published_profit_defaults_and_filters(spark):
     lines = spark.createDataFrame(
-        [(1, Decimal("10"), 1, 1, Decimal("2.5")), (2, Decimal("5"), 0, 1, None), (3, Decimal("7"), 1, 2, None),
-         (4, Decimal("1"), 1, 1, None)],
-        "row_id long, nlv_strict decimal(28,10), publish int, entry_type int, adjustment decimal(28,10)")
-    got = {r["row_id"]: r["profit"] for r in T.published_profit(lines).collect()}
-    assert got == {1: Decimal("12.5"), 4: Decimal("1")}
-    bare = spark.createDataFrame([(1, Decimal("3"))], "row_id long, nlv_strict decimal(28,10)")
-    assert T.published_profit(bare).first()["profit"] == Decimal("3")
+        [(i, "Arb", 1, 1, team, Decimal(nlv)) for i, team, nlv in [(1, "A", 10), (2, "A", 5), (3, "B", 7), (4, "C", 1), (5, "D", 4)]],
+        "row_id long, case_name string, heat int, sub_heat int, team string, nlv_strict decimal(28,10)")
+    flags = spark.createDataFrame(
+        [(1, 1, 1, Decimal("2.5")), (2, 0, 1, Decimal("0")), (3, 1, 2, Decimal("0")), (5, 1, 1, Decimal("-4"))], TB.ENTRY_FLAGS)
+    profits = T.published_profit(T.with_entry_flags(lines, flags))
+    assert {r["team"]: r["profit"] for r in profits.collect()} == {"A": Decimal("12.5"), "B": None, "C": Decimal("1"), "D": Decimal("0")}
+    # B has no line that counts, yet belongs to the field of four.
+    standings = {r["team"]: (r["score"], r["rank"]) for r in T.published_standings(profits, [])[-1].collect()}
+    assert standings == {"A": (1.0, 1), "C": (0.75, 2), "D": (0.5, 3)}
 
 
 def test_union_and_report_order(spark):

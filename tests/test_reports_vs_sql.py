@@ -14,7 +14,7 @@ from podium.plans import boards_sql, heats_sql, ledger_sql, penalised_sql, resul
 from podium.plans import stats_sql, tiered_sql
 
 TABLES = ["result_files", "result_rows", "posted_scores", "trade_fills", "penalty_teams", "case_weights",
-          "outcry_sessions"]
+          "outcry_sessions", "entry_flags"]
 
 # report -> (Spark report, SQL answer, key columns)
 CASES = {
@@ -76,6 +76,10 @@ CASES = {
     "top_counterparty_pairs": (reports.top_counterparty_pairs, ledger_sql.TOP_COUNTERPARTY_PAIRS, ["position"]),
     "trading_rings": (reports.trading_rings, rings_sql.TRADING_RINGS, ["team"]),
     "line_percentiles": (reports.line_percentiles, stats_sql.LINE_PERCENTILES, ["row_id"]),
+    "standings_by_day": (reports.standings_by_day, tiered_sql.STANDINGS_BY_DAY, ["day", "team"]),
+    "published_profit": (reports.published_profit, tiered_sql.PUBLISHED_PROFIT, ["team"]),
+    "reupload_changes": (reports.reupload_changes, results_sql.REUPLOAD_CHANGES, ["file_id", "trader_id"]),
+    "team_nlv_by_minute": (reports.team_nlv_by_minute, ledger_sql.TEAM_NLV_BY_MINUTE, ["session", "team", "minute"]),
     "result_outliers": (reports.result_outliers, stats_sql.RESULT_OUTLIERS, ["row_id"]),
 }
 
