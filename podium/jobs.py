@@ -15,6 +15,9 @@ from __future__ import annotations
 
 import argparse
 import sys
+import uuid
+from functools import reduce
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +30,7 @@ from podium.plans import penalised as PN
 from podium.plans import results as RS
 from podium.plans import tiered as T
 from podium.plans import wide as WD
-from podium.session import build_session
+from podium.session import build_session, ensure_checkpoint_dir
 from podium.sources import tables as TB
 
 
@@ -118,19 +121,19 @@ def publish_role_leaderboards(spark: SparkSession, folder: str, out: str) -> dic
 
 def publish_penalised_results(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
     """Penalised lines as CSV, one output per case and heat
-    (`case_slug=<slug>/heat_label=Heat <n>/`), with trader_id, first_name,
+    (`case_name=<case>/heat_label=Heat <n>/`), with trader_id, first_name,
     last_name and nlv."""
     lines = reports.penalised_results(spark, folder).select(
-        C.case_slug("case_name").alias("case_slug"), C.heat_label("heat").alias("heat_label"),
+        "case_name", C.heat_label("heat").alias("heat_label"),
         "trader_id", "first_name", "last_name", "nlv")
     return {"penalised_results": _write(lines, _target(out, "penalised_results"), "csv",
-                                        partition_by=["case_slug", "heat_label"])}
+                                        partition_by=["case_name", "heat_label"])}
 
 
 def publish_consolidated_nlv(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
     """Team totals as a single CSV with a header (one row per team, a table
     sized by the number of teams)."""
-    totals = reports.consolidated_nlv(spark, folder).coalesce(1)
+    totals = reports.consolidated_nlv(spark, folder).repartition(1)
     return {"consolidated_nlv": _write(totals, _target(out, "consolidated_nlv"), "csv")}
 
 
@@ -170,7 +173,59 @@ def publish_diagnostics(spark: SparkSession, folder: str, out: str) -> dict[str,
     return {name: _write(df, _target(out, name)) for name, df in tables.items()}
 
 
+def publish_results(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
+    """Everything the organisers hand out: the four tiers of the weighted
+    standings, the audit, team and trader standings with a column per heat and
+    case, the leaderboards, and for each case a team by round matrix of profit
+    (`pnl/<case>`) and of rank (`rank/<case>`). Later tables are computed from
+    the written earlier ones."""
+    written: dict[str, str] = {}
+
+    def put(name: str, df: DataFrame) -> DataFrame:
+        written[name] = _write(df, _target(out, name))
+        return spark.read.schema(df.schema).parquet(written[name])
+
+    rules = reports._rules(spark, folder)
+    profits = T.subheat_profit(reports._scored_lines(spark, folder))
+    bound = T.row_bound(profits)
+    sub = put("subheat_ranks", T.tiered_subheat_ranks(profits, rules, bound))
+    heat = put("heat_ranks", T.tiered_heat_ranks(sub, bound))
+    case = put("case_ranks", T.tiered_case_points(heat, T.field_size(profits), rules, bound))
+    put("total_ranks", T.tiered_standings(case, bound))
+    put("audit", T.subheat_audit(sub, reports.latest_posted_scores(spark, folder)))
+    put("team_standings", reports.team_standings_wide(spark, folder))
+    put("trader_standings", reports.trader_standings_wide(spark, folder))
+    put("leaderboards", reports.role_leaderboards(spark, folder))
+    for case_name, rounds in WD.case_rounds(sub).items():
+        for report, value in (("pnl", "profit"), ("rank", "rank")):
+            put(f"{report}/{quote(case_name, safe=' ')}", WD.case_matrix(sub, case_name, value, rounds))
+    return written
+
+
+def published_tables(spark: SparkSession, written: dict[str, str]) -> DataFrame:
+    """What `publish_results` wrote, read back: report, case_name, rows, rounds
+    (columns of a matrix) and control_total, the sum of the places or, for a
+    matrix, of all its cells."""
+    listed = []
+    for name, path in written.items():
+        report, _, case_name = name.partition("/")
+        table = spark.read.parquet(path)
+        cells = [c for c in table.columns if c != "team"] if case_name else [c for c in ("rank", "overall_rank", "position") if c in table.columns]
+        total = sum((F.coalesce(F.sum(F.col(f"`{c}`").cast("decimal(28,10)")), F.lit(0)) for c in cells), F.lit(0))
+        listed.append(table.agg(
+            F.lit(report).alias("report"), F.lit(unquote(case_name) if case_name else None).cast("string").alias("case_name"),
+            F.count("*").alias("rows"), F.lit(len(cells) if case_name else None).cast("bigint").alias("rounds"), total.cast("decimal(38,10)").alias("control_total")))
+    return reduce(DataFrame.unionByName, listed)
+
+
+def publish_and_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Publishes all results to a new folder beside the checkpoints and lists what was written."""
+    out = f"{ensure_checkpoint_dir(spark).rstrip('/')}/published/{uuid.uuid4().hex}"
+    return published_tables(spark, publish_results(spark, folder, out))
+
+
 JOBS = {
+    "results": publish_results,
     "clean": publish_clean_results,
     "tiered": publish_tiered,
     "teams": publish_team_standings,

@@ -12,7 +12,7 @@ by one aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions import columns as C
@@ -62,12 +62,32 @@ def standings_wide(heat_ranked: DataFrame, case_ranked: DataFrame, overall: Data
                     *[f"`{c}`" for c in right.columns if c not in entity], *rest))
 
 
+def round_label() -> Column:
+    """`H<heat>S<sub-heat>`; a round without a heat keeps its sub-heat: `S<sub-heat>`."""
+    return F.coalesce(C.subheat_label("heat", "sub_heat"), F.concat(F.lit("S"), F.col("sub_heat").cast("string")), F.lit("No round"))
+
+
+def case_rounds(subheat_ranks: DataFrame) -> dict[str, list[str]]:
+    """The round labels of every case, in numeric order: names and numbers that the competition's format sets."""
+    rounds = subheat_ranks.select("case_name", "heat", "sub_heat", round_label().alias("label")).distinct()
+    found: dict[str, list[str]] = {}
+    for row in rounds.orderBy("case_name", "heat", "sub_heat").collect():
+        found.setdefault(row["case_name"], []).append(row["label"])
+    return found
+
+
+def case_matrix(subheat_ranks: DataFrame, case_name: str, value: str, rounds: list[str]) -> DataFrame:
+    """One row per team with a row in the case, and one column per round of it, holding `value`; null where the team has none."""
+    of_case = subheat_ranks.where(F.col("case_name").eqNullSafe(F.lit(case_name)))
+    return of_case.withColumn("label", round_label()).groupBy("team").pivot("label", rounds).agg(F.first(value))
+
+
 def subheat_pivots(subheat_ranks: DataFrame, labels: list[str] | None = None) -> DataFrame:
     """Per case, a team x `H<h>S<s>` matrix of profit and one of rank, as
     one table keyed by (case_name, team) with `profit_H<h>S<s>` and
     `rank_H<h>S<s>` columns in numeric round order; rounds a case does not
     hold, or a team missed, are null."""
-    lab = subheat_ranks.withColumn("_label", F.coalesce(C.subheat_label("heat", "sub_heat"), F.lit("No round")))
+    lab = subheat_ranks.withColumn("_label", round_label())
     labels = labels or _labels(lab, ["heat", "sub_heat"], "_label")
     wide = (lab.groupBy("case_name", "team").pivot("_label", labels)
             .agg(F.first("profit").alias("profit"), F.first("rank").alias("rank")))

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from compare import assert_rows_match, data_root, duck_rows, spark_rows
-from podium import reports
+from podium import jobs, jobs_sql, reports
 from podium.plans import boards_sql, heats_sql, ledger_sql, penalised_sql, results_sql, rings_sql
 from podium.plans import stats_sql, tiered_sql
 
@@ -80,6 +80,7 @@ CASES = {
     "published_profit": (reports.published_profit, tiered_sql.PUBLISHED_PROFIT, ["team"]),
     "reupload_changes": (reports.reupload_changes, results_sql.REUPLOAD_CHANGES, ["file_id", "trader_id"]),
     "team_nlv_by_minute": (reports.team_nlv_by_minute, ledger_sql.TEAM_NLV_BY_MINUTE, ["session", "team", "minute"]),
+    "published_tables": (jobs.publish_and_list, jobs_sql.PUBLISHED_TABLES, ["report", "case_name"]),
     "result_outliers": (reports.result_outliers, stats_sql.RESULT_OUTLIERS, ["row_id"]),
 }
 
