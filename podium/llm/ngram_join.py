@@ -1,7 +1,9 @@
 """Finds all documents whose shingle sets have a Jaccard similarity of 0.8 or more.
 
-Shingles are runs of five words. All sets are read in one order, that of the
-shingles' hashes. Of a set of n shingles a similar set lacks a fifth at most,
+Shingles are runs of five words. All sets are read in one order: by the shingles'
+hashes, with those last that a sample finds in many texts, such as a footer's. Any
+order gives the same links; in this one, texts that have little more than a passage
+in common do not meet. Of a set of n shingles a similar set lacks a fifth at most,
 so similar sets share something in any part that a fifth of misses cannot
 wipe out. Such a prefix is indexed: a rare shingle by itself; frequent ones,
 which prove little alone, in pairs of one class, for which the prefix is
@@ -39,6 +41,10 @@ RARE, CLASSES = 32, 16
 PAIRED_FROM = next(n for n in range(1, 1000) if n - CLASSES >= n * (100 - PERCENT) // 100 + 1)
 SINGLE_TO = PAIRED_FROM * 100 // PERCENT
 
+# Common shingles are marked in a table of so many bits, which all tasks are sent: those of more than a few of the sampled
+# texts, one in so many. When their number nears the table's size, the order is less good, and links are the same.
+COMMON_BITS, SAMPLED, SAMPLED_TEXTS = 1 << 24, 16, 4
+
 # Entries of more sets than this are compared in blocks.
 LARGE_ENTRY = 64
 
@@ -76,7 +82,25 @@ def shingle_sets(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     return text[new], hashes[new]
 
 
-def _indexed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _marks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bits of the shingles of some texts."""
+    for batch in batches:
+        for _, _, data, bounds in hashing.chunks(batch.columns[0]):
+            yield pa.RecordBatch.from_arrays([pa.array((shingle_sets(data, bounds)[1] % np.uint64(COMMON_BITS)).astype(np.int32))], ["bit"])
+
+
+def common_shingles(texts: DataFrame) -> np.ndarray:
+    """A table of bits, set for the shingles that a sample of `texts` (doc_id, text_id, text) finds in many texts."""
+    sample = texts.where(F.pmod(F.xxhash64("doc_id", "text_id"), F.lit(SAMPLED)) == 0).select("text")
+    often = sample.mapInArrow(_marks, "bit int").groupBy("bit").count().where(F.col("count") >= SAMPLED_TEXTS)
+    word, mark = F.floor(F.col("bit") / 32).cast("int").alias("word"), F.expr("shiftleft(1L, bit % 32)")
+    table = np.zeros(COMMON_BITS // 32, np.uint32)
+    for row in often.groupBy(word).agg(F.bit_or(mark).alias("marks")).collect():
+        table[row["word"]] = row["marks"]
+    return table
+
+
+def _indexed(batches: Iterable[pa.RecordBatch], common: np.ndarray) -> Iterator[pa.RecordBatch]:
     """One row per document, without a place, and one for each shingle in the first part of its set.
 
     Within a run of texts, equal sets send their shingles once, and a shingle that is
@@ -98,6 +122,9 @@ def _indexed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [doc_ids.slice(row, end - row), pa.array(set_id, mask=size == 0), pa.nulls(end - row, pa.int32()), pa.array(size, pa.int32()),
                  pa.nulls(end - row, pa.bool_()), pa.nulls(end - row, pa.int32()), doc_ids.slice(row, end - row), text_ids.slice(row, end - row)], list(_WINDOW))
+            bit = hashes % np.uint64(COMMON_BITS)
+            last = common[bit // np.uint64(32)] >> (bit % np.uint64(32)).astype(np.uint32) & 1
+            hashes = hashes[np.argsort(2 * text + last, kind="stable")]
             once = np.zeros(end - row, bool)
             once[np.unique(set_id, return_index=True)[1]] = True
             place = np.arange(len(text)) - start[text]
@@ -215,7 +242,8 @@ def _grouped(docs: DataFrame) -> DataFrame:
     the group that it belongs to; null for a text without shingles."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_id"), "text")
     by_token = Window.partitionBy("token")
-    rows = texts.mapInArrow(_indexed, _WINDOW_SCHEMA).withColumns({
+    common = common_shingles(texts)
+    rows = texts.mapInArrow(lambda batches: _indexed(batches, common), _WINDOW_SCHEMA).withColumns({
         "total": F.sum("weight").over(by_token), "one": F.min("set_id").over(by_token), "other": F.max("set_id").over(by_token)})
     # Kept: the documents' own rows, and the shingles that different sets share.
     rows = rows.where(f"size IS NOT NULL AND (place IS NULL OR frequent OR one <> other OR total > {RARE})")
@@ -302,7 +330,7 @@ def _cluster_links(texts: DataFrame, members: DataFrame, clusters: DataFrame) ->
     pair = lambda other: F.struct("block", F.col("parts").alias("parts"), F.least(part, other).alias("i"), F.greatest(part, other).alias("j"))
     # A part that is compared with another is compared within itself there, too.
     others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: (F.col("parts") == 1) | (other != part))
-    placed = sets.join(loads, "root").withColumnRenamed("node", "set_id").select("set_id", F.transform(others, pair).alias("places"))
-    lists = _with_texts(texts, members, placed).select("places", "set_id", "text").mapInArrow(
+    placed = sets.join(loads, "root").withColumnRenamed("node", "set_id").select("set_id", "block", "parts")
+    lists = _with_texts(texts, members, placed).select(F.transform(others, pair).alias("places"), "set_id", "text").mapInArrow(
         _set_lists, "places array<struct<block:bigint,parts:int,i:int,j:int>>, set_id long, shingles array<long>")
     return lists.select(F.explode("places").alias("place"), "set_id", "shingles").groupBy("place").applyInPandas(connect_block, "a long, b long")

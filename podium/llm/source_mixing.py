@@ -16,6 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from podium.operators.joins import broadcast_if_small
 from podium.session import materialize
 
 # A round of the search tries so many exponents between the two around the best one so far.
@@ -128,7 +129,8 @@ def mix_sources(docs: DataFrame, target: MixTarget = MixTarget(), source: str =
     plan = plan_sources(materialize(rows.select(F.col("mix_source").alias("source"), F.col("mix_tokens").alias("tokens"), F.col("mix_row").alias("row"))), target)
     plan = plan.select(F.col("source").alias("mix_source"), F.col("weight").alias("mix_weight"), F.col("whole").alias("mix_whole"), F.col("cut").alias("mix_cut"))
     last = F.when(_place(target, F.col("mix_whole"), F.col("mix_row")) < F.col("mix_cut"), 1).otherwise(0)
-    mixed = rows.join(plan, "mix_source").withColumn("mix_passes", F.col("mix_whole") + last).where("mix_passes > 0") \
+    # Few sources are sent to all tasks, so that no text is shuffled; many are joined by shuffling.
+    mixed = rows.join(broadcast_if_small(materialize(plan)), "mix_source").withColumn("mix_passes", F.col("mix_whole") + last).where("mix_passes > 0") \
         .withColumn("mix_pass", F.explode(F.sequence(F.lit(0), F.col("mix_passes") - 1)))
     place = (F.col("mix_pass") + _place(target, F.col("mix_pass"), F.col("mix_row"))) / (F.col("mix_whole") + F.col("mix_cut"))
     return mixed.withColumn("mix_place", place).select(*docs.columns, "mix_tokens", "mix_weight", "mix_pass", "mix_place")
