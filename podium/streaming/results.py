@@ -8,16 +8,13 @@ an earlier upload of its path.
 - sub-heat board: team sums per (upload, team) kept in state; on read each
   path's newest upload (latest modified, then largest file_id) is chosen and
   its sums ranked as the first tier of the weighted standings.
-- results upsert: each micro-batch is merged into the cleaned results table
-  by path, as new versions of the path buckets it touches (see
-  `merge_uploads`); the streaming checkpoint makes a restarted job resume
-  after the last committed batch.
+- results upsert: each micro-batch is appended to the cleaned results table,
+  and a reader takes the lines of each path's newest upload; the streaming
+  checkpoint makes a restarted job resume after the last committed batch.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,7 +24,6 @@ from podium.functions.columns import MONEY
 from podium.operators import ranking as R
 from podium.operators import weights as W
 from podium.plans.tiered import SUBHEAT_KEYS
-from podium.session import materialize
 from podium.sources.tables import RESULT_FILES, RESULT_ROWS
 from podium.streaming import sink
 
@@ -47,32 +43,14 @@ RESULT_SCHEMA = T.StructType([
     T.StructField("nlv_lenient", T.DecimalType(28, 10)),
 ])
 RESULT_COLUMNS = RESULT_SCHEMA.fieldNames()
-# Path buckets of the results table; a merge writes new versions of only the
-# buckets it touches.
-PATH_BUCKETS = 64
-VERSION_SCHEMA = T.StructType([T.StructField("bucket", T.IntegerType()), T.StructField("version", T.LongType()),
-                               T.StructField("attempt", T.StringType())])
+# As stored: with the upload's path and time. The row of an upload itself has no row_id.
+STORED_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructField("modified", T.TimestampNTZType()), *RESULT_SCHEMA.fields])
 
 
 def read_upload_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
     return spark.readStream.schema(UPLOAD).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def _clean_upload_lines(uploads: DataFrame) -> DataFrame:
-    """Cleaned lines (rows with a line and a non-empty id) of the uploads."""
-    trader_id = C.canonical_trader_id("trader_id")
-    return (uploads.where(F.col("row_id").isNotNull())
-            .withColumn("trader_id", trader_id)
-            .where(F.col("trader_id").isNotNull())
-            .select("row_id", "file_id", "path", "modified", "header",
-                    C.case_from_path("path").alias("case_name"), C.heat_from_path("path").alias("heat"),
-                    C.subheat_from_file_name(C.file_name_from_path("path")).alias("sub_heat"),
-                    "trader_id", C.canonical_team("trader_id").alias("team"),
-                    C.number_or_zero("nlv").alias("nlv_strict"),
-                    C.lenient_number_or_zero("nlv").alias("nlv_lenient"),
-                    C.has_exact_headers("header", C.EXACT_HEADERS).alias("exact_header")))
-
-
 # ---------------------------------------------------------------- sub-heat board
 
 def start_subheat_board(uploads: DataFrame, table: str, checkpoint: str, trigger: dict | None = None,
@@ -107,100 +85,37 @@ def subheat_board_table(spark: SparkSession, table: str, rules: list) -> DataFra
 
 # ---------------------------------------------------------------- results upsert
 
-def _bucket(path_col: str = "path"):
-    return F.pmod(F.xxhash64(F.col(path_col)), F.lit(PATH_BUCKETS)).cast("int")
-
-
-def _stored(spark: SparkSession, table: str) -> DataFrame | None:
-    """Every stored version of every bucket, or None before the first merge."""
-    try:
-        return (spark.read.option("basePath", table)
-                .parquet(f"{table.rstrip('/')}/bucket=*/version=*/attempt=*"))
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        return None
-
-
-def _versions(spark: SparkSession, table: str) -> DataFrame | None:
-    """The version manifest: one row per (bucket, version, attempt) written."""
-    try:
-        return spark.read.schema(VERSION_SCHEMA).parquet(f"{table.rstrip('/')}/_versions")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        return None
-
-
-def _current(stored: DataFrame, versions: DataFrame) -> DataFrame:
-    """The rows of each bucket's newest version (one attempt of it; the
-    attempts of a version are identical). A newest version with no rows
-    leaves its bucket empty."""
-    newest = (versions.groupBy("bucket").agg(F.max(F.struct("version", "attempt")).alias("_n"))
-              .select("bucket", F.col("_n.version").alias("version"), F.col("_n.attempt").alias("attempt")))
-    # One row per bucket: at most PATH_BUCKETS rows.
-    return stored.join(F.broadcast(newest), ["bucket", "version", "attempt"], "left_semi")
-
-
-def merge_uploads(spark: SparkSession, table: str, uploads: DataFrame, version: int | None = None) -> None:
-    """Merges one batch of uploads into the results table at `table`.
-
-    Per path, the newest upload (latest modified, then largest file_id) among
-    the table's and the batch's wins; the path's lines become that upload's
-    cleaned lines. Paths the batch does not touch keep their lines.
-
-    The table is split into PATH_BUCKETS buckets by a hash of the path and
-    kept as versions: a merge appends a new version of each bucket it
-    touches (`bucket=<b>/version=<version>/attempt=<id>`) and readers take
-    each bucket's newest version, so no file is rewritten or removed.
-    `version` must grow from merge to merge (a stream's batch id); by
-    default it is one more than the newest stored. Applying the same batch
-    again yields the same contents.
-    """
-    batch = uploads.withColumn("bucket", _bucket())
-    touched = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
-    newest_in_batch = batch.groupBy("path").agg(F.max(F.struct("modified", "file_id")).alias("_b"))
-    lines_in_batch = _clean_upload_lines(batch).withColumn("bucket", _bucket())
-    stored, versions = _stored(spark, table), _versions(spark, table)
-    if version is None:
-        version = 0 if versions is None else versions.agg(F.max("version")).first()[0] + 1
-    if stored is None or versions is None:
-        winners = newest_in_batch.select("path", F.col("_b.file_id").alias("file_id"))
-        merged = lines_in_batch.join(winners, ["path", "file_id"], "left_semi")
-    else:
-        existing = _current(stored.where(F.col("bucket").isin(touched)), versions).select(*lines_in_batch.columns)
-        held = existing.groupBy("path").agg(F.max(F.struct("modified", "file_id")).alias("_t"))
-        choice = (newest_in_batch.join(held, "path", "full_outer")
-                  .select("path", F.when(F.col("_t").isNull() | (F.col("_b") > F.col("_t")), F.col("_b"))
-                          .otherwise(F.col("_t")).alias("_w"))
-                  .select("path", F.col("_w.file_id").alias("file_id")))
-        candidates = existing.unionByName(lines_in_batch).dropDuplicates(["row_id"])
-        merged = candidates.join(choice, ["path", "file_id"], "left_semi")
-    attempt = uuid.uuid4().hex
-    rows = materialize(merged.withColumn("version", F.lit(version).cast("long"))
-                       .withColumn("attempt", F.lit(attempt)))
-    rows.write.mode("append").partitionBy("bucket", "version", "attempt").parquet(table)
-    # The manifest row of every touched bucket is written after its data, so
-    # a reader never picks a version whose rows are not there yet; a bucket
-    # left without lines still gets its (empty) new version.
-    spark.createDataFrame([(b, version, attempt) for b in touched], VERSION_SCHEMA) \
-        .write.mode("append").parquet(f"{table.rstrip('/')}/_versions")
+def merge_uploads(table: str, uploads: DataFrame) -> None:
+    """Appends one batch of uploads to the results table at `table`: a row for
+    each file, and its cleaned lines. Which of them count is decided when the
+    table is read, so batches may come in any order and more than once."""
+    trader_id = C.canonical_trader_id("trader_id")
+    rows = uploads.withColumn("trader_id", trader_id).where("row_id IS NULL OR trader_id IS NOT NULL").select(
+        "path", "modified", "row_id", "file_id", C.case_from_path("path").alias("case_name"), C.heat_from_path("path").alias("heat"),
+        C.subheat_from_file_name(C.file_name_from_path("path")).alias("sub_heat"), "trader_id", C.canonical_team("trader_id").alias("team"),
+        C.number_or_zero("nlv").alias("nlv_strict"), C.lenient_number_or_zero("nlv").alias("nlv_lenient"))
+    rows.write.mode("append").parquet(table)
 
 
 def start_results_upsert(uploads: DataFrame, table: str, checkpoint: str, trigger: dict | None = None):
-    """Merges each micro-batch of uploads into the results table, the batch
-    id serving as the version."""
-    spark = uploads.sparkSession
+    """Appends each micro-batch of uploads to the results table."""
     return (uploads.writeStream
-            .foreachBatch(lambda batch, batch_id: merge_uploads(spark, table, batch, batch_id))
+            .foreachBatch(lambda batch, _: merge_uploads(table, batch))
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True}))
             .start())
 
 
 def results_table(spark: SparkSession, table: str) -> DataFrame:
-    """The results table as of its newest merge."""
-    stored, versions = _stored(spark, table), _versions(spark, table)
-    if stored is None or versions is None:
+    """The results as of the last batch: the lines of each path's newest upload
+    (latest modified, then largest file_id), each once. An upload without lines
+    leaves its path without any."""
+    try:
+        stored = spark.read.schema(STORED_SCHEMA).parquet(table)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
         return spark.createDataFrame([], RESULT_SCHEMA)
-    return _current(stored, versions).select(*RESULT_COLUMNS)
+    newest = stored.groupBy("path").agg(F.max(F.struct("modified", "file_id"))["file_id"].alias("file_id"))
+    lines = stored.where("row_id IS NOT NULL").join(newest, ["path", "file_id"])
+    return lines.groupBy("row_id").agg(F.min(F.struct(*RESULT_COLUMNS[1:])).alias("line")).select("row_id", "line.*")

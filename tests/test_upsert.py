@@ -31,18 +31,22 @@ def test_merge_is_idempotent_and_newest_wins(spark, scratch_dir):
     table = os.path.join(scratch_dir, "results")
     p1, p2 = "Volatility/Heat 1/s/H1SH1.csv", "Energy/Heat 1/s/H1SH1.csv"
     first = uploads(spark, [(1, p1, 0, [(10, "A-1", "5")]), (2, p2, 0, [(20, "B-1", "7"), (21, "C-1", "1")])])
-    SR.merge_uploads(spark, table, first)
+    SR.merge_uploads(table, first)
     assert table_rows(spark, table) == [(10, 1, "5.0000000000"), (20, 2, "7.0000000000"), (21, 2, "1.0000000000")]
-    SR.merge_uploads(spark, table, first)
+    SR.merge_uploads(table, first)
     assert len(table_rows(spark, table)) == 3
     newer = uploads(spark, [(3, p1, 10, [(30, "A-1", "9")])])
-    SR.merge_uploads(spark, table, newer)
+    SR.merge_uploads(table, newer)
     older = uploads(spark, [(4, p1, 5, [(40, "A-1", "1")])])
-    SR.merge_uploads(spark, table, older)
+    SR.merge_uploads(table, older)
     assert table_rows(spark, table) == [(20, 2, "7.0000000000"), (21, 2, "1.0000000000"), (30, 3, "9.0000000000")]
     empty_upload = uploads(spark, [(5, p2, 20, [])])
-    SR.merge_uploads(spark, table, empty_upload)
+    SR.merge_uploads(table, empty_upload)
     assert table_rows(spark, table) == [(30, 3, "9.0000000000")]
+    for batch in (first, older, newer, empty_upload):  # any batch again, in any order
+        SR.merge_uploads(table, batch)
+        assert table_rows(spark, table) == [(30, 3, "9.0000000000")]
+    assert SR.results_table(spark, table + "-none").count() == 0
 
 
 def test_latest_reader_on_missing_table(spark, scratch_dir):
