@@ -107,11 +107,12 @@ def infer_labels(votes: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.
 
     votes[i, j] tells whether voter j fired in pattern i, which `counts[i]` texts
     have. Rates are estimated by expectation-maximisation, starting from the texts
-    on which any voter fires; a voter that repeats others, beyond what the
-    label explains, counts for less.
+    on which any voter fires. All voters are somewhat alike within a label, as texts are
+    toxic to different degrees. A voter that is more like another than most pairs are
+    repeats it, and counts for less: of two equal voters each has half a vote.
     """
     chance = np.where(votes.any(1), 0.85, 0.01)
-    weight = np.ones(votes.shape[1])
+    pairs = ~np.eye(votes.shape[1], dtype=bool)
     for _ in range(rounds):
         rates, spread = [], np.zeros((votes.shape[1],) * 2)
         for belongs in (chance, 1 - chance):
@@ -121,8 +122,10 @@ def infer_labels(votes: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.
             spread += (off * w[:, None]).T @ off
             rates.append(rate)
         scale = np.sqrt(np.diag(spread)) + 1e-9
-        repeats = np.clip(spread / scale / scale[:, None], 0, 1)
-        weight = 1 / np.maximum(1, repeats.sum(1))
+        alike = np.clip(spread / scale / scale[:, None], 0, 1)
+        usual = min(np.median(alike[pairs]), 0.99)
+        repeats = np.clip((alike - usual) / (1 - usual), 0, 1) ** 2
+        weight = 1 / (1 + np.where(pairs, repeats, 0).sum(1))
         prior = np.clip(counts @ chance / counts.sum(), 1e-6, 0.5)
         toxic, clean = rates
         odds = np.log(prior / (1 - prior)) + votes @ (weight * np.log(toxic / clean)) + (1 - votes) @ (weight * np.log((1 - toxic) / (1 - clean)))

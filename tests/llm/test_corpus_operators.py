@@ -147,6 +147,18 @@ def test_toxicity_on_unseen_texts(spark):
     assert clean.where("score = 0").count() == 602
 
 
+def test_inferred_labels_need_few_voters_and_discount_repeats():
+    """Made-up votes: toxic texts fire each of six voters in half of the cases, clean ones in one of a hundred."""
+    chooser = np.random.default_rng(3)
+    toxic = chooser.random(20_000) < 0.1
+    votes = chooser.random((20_000, 6)) < np.where(toxic, 0.5, 0.01)[:, None]
+    for cast in (votes, np.hstack([votes, votes[:, :1], votes[:, :1]])):  # then with one voter three times
+        patterns, place, counts = np.unique(cast, axis=0, return_inverse=True, return_counts=True)
+        chance = toxicity.infer_labels(patterns.astype(float), counts.astype(float))[place.ravel()]
+        assert ((chance >= 0.5) != toxic).mean() < 0.015
+        assert (chance[cast.sum(1) == 0] < 0.1).all()
+
+
 def test_archive_records_of_both_versions():
     about = "2 0 Crawl\n" + " ".join(archives.ARC_FIELDS["2"]) + "\n"
     block = b"HTTP/1.0 200 OK\r\nX: y\r\n\r\n\xff\x00data\n"
