@@ -224,7 +224,20 @@ def publish_and_list(spark: SparkSession, folder: str) -> DataFrame:
     return published_tables(spark, publish_results(spark, folder, out))
 
 
+def publish_report_cards(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
+    """One JSON document per team with its places, rounds and members."""
+    return {"report_cards": _write(reports.team_report_cards(spark, folder), _target(out, "report_cards"), "json")}
+
+
+def report_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """Publishes the report cards to a new folder beside the checkpoints and reads the documents back."""
+    out = f"{ensure_checkpoint_dir(spark).rstrip('/')}/published/{uuid.uuid4().hex}"
+    cards = reports.team_report_cards(spark, folder)
+    return spark.read.schema(cards.schema).json(_write(cards, _target(out, "report_cards"), "json"))
+
+
 JOBS = {
+    "report-cards": publish_report_cards,
     "results": publish_results,
     "clean": publish_clean_results,
     "tiered": publish_tiered,

@@ -69,14 +69,15 @@ def clean_ledger(fills: DataFrame, sessions: DataFrame) -> DataFrame:
     return flag_late(ledger, sessions).select(*LEDGER_COLUMNS, "late", "self_trade")
 
 
-def legs(ledger: DataFrame) -> DataFrame:
+def legs(ledger: DataFrame, *extra: str) -> DataFrame:
     """Two legs per fill: the buyer's and the seller's, with the other side
-    as counterparty. Legs without a team are dropped."""
+    as counterparty and the `extra` columns of the fill. Legs without a team
+    are dropped."""
     buy = F.struct(F.lit("buy").alias("side"), F.col("buy_team").alias("team"),
                    F.col("sell_team").alias("counterparty"))
     sell = F.struct(F.lit("sell").alias("side"), F.col("sell_team").alias("team"),
                     F.col("buy_team").alias("counterparty"))
-    return (ledger.select("trade_id", "session", "size", "price",
+    return (ledger.select("trade_id", "session", "size", "price", *extra,
                           F.inline(F.array(buy, sell)))
             .where(F.col("team").isNotNull()))
 

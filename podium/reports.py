@@ -15,9 +15,11 @@ from podium.plans import boards as B
 from podium.plans import heats as H
 from podium.plans import history as HI
 from podium.plans import ledger as L
+from podium.plans import matching as MA
 from podium.plans import minutes as M
 from podium.plans import penalised as PN
 from podium.plans import results as RS
+from podium.plans import reviews as RV
 from podium.plans import rings as RG
 from podium.plans import stats as ST
 from podium.plans import tiered as T
@@ -212,6 +214,26 @@ def subheat_audit(spark: SparkSession, folder: str) -> DataFrame:
     return T.subheat_audit(tiered_subheat_ranks(spark, folder), latest_posted_scores(spark, folder))
 
 
+def portal_standings_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Final places by the portal's posted profits beside those by the raw result files."""
+    return RV.portal_standings_check(_scored_lines(spark, folder), TB.posted_scores(spark, folder), _rules(spark, folder))
+
+
+def recover_trader_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines without a usable trader id, and whose results they are by name."""
+    return RV.recover_trader_ids(_rows(spark, folder), TB.result_files(spark, folder))
+
+
+def server_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean place of each server's teams per sub-heat, and how far places depend on the server."""
+    return RV.server_balance(_scored_lines(spark, folder))
+
+
+def team_report_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """Each team's final place, its result in every case and round, and what its members contributed."""
+    return RV.team_report_cards(_scored_lines(spark, folder), _rules(spark, folder))
+
+
 # ---------------------------------------------------------------- zero-filled standings
 
 def team_heat_ranks(spark: SparkSession, folder: str) -> DataFrame:
@@ -340,6 +362,16 @@ def team_nlv_by_minute(spark: SparkSession, folder: str) -> DataFrame:
     return M.team_nlv_by_minute(_ledger(spark, folder), TB.outcry_sessions(spark, folder))
 
 
+def round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Each team's purchases matched with its sales, first in first out, with what each match earned."""
+    return MA.round_trips(_ledger(spark, folder), TB.outcry_sessions(spark, folder))
+
+
+def off_market_gains(spark: SparkSession, folder: str) -> DataFrame:
+    """What each pair of teams handed one another by trading away from the market price."""
+    return MA.off_market_gains(_ledger(spark, folder), TB.outcry_sessions(spark, folder))
+
+
 def team_trade_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per team over all sessions: legs, lots bought and sold, net lots, counterparties, profit."""
     return L.team_trade_summary(_settled(spark, folder))

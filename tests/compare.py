@@ -26,6 +26,8 @@ def _norm(v):
         return pd.Timestamp(v).tz_localize(None) if pd.Timestamp(v).tzinfo else pd.Timestamp(v)
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         return [_norm(x) for x in v.tolist()]
+    if isinstance(v, dict):
+        return [_norm(x) for x in v.values()]
     if isinstance(v, (list, tuple)):
         return [_norm(x) for x in v]
     if hasattr(v, "item"):

@@ -10,8 +10,8 @@ import pytest
 
 from compare import assert_rows_match, data_root, duck_rows, spark_rows
 from podium import jobs, jobs_sql, reports
-from podium.plans import boards_sql, heats_sql, ledger_sql, penalised_sql, results_sql, rings_sql
-from podium.plans import stats_sql, tiered_sql
+from podium.plans import boards_sql, heats_sql, ledger_sql, matching_sql, penalised_sql, results_sql, rings_sql
+from podium.plans import reviews_sql, stats_sql, tiered_sql
 
 TABLES = ["result_files", "result_rows", "posted_scores", "trade_fills", "penalty_teams", "case_weights",
           "outcry_sessions", "entry_flags"]
@@ -80,6 +80,12 @@ CASES = {
     "published_profit": (reports.published_profit, tiered_sql.PUBLISHED_PROFIT, ["team"]),
     "reupload_changes": (reports.reupload_changes, results_sql.REUPLOAD_CHANGES, ["file_id", "trader_id"]),
     "team_nlv_by_minute": (reports.team_nlv_by_minute, ledger_sql.TEAM_NLV_BY_MINUTE, ["session", "team", "minute"]),
+    "round_trips": (reports.round_trips, matching_sql.ROUND_TRIPS, ["session", "team", "buy_trade_id", "sell_trade_id"]),
+    "off_market_gains": (reports.off_market_gains, matching_sql.OFF_MARKET_GAINS, ["session", "team_a", "team_b"]),
+    "portal_standings_check": (reports.portal_standings_check, reviews_sql.PORTAL_STANDINGS_CHECK, ["team"]),
+    "recover_trader_ids": (reports.recover_trader_ids, reviews_sql.RECOVER_TRADER_IDS, ["row_id"]),
+    "server_balance": (reports.server_balance, reviews_sql.SERVER_BALANCE, ["case_name", "heat", "sub_heat", "server"]),
+    "report_cards": (jobs.report_cards, reviews_sql.TEAM_REPORT_CARDS, ["team"]),
     "published_tables": (jobs.publish_and_list, jobs_sql.PUBLISHED_TABLES, ["report", "case_name"]),
     "result_outliers": (reports.result_outliers, stats_sql.RESULT_OUTLIERS, ["row_id"]),
 }
