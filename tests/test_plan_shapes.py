@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from podium import reports
+from podium.plans import penalised
+from podium.sources import tables
 
 
 def plan_of(df) -> str:
@@ -26,6 +28,11 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     assert "first_name" not in totals and "last_name" not in totals
 
 
+def test_penalised_sums_read_the_lines_once(spark, small_dir):
+    sums = penalised.penalised_team_heat_input(reports._lines(spark, small_dir), tables.penalty_teams(spark, small_dir))
+    assert plan_of(sums).count("nlv:string") == 1
+
+
 def test_no_python_or_cartesian_in_scoring(spark, small_dir):
     for name in ("tiered_standings", "team_standings", "trader_standings", "outcry_standings",
                  "penalised_tiered_standings", "line_percentiles", "result_outliers"):
