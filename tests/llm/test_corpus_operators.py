@@ -6,6 +6,7 @@ All texts and insults here are made up for the tests.
 from __future__ import annotations
 
 import gzip
+import hashlib
 import random
 import re
 from itertools import combinations
@@ -169,6 +170,30 @@ def test_archive_records_of_both_versions():
         assert record["block"] == block and record["payload_bytes"] == 7 and record["uri"] == "http://a/" and record["date"] == "20010203040507"
 
 
+def test_archives_are_converted_and_read_back(spark, tmp_path):
+    """Made-up pages around the least size of a revisit; equal payloads are kept once, under the latest date."""
+    payloads = [b"x" * 999, b"x" * 999, b"y" * 1000, b"y" * 1000, b"y" * 1000, b"", b"", "\u00e4".encode() * 700, b"\r\n\r\nWARC/1.1\r\n\r\n" * 90]
+    (tmp_path / "arc").mkdir()
+    for version in "12":
+        about = f"{version} 0 Crawl\n{' '.join(archives.ARC_FIELDS[version])}\n"
+        more = "" if version == "1" else "200 - - 0 x.arc "
+        arc = f"filedesc://x.arc 0.0.0.0 20010203040506 text/plain {more}{len(about)}\n{about}\n".encode()
+        for n, payload in enumerate(payloads):
+            if n % 2 == int(version) - 1:
+                block = b"HTTP/1.0 200 OK\r\n\r\n" + payload
+                arc += f"http://a/{n} 1.2.3.4 2001020304050{n} text/html {more}{len(block)}\n".encode() + block + b"\n"
+        (tmp_path / "arc" / f"{version}.arc").write_bytes(arc)
+    archives.convert_arc(spark, str(tmp_path / "arc"), str(tmp_path / "warc"))
+    records = archives.with_referred(archives.read_warc(spark, str(tmp_path / "warc")), "uri").withColumn("hex", archives.hex_digest(F.col("payload_digest")))
+    got = {int(r.uri[-1]): r for r in records.collect()}
+    assert sorted(got) == list(range(len(payloads)))
+    for n, payload in enumerate(payloads):
+        revisit = n in (2, 3)
+        assert got[n].type == ("revisit" if revisit else "response") and got[n].referred_uri == ("http://a/4" if revisit else None)
+        assert got[n].payload_bytes == len(payload) and got[n].hex == hashlib.sha1(payload).hexdigest()
+        assert got[n].payload == (None if revisit else payload) and got[n].date == f"2001-02-03T04:05:0{n}Z"
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark):
     chooser = random.Random(8)
     rows = [(i, prose(chooser, 80), "en", f"s{i % 4}", 1) for i in range(60)]
