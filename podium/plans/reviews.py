@@ -51,8 +51,10 @@ def recover_trader_ids(rows: DataFrame, files: DataFrame) -> DataFrame:
     current = RS.current_files(files).select("file_id", "case_name", "heat", "sub_heat")
     modes = RS.header_mapping(files).select("file_id", "name_mode")
     upper = {name: F.upper(name) for name in ("first_name", "last_name")}
-    named = RS.resolve_names(rows.join(current.join(modes, "file_id"), "file_id")).withColumns(
-        {**upper, "trader_id": C.canonical_trader_id("trader_id")})
+    # Written once: lost and known lines both need the names that are worked out here.
+    named = materialize(
+        RS.resolve_names(rows.join(current.join(modes, "file_id"), "file_id")).withColumns({**upper, "trader_id": C.canonical_trader_id("trader_id")})
+        .select("row_id", "case_name", "heat", "sub_heat", "trader_id", "first_name", "last_name", "nlv"))
     lost = F.col("trader_id").isNull() | F.col("trader_id").startswith("-")
     names = ["first_name", "last_name"]
     unknown = (F.col("first_name") == "UNKNOWN") | (F.col("last_name") == "UNKNOWN")
