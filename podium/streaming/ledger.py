@@ -1,12 +1,14 @@
 """Live jobs over the outcry fill feed.
 
 The feed is read as a stream (any streaming source with the fill schema).
-One stateful job keeps the ledger: per trade_id, the earliest copy (a min
-over (recorded_at, ...)), so a re-sent fill changes nothing and the earliest
-arrival wins even when both copies land in one micro-batch or when copies
-disagree. Its per-batch updates are written with `podium.streaming.sink`.
-
-The live tables are read from that state, always consistent with the
+One job keeps the ledger: it stores the fills of every micro-batch with
+`podium.streaming.sink`, and a reader takes the earliest copy per trade_id (a
+min over (recorded_at, ...)), so a re-sent fill changes nothing and the
+earliest arrival wins even when both copies land in one micro-batch or when
+copies disagree. Copies may come at any delay; the job need not remember the
+fills it has seen, so its memory does not grow with the feed.
+
+The live tables are read from that ledger, always consistent with the
 fills processed so far:
 
 - ledger: the cleaned, flagged ledger (as `clean_ledger`);
@@ -43,14 +45,17 @@ def start_ledger(fills: DataFrame, table: str, checkpoint: str, trigger: dict |
                  compact_every: int | None = None):
     """Keeps the earliest copy of every fill in `table`, snapshotting it
     every `compact_every` batches when given."""
-    return sink.run_update_stream(L.first_arrivals(fills), table, checkpoint, trigger,
-                                  compact_every=compact_every, schema=LEDGER_STATE, keys=["trade_id"])
+    return sink.run_append_stream(fills, table, checkpoint, LEDGER_STATE, L.first_arrivals, trigger, compact_every)
+
+
+def first_fills(spark: SparkSession, table: str) -> DataFrame:
+    """The earliest copy of every fill kept by `start_ledger`."""
+    return sink.read_current(spark, table, LEDGER_STATE, L.first_arrivals)
 
 
 def ledger_table(spark: SparkSession, table: str, sessions: DataFrame) -> DataFrame:
     """The ledger kept by `start_ledger`, cleaned and flagged as `clean_ledger`."""
-    firsts = sink.read_latest(spark, table, LEDGER_STATE, ["trade_id"])
-    return L.flag_late(L.tidy_fills(firsts), sessions).select(*L.LEDGER_COLUMNS, "late", "self_trade")
+    return L.flag_late(L.tidy_fills(first_fills(spark, table)), sessions).select(*L.LEDGER_COLUMNS, "late", "self_trade")
 
 
 # ---------------------------------------------------------------- derived live tables
@@ -75,13 +80,12 @@ def outcry_standings_table(spark: SparkSession, table: str, sessions: DataFrame)
 
 def fills_per_minute_table(spark: SparkSession, table: str, on_time_minutes: int = ON_TIME_MINUTES) -> DataFrame:
     """Per session and minute of trade time: on-time fills and lots, and late
-    fills, from the ledger state (re-sent copies count once, at their
+    fills, from the ledger (re-sent copies count once, at their
     earliest arrival)."""
-    firsts = sink.read_latest(spark, table, LEDGER_STATE, ["trade_id"])
     start = F.date_trunc("minute", F.col("traded_at"))
     deadline = start + F.expr(f"INTERVAL {1 + on_time_minutes} MINUTES")
     on_time = F.col("recorded_at") <= deadline
-    return (firsts.withColumn("window_start", start).withColumn("_on_time", on_time)
+    return (first_fills(spark, table).withColumn("window_start", start).withColumn("_on_time", on_time)
             .groupBy("session", "window_start")
             .agg(F.count_if("_on_time").alias("fills"),
                  F.coalesce(F.sum(F.when(F.col("_on_time"), F.col("size"))), F.lit(0)).cast(L.LOTS).alias("lots"),
