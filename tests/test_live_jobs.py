@@ -40,3 +40,7 @@ def sessions(spark):
 def test_ledger_keeps_the_earliest_copy_without_state(spark, live_ledger):
     rows = SL.ledger_table(spark, live_ledger, sessions(spark)).collect()
     assert sorted((r.trade_id, r.sell_team, (r.recorded_at - T0).seconds) for r in rows) == [(1, "B", 3), (2, "C", 5), (3, "C", 800)]
+
+
+def test_minutes_count_copies_once_without_state(spark, live_ledger):
+    assert [(r.fills, r.lots, r.late_fills) for r in SL.fills_per_minute_table(spark, live_ledger).collect()] == [(2, Decimal("2"), 1)]
