@@ -44,3 +44,8 @@ def test_ledger_keeps_the_earliest_copy_without_state(spark, live_ledger):
 
 def test_minutes_count_copies_once_without_state(spark, live_ledger):
     assert [(r.fills, r.lots, r.late_fills) for r in SL.fills_per_minute_table(spark, live_ledger).collect()] == [(2, Decimal("2"), 1)]
+
+
+def test_live_counterparties_without_state(spark, live_ledger):
+    rows = SL.counterparty_counts_table(spark, live_ledger, sessions(spark)).collect()
+    assert {r.team: r.unique_counterparties for r in rows} == {"A": 2, "B": 2, "C": 2}
