@@ -49,3 +49,8 @@ def test_minutes_count_copies_once_without_state(spark, live_ledger):
 def test_live_counterparties_without_state(spark, live_ledger):
     rows = SL.counterparty_counts_table(spark, live_ledger, sessions(spark)).collect()
     assert {r.team: r.unique_counterparties for r in rows} == {"A": 2, "B": 2, "C": 2}
+
+
+def test_live_standings_without_state(spark, live_ledger):
+    rows = SL.outcry_standings_table(spark, live_ledger, sessions(spark)).collect()
+    assert {r.team: (int(r.total_pnl), r.final_rank) for r in rows} == {"A": (4, 1), "B": (0, 2), "C": (-4, 3)}
