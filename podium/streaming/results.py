@@ -5,9 +5,10 @@ file's id, path, header and upload time, plus one row per file with null
 line fields, so that an upload without lines still replaces the lines of
 an earlier upload of its path.
 
-- sub-heat board: team sums per (upload, team) kept in state; on read each
-  path's newest upload (latest modified, then largest file_id) is chosen and
-  its sums ranked as the first tier of the weighted standings.
+- sub-heat board: each micro-batch is stored as sums per (upload, team); on
+  read they are added up, each path's newest upload (latest modified, then
+  largest file_id) is chosen and its sums ranked as the first tier of the
+  weighted standings.
 - results upsert: each micro-batch is appended to the cleaned results table,
   and a reader takes the lines of each path's newest upload; the streaming
   checkpoint makes a restarted job resume after the last committed batch.
@@ -15,7 +16,7 @@ an earlier upload of its path.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,31 +54,42 @@ def read_upload_stream(spark: SparkSession, folder: str, files_per_batch: int =
 
 # ---------------------------------------------------------------- sub-heat board
 
-def start_subheat_board(uploads: DataFrame, table: str, checkpoint: str, trigger: dict | None = None,
-                        compact_every: int | None = None):
-    """Keeps each upload's team sums in state. Uploads without a line that
-    counts (empty, or with other headers) keep a row without a profit, since
-    they too replace the earlier upload of their path."""
+def team_sums(uploads: DataFrame) -> DataFrame:
+    """The sum of every upload and team. Uploads without a line that counts
+    (empty, or with other headers) have a row without a profit, since they
+    too replace the earlier upload of their path."""
     trader_id = C.canonical_trader_id("trader_id")
     counts = F.col("row_id").isNotNull() & trader_id.isNotNull() & C.has_exact_headers("header", C.EXACT_HEADERS)
-    sums = (uploads.select("path", "file_id", "modified", C.case_from_path("path").alias("case_name"), C.heat_from_path("path").alias("heat"),
+    return (uploads.select("path", "file_id", "modified", C.case_from_path("path").alias("case_name"), C.heat_from_path("path").alias("heat"),
                            C.subheat_from_file_name(C.file_name_from_path("path")).alias("sub_heat"),
                            F.when(counts, C.canonical_team(trader_id)).alias("team"), F.when(counts, C.number_or_zero("nlv")).alias("value"))
             .groupBy("path", "file_id", "team", "modified", *SUBHEAT_KEYS)
             .agg(F.sum("value").cast("decimal(38,10)").alias("profit")))
-    return sink.run_update_stream(sums, table, checkpoint, trigger, compact_every=compact_every,
-                                  schema=BOARD_STATE, keys=["path", "file_id", "team"])
+
+
+def add_up(stored: DataFrame) -> DataFrame:
+    """The sums of all batches together. A batch written twice counts once:
+    both writes hold the same sums."""
+    keys = [c for c in BOARD_STATE.fieldNames() if c != "profit"]
+    # Dealt out by path once, for both groupings and for choosing the newest upload.
+    once = stored.repartition("path").groupBy(*keys, sink.BATCH).agg(F.max("profit").alias("profit"))
+    return once.groupBy(*keys).agg(F.sum("profit").cast("decimal(38,10)").alias("profit"))
+
+
+def start_subheat_board(uploads: DataFrame, table: str, checkpoint: str, trigger: dict | None = None,
+                        compact_every: int | None = None):
+    """Keeps each upload's team sums."""
+    return sink.run_append_stream(uploads, table, checkpoint, BOARD_STATE, add_up, trigger, compact_every, team_sums)
 
 
 def subheat_board_table(spark: SparkSession, table: str, rules: list) -> DataFrame:
     """Tier-1 ranks over the newest upload of every path."""
-    sums = sink.read_latest(spark, table, BOARD_STATE, ["path", "file_id", "team"])
-    newest = (sums.groupBy("path").agg(F.max(F.struct("modified", "file_id")).alias("_newest"))
-              .select("path", F.col("_newest.file_id").alias("file_id")))
-    current = sums.join(newest, ["path", "file_id"]).where("profit IS NOT NULL")
+    sums = sink.read_current(spark, table, BOARD_STATE, add_up)
+    newest = F.max(F.struct("modified", "file_id")).over(Window.partitionBy("path"))
+    current = sums.withColumn("_newest", newest).where("file_id = _newest.file_id AND profit IS NOT NULL")
     profits = (current.groupBy(*SUBHEAT_KEYS, "team")
                .agg(F.bround(F.sum("profit"), 6).cast(MONEY).alias("profit")))
-    # Every (upload, team) sum is a written row: their count bounds a sub-heat.
+    # Every (upload, team) sum has a written row: their count bounds a sub-heat.
     bound = sink.stored_rows(spark, table, BOARD_STATE)
     ranked = R.rank_zero_last(profits, SUBHEAT_KEYS, "profit", group_rows_at_most=bound)
     return ranked.select(*SUBHEAT_KEYS, "team", "profit", "rank", W.weight_expr(rules).alias("weight"))

@@ -54,3 +54,17 @@ def test_live_counterparties_without_state(spark, live_ledger):
 def test_live_standings_without_state(spark, live_ledger):
     rows = SL.outcry_standings_table(spark, live_ledger, sessions(spark)).collect()
     assert {r.team: (int(r.total_pnl), r.final_rank) for r in rows} == {"A": (4, 1), "B": (0, 2), "C": (-4, 3)}
+
+
+def test_board_adds_up_batches_and_ignores_repeated_ones(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "board")
+    write = sink.batch_writer(table, 1, SR.BOARD_STATE, current=SR.add_up)
+
+    def lines(*values):
+        path = "Volatility/Heat 1/s/H1SH1.csv"
+        header = ["TraderID", "FirstName", "LastName", "NLV"]
+        return spark.createDataFrame([(1, path, header, T0, 1, n, n, "A-T1", "a", "b", v) for n, v in enumerate(values)], SR.UPLOAD)
+
+    for batch_id, values in ((0, ["5", "7"]), (0, ["5", "7"]), (1, ["1"]), (2, ["2"])):
+        write(SR.team_sums(lines(*values)), batch_id)
+    assert [(r.team, r.profit) for r in SR.subheat_board_table(spark, table, []).collect()] == [("A", Decimal("15"))]
