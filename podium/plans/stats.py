@@ -1,7 +1,7 @@
 """Distribution statistics: sketches, percentiles, medians and outliers.
 
-Estimates use Spark's mergeable sketches (HyperLogLog++ for distinct
-counts, the Greenwald-Khanna summary behind `percentile_approx` for
+Estimates use Spark's mergeable sketches (HyperLogLog for distinct
+counts, whose sketch of a team with few counterparties is a short list, the Greenwald-Khanna summary behind `percentile_approx` for
 quantiles), which combine map-side and never gather a group's values.
 
 Exact order statistics (percentile of a line within its case, medians of a
@@ -12,6 +12,8 @@ is sorted in many tasks rather than one, and the results are exact.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,9 +32,13 @@ OUTLIER_MADS = 10
 
 
 def approx_counterparty_counts(legs: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct non-null counterparties per session and team."""
-    return (legs.groupBy("session", "team")
-            .agg(F.approx_count_distinct("counterparty", rsd).cast("bigint").alias("estimate")))
+    """Estimated distinct non-null counterparties per session and team. Most
+    teams have few, so a sketch that starts small is used: there are as many
+    sketches as teams."""
+    # A sketch of 2^k registers has a relative standard deviation of 1.04 / 2^(k/2).
+    registers = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg("counterparty", registers))
+    return legs.groupBy("session", "team").agg(F.coalesce(sketch, F.lit(0)).cast("bigint").alias("estimate"))
 
 
 def team_pnl_quantiles(standings: DataFrame, qs: list[float] | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 from podium import reports
+from podium.plans import stats
 
 
 def test_distinct_counterparty_estimates(spark, sf_dir):
@@ -29,3 +30,9 @@ def test_profit_quantiles_within_rank_error(spark, sf_dir):
         # Any rank the value occupies in ascending order may satisfy the bound.
         ranks = [i + 1 for i, v in enumerate(values) if v == r["value"]]
         assert ranks and min(abs(k - r["q"] * n) for k in ranks) <= 0.01 * n
+
+
+def test_small_counts_are_exact(spark):
+    # As many sketches as teams are held at once, so those of small teams are short lists, which lose nothing.
+    legs = spark.range(300 * 60).selectExpr("'S' AS session", "id % 300 AS team", "concat('c', id) AS counterparty")
+    assert {r["estimate"] for r in stats.approx_counterparty_counts(legs).collect()} == {60}
