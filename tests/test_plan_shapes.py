@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from podium import reports
-from podium.plans import penalised
+from podium.plans import ledger, penalised
 from podium.sources import tables
 
 
@@ -38,3 +38,8 @@ def test_no_python_or_cartesian_in_scoring(spark, small_dir):
                  "penalised_tiered_standings", "line_percentiles", "result_outliers"):
         plan = plan_of(getattr(reports, name)(spark, small_dir))
         assert "EvalPython" not in plan and "CartesianProduct" not in plan, name
+
+
+def test_copies_of_fills_are_found_with_one_sort(spark, small_dir):
+    plan = plan_of(ledger.first_arrivals(tables.trade_fills(spark, small_dir)))
+    assert plan.count(" Sort [") == 1
