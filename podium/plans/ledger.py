@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from podium.functions import columns as C
 from podium.operators import ranking as R
 from podium.operators.joins import broadcast_if_small
+from podium.session import materialize
 
 LEDGER_COLUMNS = ["trade_id", "session", "buy_team", "sell_team", "size", "price",
                   "traded_at", "recorded_at"]
@@ -129,8 +130,13 @@ def outcry_pnl_ranks(settled: DataFrame, bound: int | None = None) -> DataFrame:
 
 def outcry_standings(settled: DataFrame, bound: int | None = None) -> DataFrame:
     """Breadth and profit ranks per session, blended: the mean of the two
-    ranks, ranked lowest first with ties shared."""
-    return rank_outcry(_team_session_metrics(settled), bound)
+    ranks, ranked lowest first with ties shared. There are far fewer teams than
+    legs: where `bound` is too large for one task, the teams are written and counted."""
+    metrics = _team_session_metrics(settled)
+    if bound is None or bound > R.ONE_TASK_ROWS:
+        metrics = materialize(metrics)
+        bound = metrics.count()
+    return rank_outcry(metrics, bound)
 
 
 def rank_outcry(metrics: DataFrame, bound: int | None = None) -> DataFrame:

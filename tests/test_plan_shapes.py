@@ -43,3 +43,15 @@ def test_no_python_or_cartesian_in_scoring(spark, small_dir):
 def test_copies_of_fills_are_found_with_one_sort(spark, small_dir):
     plan = plan_of(ledger.first_arrivals(tables.trade_fills(spark, small_dir)))
     assert plan.count(" Sort [") == 1
+
+
+def test_team_codes_are_trimmed_without_regular_expressions(spark, small_dir):
+    assert "regexp" not in plan_of(ledger.tidy_fills(tables.trade_fills(spark, small_dir)))
+
+
+def test_outcry_teams_are_counted_before_a_ranking_is_cut_into_buckets(spark, small_dir):
+    legs = reports.trade_legs(spark, small_dir)
+    few = ledger.outcry_standings(legs, 100)
+    counted = ledger.outcry_standings(legs, 10**9)
+    assert "_bucket" not in plan_of(counted)
+    assert few.exceptAll(counted).isEmpty() and few.count() == counted.count()
