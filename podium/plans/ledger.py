@@ -30,14 +30,16 @@ PNL = "decimal(38,6)"
 LOTS = "decimal(22,2)"
 
 
-def first_arrivals(fills: DataFrame) -> DataFrame:
+def first_arrivals(fills: DataFrame, parts: int | None = None) -> DataFrame:
     """One row per trade_id: the copy that arrived first. Copies agree on
     every other column, so the earliest-arrival struct is taken whole. Few
     fills have a copy, so they are dealt out by trade_id first and sorted
-    once, in parts that do not grow with the files they come from."""
+    once, in parts that do not grow with the files they come from: in `parts`
+    of them when given, else in as many as the session's settings make."""
     rest = [c for c in LEDGER_COLUMNS if c not in ("trade_id", "recorded_at")]
     earliest = F.min(F.struct("recorded_at", *rest)).alias("_first")
-    return (fills.repartition("trade_id").groupBy("trade_id").agg(earliest)
+    dealt_out = fills.repartition(parts, "trade_id") if parts else fills.repartition("trade_id")
+    return (dealt_out.groupBy("trade_id").agg(earliest)
             .select("trade_id", *[F.col(f"_first.{c}").alias(c) for c in rest],
                     F.col("_first.recorded_at").alias("recorded_at")))
 

@@ -31,6 +31,8 @@ from podium.streaming import sink
 LEDGER_STATE = T.StructType([f for f in TRADE_FILLS.fields])
 # A fill is on time when it arrives at most this long after its minute ends.
 ON_TIME_MINUTES = 10
+# Stored fills that one task sorts or counts at a time.
+ROWS_PER_PART = 250_000
 
 
 def read_fill_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
@@ -48,23 +50,27 @@ def start_ledger(fills: DataFrame, table: str, checkpoint: str, trigger: dict |
     return sink.run_append_stream(fills, table, checkpoint, LEDGER_STATE, L.first_arrivals, trigger, compact_every)
 
 
-def first_fills(spark: SparkSession, table: str) -> DataFrame:
-    """The earliest copy of every fill kept by `start_ledger`."""
-    return sink.read_current(spark, table, LEDGER_STATE, L.first_arrivals)
+def first_fills(spark: SparkSession, table: str, parts: int | None = None) -> DataFrame:
+    """The earliest copy of every fill kept by `start_ledger`, in `parts` when given."""
+    return sink.read_current(spark, table, LEDGER_STATE, lambda fills: L.first_arrivals(fills, parts))
 
 
-def ledger_table(spark: SparkSession, table: str, sessions: DataFrame) -> DataFrame:
+def ledger_table(spark: SparkSession, table: str, sessions: DataFrame, parts: int | None = None) -> DataFrame:
     """The ledger kept by `start_ledger`, cleaned and flagged as `clean_ledger`."""
-    return L.flag_late(L.tidy_fills(first_fills(spark, table)), sessions).select(*L.LEDGER_COLUMNS, "late", "self_trade")
+    return L.flag_late(L.tidy_fills(first_fills(spark, table, parts)), sessions).select(*L.LEDGER_COLUMNS, "late", "self_trade")
 
 
 # ---------------------------------------------------------------- derived live tables
 
 def counterparty_counts_table(spark: SparkSession, table: str, sessions: DataFrame) -> DataFrame:
-    """Distinct counterparties per session and team over the ledger so far."""
-    legs = L.legs(ledger_table(spark, table, sessions))
-    return (legs.groupBy("session", "team")
-            .agg(F.count_distinct("counterparty").alias("unique_counterparties")))
+    """Distinct counterparties per session and team over the ledger so far.
+
+    Fills and pairs of teams are dealt out in parts of about ROWS_PER_PART
+    stored rows, so that a task's memory does not grow with the feed."""
+    parts = 1 + sink.stored_rows(spark, table, LEDGER_STATE) // ROWS_PER_PART
+    legs = L.legs(ledger_table(spark, table, sessions, parts))
+    pairs = legs.select("session", "team", "counterparty").repartition(parts, "session", "team", "counterparty").distinct()
+    return pairs.groupBy("session", "team").agg(F.count("counterparty").alias("unique_counterparties"))
 
 
 def outcry_standings_table(spark: SparkSession, table: str, sessions: DataFrame) -> DataFrame:

@@ -68,3 +68,11 @@ def test_board_adds_up_batches_and_ignores_repeated_ones(spark, scratch_dir):
     for batch_id, values in ((0, ["5", "7"]), (0, ["5", "7"]), (1, ["1"]), (2, ["2"])):
         write(SR.team_sums(lines(*values)), batch_id)
     assert [(r.team, r.profit) for r in SR.subheat_board_table(spark, table, []).collect()] == [("A", Decimal("15"))]
+
+
+def test_counterparties_are_counted_in_parts_of_bounded_size(spark, live_ledger, monkeypatch):
+    monkeypatch.setattr(SL, "ROWS_PER_PART", 1)
+    counts = SL.counterparty_counts_table(spark, live_ledger, sessions(spark))
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(", 6), REPARTITION_BY_NUM") == 2  # one more than the five stored fills
+    assert sorted((r.team, r.unique_counterparties) for r in counts.collect()) == [("A", 2), ("B", 2), ("C", 2)]
