@@ -135,15 +135,16 @@ def outcry_standings(settled: DataFrame, bound: int | None = None) -> DataFrame:
     ranks, ranked lowest first with ties shared. There are far fewer teams than
     legs: where `bound` is too large for one task, the teams are written and counted."""
     metrics = _team_session_metrics(settled)
-    if bound is None or bound > R.ONE_TASK_ROWS:
+    counted = bound is None or bound > R.ONE_TASK_ROWS
+    if counted:
         metrics = materialize(metrics)
         bound = metrics.count()
-    return rank_outcry(metrics, bound)
+    return rank_outcry(metrics, bound, written=counted)
 
 
-def rank_outcry(metrics: DataFrame, bound: int | None = None) -> DataFrame:
-    """Ranks (session, team, unique_counterparties, total_pnl) rows."""
-    ranked = R.rank_desc(metrics, ["session"], "unique_counterparties", out="rank_cp", group_rows_at_most=bound)
+def rank_outcry(metrics: DataFrame, bound: int | None = None, written: bool = False) -> DataFrame:
+    """Ranks (session, team, unique_counterparties, total_pnl) rows, `written` when they only read a written table."""
+    ranked = R.rank_desc(metrics, ["session"], "unique_counterparties", out="rank_cp", group_rows_at_most=bound, written=written)
     ranked = R.rank_desc(ranked, ["session"], "total_pnl", out="rank_pnl", group_rows_at_most=bound)
     blended = ranked.withColumn("average_rank", (F.col("rank_cp") + F.col("rank_pnl")) / 2.0)
     final = R.rank_asc(blended, ["session"], "average_rank", out="final_rank", group_rows_at_most=bound)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from podium import reports
+from podium.operators import ranking
 from podium.plans import ledger, penalised
 from podium.sources import tables
 
@@ -55,3 +58,13 @@ def test_outcry_teams_are_counted_before_a_ranking_is_cut_into_buckets(spark, sm
     counted = ledger.outcry_standings(legs, 10**9)
     assert "_bucket" not in plan_of(counted)
     assert few.exceptAll(counted).isEmpty() and few.count() == counted.count()
+
+
+def test_large_sessions_are_ranked_in_buckets_and_dealt_out_once(spark):
+    teams = spark.range(2000).select(F.lit("Outcry 1").alias("session"), F.col("id").cast("string").alias("team"),
+                                     (F.col("id") % 7).alias("unique_counterparties"), (F.col("id") % 11).cast("decimal(38,6)").alias("total_pnl"))
+    ranked = ranking.rank_desc(teams, ["session"], "total_pnl", group_rows_at_most=1_000_000)
+    plan = plan_of(ranked)
+    assert "_bucket" in plan and plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
+    large, small = ledger.rank_outcry(teams, 1_000_000), ledger.rank_outcry(teams, 2000)
+    assert large.exceptAll(small).isEmpty() and large.count() == 2000
