@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from podium import reports
 from podium.operators import ranking
-from podium.plans import ledger, penalised
+from podium.plans import heats, ledger, penalised
+from podium.session import materialize
 from podium.sources import tables
 
 
@@ -68,3 +69,13 @@ def test_large_sessions_are_ranked_in_buckets_and_dealt_out_once(spark):
     assert "_bucket" in plan and plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
     large, small = ledger.rank_outcry(teams, 1_000_000), ledger.rank_outcry(teams, 2000)
     assert large.exceptAll(small).isEmpty() and large.count() == 2000
+
+
+def test_missed_heats_are_filled_by_shuffling_the_totals_once(spark):
+    totals = materialize(spark.createDataFrame([("A", "Case", 1, 5), ("B", "Case", 2, 7), ("B", "Case", None, 3)], "team string, case_name string, heat int, nlv int")
+                         .withColumn("nlv", F.col("nlv").cast("decimal(28,10)")))
+    grid = heats.zero_filled(totals, heats.TEAM)
+    plan = plan_of(grid)
+    assert plan.count("Exchange hashpartitioning(team") == 1 and "SortMergeJoin" not in plan
+    assert {(r.team, r.heat, int(r.nlv), r.filled) for r in grid.collect()} == {
+        ("A", 1, 5, False), ("A", 2, 0, True), ("A", None, 0, True), ("B", 1, 0, True), ("B", 2, 7, False), ("B", None, 3, False)}
