@@ -79,3 +79,8 @@ def test_missed_heats_are_filled_by_shuffling_the_totals_once(spark):
     assert plan.count("Exchange hashpartitioning(team") == 1 and "SortMergeJoin" not in plan
     assert {(r.team, r.heat, int(r.nlv), r.filled) for r in grid.collect()} == {
         ("A", 1, 5, False), ("A", 2, 0, True), ("A", None, 0, True), ("B", 1, 0, True), ("B", 2, 7, False), ("B", None, 3, False)}
+
+
+def test_wide_standings_read_ranks_from_written_tables(spark, small_dir):
+    heat, case, _ = heats.standings(heats.trader_heat_input(reports._lines(spark, small_dir)), heats.TRADER, keep_heats=True)
+    assert "Window" not in plan_of(heat) and "Window" not in plan_of(case)
