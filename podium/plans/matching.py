@@ -22,7 +22,8 @@ CENT = Decimal("0.01")
 def queued_lots(legs: DataFrame) -> DataFrame:
     """Settled legs with the places that their lots take among all that the team bought, or sold, in the session.
 
-    A leg holds the places from `start` up to `end`, in hundredths of a lot.
+    A leg holds the places from `start` up to `end`, in hundredths of a lot;
+    those from `matched` on have no partner.
     Places are counted per minute first and then within each minute.
     """
     side, minute = [*TEAM, "side"], F.date_trunc("MINUTE", "traded_at")
@@ -31,7 +32,9 @@ def queued_lots(legs: DataFrame) -> DataFrame:
     before = Window.partitionBy(*side).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
     minutes = legs.groupBy(*side, "minute").agg(F.sum("lots").alias("_lots"), F.count("*").alias("_legs"))
     mean = F.ceil(F.sum("_lots").over(Window.partitionBy(*TEAM)) / F.sum("_legs").over(Window.partitionBy(*TEAM)))
-    minutes = minutes.select(*side, "minute", F.coalesce(F.sum("_lots").over(before), F.lit(0)).alias("_before"), (mean * LEGS_PER_BLOCK).alias("width"))
+    total = lambda of: F.coalesce(F.sum(F.when(F.col("side") == of, F.col("_lots"))).over(Window.partitionBy(*TEAM)), F.lit(0))
+    minutes = minutes.select(*side, "minute", F.coalesce(F.sum("_lots").over(before), F.lit(0)).alias("_before"), (mean * LEGS_PER_BLOCK).alias("width"),
+                             F.least(total("buy"), total("sell")).alias("matched"))
     so_far = Window.partitionBy(*side, "minute").orderBy("traded_at", "trade_id").rowsBetween(Window.unboundedPreceding, 0)
     end = F.col("_before") + F.sum("lots").over(so_far)
     return legs.join(minutes, [*side, "minute"]).withColumn("end", end).withColumn("start", F.col("end") - F.col("lots")).drop("_before", "lots", "minute")
@@ -45,21 +48,24 @@ def round_trips(ledger: DataFrame, sessions: DataFrame) -> DataFrame:
     final price. The queues of lots are cut into blocks of equal width, about
     LEGS_PER_BLOCK average legs each; within a block both sides' ends are read
     in order, and the stretch before each end has one purchase and one sale.
+    A stretch that runs through several blocks counts where it begins.
     """
     legs = queued_lots(L.settle(L.legs(ledger, "traded_at"), sessions))
     block = F.explode(F.sequence(F.floor(F.col("start") / F.col("width")), F.floor((F.col("end") - 1) / F.col("width"))))
-    leg = F.struct("trade_id", "price", "traded_at")
+    leg = F.struct("trade_id", "price", "traded_at", "start", "end")
     cut = (legs.withColumn("block", block)
-           .select(*TEAM, "block", (F.col("block") * F.col("width")).alias("first"), F.least("end", (F.col("block") + 1) * F.col("width")).alias("end"),
+           .select(*TEAM, "block", "matched", (F.col("block") * F.col("width")).alias("first"), F.least("end", (F.col("block") + 1) * F.col("width")).alias("end"),
                    F.when(F.col("side") == "buy", leg).alias("buy"), F.when(F.col("side") == "sell", leg).alias("sell")))
     down = Window.partitionBy(*TEAM, "block").orderBy(F.col("end").desc())
     reached = down.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    parts = cut.select(*TEAM, F.last("buy", ignorenulls=True).over(reached).alias("buy"), F.last("sell", ignorenulls=True).over(reached).alias("sell"),
-                       (F.col("end") - F.coalesce(F.lead("end").over(down), "first")).alias("lots"))
-    trips = parts.where("lots > 0").groupBy(*TEAM, "buy", "sell").agg((F.sum("lots") * CENT).cast("decimal(12,2)").alias("lots"))
+    parts = cut.select(*TEAM, "first", "matched", F.last("buy", ignorenulls=True).over(reached).alias("buy"), F.last("sell", ignorenulls=True).over(reached).alias("sell"),
+                       (F.col("end") - F.coalesce(F.lead("end").over(down), "first")).alias("_here"))
+    both = F.col("buy").isNotNull() & F.col("sell").isNotNull()
+    begin = F.greatest("buy.start", "sell.start", F.when(~both, F.col("matched")))
+    trips = (parts.where((F.col("_here") > 0) & (begin >= F.col("first")))
+             .select(*TEAM, "buy", "sell", ((F.least("buy.end", "sell.end") - begin) * CENT).cast("decimal(12,2)").alias("lots")))
     terms = L.session_terms(sessions).select("session", "final_price", "multiplier", "commission")
     gain = F.coalesce("sell.price", "final_price") - F.coalesce("buy.price", "final_price")
-    both = F.col("buy").isNotNull() & F.col("sell").isNotNull()
     charged = F.col("lots") * F.col("commission") * F.when(both, 2).otherwise(1).cast("decimal(1,0)")
     profit = F.col("lots") * gain * F.col("multiplier").cast("decimal(10,0)") - charged
     return trips.join(terms, "session").select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from podium import reports
@@ -84,3 +86,8 @@ def test_missed_heats_are_filled_by_shuffling_the_totals_once(spark):
 def test_wide_standings_read_ranks_from_written_tables(spark, small_dir):
     heat, case, _ = heats.standings(heats.trader_heat_input(reports._lines(spark, small_dir)), heats.TRADER, keep_heats=True)
     assert "Window" not in plan_of(heat) and "Window" not in plan_of(case)
+
+
+def test_round_trips_are_not_grouped_again(spark, small_dir):
+    assert "Exchange hashpartitioning(session" in (plan := plan_of(reports.round_trips(spark, small_dir)))
+    assert not re.search(r"Exchange hashpartitioning\([^)]*buy#", plan)
