off_market_gains: work out market prices without shuffling trades again

Symptom: The report shuffled its trades six times to compare each price with the market of its minute.
Evidence: Over 3.1 million fills on 3 executors, 882 MB were shuffled: sums per pair were grouped twice, then joined with the sums of the minute and with every price.
Fix: A window puts a pair's own sums beside its prices, which are written once; only the small table of sums per minute is joined to them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1703 -> 1337 s, shuffle 8.75 -> 5.01 GB, spill 0.00 -> 0.00 GB, read 2.56 -> 1.67 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 604 -> 537 MB; at 6 GB of input CPU 10667 -> 5311 s, shuffle 49.79 -> 30.14 GB, spill 11.01 -> 0.00 GB, read 15.62 -> 10.20 GB, longest task 49 -> 20 s, peak JVM execution memory of a task 805 -> 872 MB; with hot keys, at 1 GB of input CPU 1568 -> 1044 s, shuffle 8.43 -> 4.86 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 1.61 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 604 -> 570 MB.

@@ -81,11 +81,15 @@ def off_market_gains(ledger: DataFrame, sessions: DataFrame) -> DataFrame:
     after four decimals, at which all other pairs traded in the same session and
     minute; fills without such trades are left out. `gain_a` is what team_a
     gained from team_b, `gross` the sum of all gains of either.
+
+    Each price that a pair traded at in a minute is written with the pair's own
+    sums beside it, so the sums of a whole minute, a small table, are all that
+    it is joined with.
     """
     minute, pair = ["session", "minute"], ["team_a", "team_b"]
     a_buys = F.col("buy_team") < F.col("sell_team")
     lots = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("size"))), F.lit(0)).cast(L.LOTS)
-    prices = materialize(
+    prices = (
         ledger.where("buy_team <> sell_team AND price IS NOT NULL AND size > 0")
         .groupBy("session", F.date_trunc("MINUTE", "traded_at").alias("minute"), F.least("buy_team", "sell_team").alias("team_a"),
                  F.greatest("buy_team", "sell_team").alias("team_b"), "price")
@@ -93,13 +97,14 @@ def off_market_gains(ledger: DataFrame, sessions: DataFrame) -> DataFrame:
     # Whole hundredths of lots and ten-thousandths of money: the quotient is exact.
     traded = ((F.col("bought") + F.col("sold")) * 100).cast("decimal(22,0)")
     paid = traded * (F.col("price") * 10_000).cast("decimal(15,0)")
-    by_pair = prices.groupBy(*minute, *pair).agg(F.sum(traded).alias("lots"), F.sum(paid).alias("paid"))
-    by_minute = by_pair.groupBy(*minute).agg(F.sum("lots").alias("all_lots"), F.sum("paid").alias("all_paid"))
+    by_pair = Window.partitionBy(*minute, *pair)
+    # Dealt out before the products are computed, which are wider than their factors.
+    trades = materialize(prices.repartition(*minute, *pair).select("*", F.sum(traded).over(by_pair).alias("lots"), F.sum(paid).over(by_pair).alias("paid")))
+    minutes = materialize(trades.groupBy(*minute).agg(F.sum(traded).alias("all_lots"), F.sum(paid).alias("all_paid")))
     market = (F.expr("(all_paid - paid) div (all_lots - lots)") * F.lit(Decimal("0.0001"))).cast("decimal(14,4)")
-    markets = by_pair.join(by_minute, minute).where("all_lots > lots").select(*minute, *pair, market.alias("market"))
     terms = L.session_terms(sessions).select("session", F.col("multiplier").cast("decimal(10,0)").alias("multiplier"))
-    above = F.col("market") - F.col("price")
-    return (prices.join(markets, [*minute, *pair]).join(terms, "session", "left").groupBy("session", *pair)
+    above = market - F.col("price")
+    return (trades.join(minutes, minute).where("all_lots > lots").join(terms, "session", "left").groupBy("session", *pair)
             .agg(F.sum("fills").alias("fills"), F.sum(F.col("bought") + F.col("sold")).cast(L.LOTS).alias("lots"),
                  F.sum(((F.col("bought") - F.col("sold")) * above).cast(L.PNL) * F.col("multiplier")).cast(L.PNL).alias("gain_a"),
                  F.sum(((F.col("bought") + F.col("sold")) * F.abs(above)).cast(L.PNL) * F.col("multiplier")).cast(L.PNL).alias("gross")))

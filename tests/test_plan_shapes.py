@@ -91,3 +91,8 @@ def test_wide_standings_read_ranks_from_written_tables(spark, small_dir):
 def test_round_trips_are_not_grouped_again(spark, small_dir):
     assert "Exchange hashpartitioning(session" in (plan := plan_of(reports.round_trips(spark, small_dir)))
     assert not re.search(r"Exchange hashpartitioning\([^)]*buy#", plan)
+
+
+def test_market_prices_are_worked_out_without_shuffling_the_trades_again(spark, small_dir):
+    plan = plan_of(reports.off_market_gains(spark, small_dir))
+    assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan

@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 
 from podium import reports
-from podium.plans import matching
+from podium.plans import ledger, matching
 from podium.plans import results as RS
 from podium.plans import reviews
 from podium.sources import tables as TB
@@ -78,6 +78,19 @@ def test_gains_are_measured_against_the_trades_of_other_pairs(spark, scratch_dir
     assert set(got) == {("A", "B"), ("C", "D"), ("D", "E")}
 
 
+def test_fills_without_team_price_or_size_have_no_part_in_market_prices(spark, scratch_dir):
+    fills = [("A", "B", 1, 990, 0), ("A", "B", 1, 990, 1), ("C", "D", 2, 1000, 2), (None, "D", 4, 1, 3), ("C", None, 4, 1, 4), ("C", "D", None, 1, 5),
+             ("C", "D", 4, None, 6), ("C", "D", 0, 1, 7), ("C", "D", -3, 1, 8)]
+    write_fills(spark, scratch_dir, fills)
+    path = f"{scratch_dir}/trade_fills.parquet"
+    again = spark.createDataFrame(spark.read.parquet(path).collect() * 2, TB.SCHEMAS["trade_fills"])  # every fill sent twice
+    sessions = TB.outcry_sessions(spark, scratch_dir)
+    got = {(r.team_a, r.team_b): (r.fills, int(r.lots), int(r.gain_a), int(r.gross))
+           for r in matching.off_market_gains(ledger.clean_ledger(again, sessions), sessions).collect()}
+    assert got == {("A", "B"): (2, 2, 200, 200), ("C", "D"): (1, 2, -200, 200)}
+    assert matching.off_market_gains(ledger.clean_ledger(again.limit(0), sessions), sessions).isEmpty()
+
+
 def test_lost_results_go_to_the_only_trader_of_that_name(spark):
     rows = [("A-T1", "Ann", "Lee"), (" a - t1", "ANN", "lee"), ("B-T1", "Bo", "Ray"), ("C-T1", "Bo", "Ray"), ("D-T1", None, "Poe"),
             (None, "ann", "LEE"), ("-T1", "Bo", "Ray"), ("", " ", "Poe"), (None, "New", "One"), (None, "New", "One")]
