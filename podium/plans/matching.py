round_trips: shuffle the legs of most teams once

Symptom: Matching purchases with sales shuffled five times as much as the fills themselves take when they are cleaned.
Evidence: Over 3.1 million fills on 3 executors, 842 MB were shuffled and 980 MB read: every leg moved by team and minute and again by block of its queue, and the fills were cleaned twice.
Fix: Cleaned fills are written once. Teams with up to 100,000 legs in a session are matched in one task after one shuffle; only busier teams still go by minutes and blocks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1779 -> 1428 s, shuffle 9.00 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 3.24 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 11056 -> 7312 s, shuffle 55.01 -> 22.12 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 21.69 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 772 -> 570 MB; with hot keys, at 1 GB of input CPU 2084 -> 1472 s, shuffle 8.71 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 3.16 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 671 -> 638 MB.

@@ -1,7 +1,7 @@
 """What each trade of the outcry sessions earned: purchases matched with sales, and prices compared with the market.
 
 Both reports work on running or grouped sums, so neither sorts all trades of a
-team or of a session in one task.
+busy team or of a session in one task.
 """
 
 from __future__ import annotations
@@ -19,25 +19,56 @@ TEAM = ["session", "team"]
 CENT = Decimal("0.01")
 
 
-def queued_lots(legs: DataFrame) -> DataFrame:
-    """Settled legs with the places that their lots take among all that the team bought, or sold, in the session.
+def queued_lots(legs: DataFrame, *within: str) -> DataFrame:
+    """Legs with `end`, the hundredths of lots that the team had bought, or sold, up to and with the leg, counted apart for each value of `within`."""
+    so_far = Window.partitionBy(*TEAM, "side", *within).orderBy("traded_at", "trade_id").rowsBetween(Window.unboundedPreceding, 0)
+    return legs.withColumn("end", F.sum("lots").over(so_far))
 
-    A leg holds the places from `start` up to `end`, in hundredths of a lot;
-    those from `matched` on have no partner.
-    Places are counted per minute first and then within each minute.
+
+def queued_by_minute(legs: DataFrame) -> DataFrame:
+    """Legs with the places that their lots take in the queue of their team and side, cut into blocks of about LEGS_PER_BLOCK average legs.
+
+    Places are counted per minute first and then within each minute. A leg
+    stands in every block that it reaches into; places from `matched` on have
+    no partner.
     """
     side, minute = [*TEAM, "side"], F.date_trunc("MINUTE", "traded_at")
-    legs = (legs.where("trade_pnl IS NOT NULL AND size > 0")
-            .select(*side, minute.alias("minute"), "traded_at", "trade_id", "price", (F.col("size") * 100).cast("long").alias("lots")))
+    legs = legs.withColumn("minute", minute)
     before = Window.partitionBy(*side).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
     minutes = legs.groupBy(*side, "minute").agg(F.sum("lots").alias("_lots"), F.count("*").alias("_legs"))
     mean = F.ceil(F.sum("_lots").over(Window.partitionBy(*TEAM)) / F.sum("_legs").over(Window.partitionBy(*TEAM)))
     total = lambda of: F.coalesce(F.sum(F.when(F.col("side") == of, F.col("_lots"))).over(Window.partitionBy(*TEAM)), F.lit(0))
     minutes = minutes.select(*side, "minute", F.coalesce(F.sum("_lots").over(before), F.lit(0)).alias("_before"), (mean * LEGS_PER_BLOCK).alias("width"),
                              F.least(total("buy"), total("sell")).alias("matched"))
-    so_far = Window.partitionBy(*side, "minute").orderBy("traded_at", "trade_id").rowsBetween(Window.unboundedPreceding, 0)
-    end = F.col("_before") + F.sum("lots").over(so_far)
-    return legs.join(minutes, [*side, "minute"]).withColumn("end", end).withColumn("start", F.col("end") - F.col("lots")).drop("_before", "lots", "minute")
+    queued = queued_lots(legs.join(minutes, [*side, "minute"]), "minute").withColumn("end", F.col("_before") + F.col("end"))
+    first, last = F.floor((F.col("end") - F.col("lots")) / F.col("width")), F.floor((F.col("end") - 1) / F.col("width"))
+    return queued.withColumn("block", F.explode(F.sequence(first, last))).withColumn("first", F.col("block") * F.col("width"))
+
+
+def matched_lots(queued: DataFrame) -> DataFrame:
+    """The purchase, the sale and the lots of every match of queued legs.
+
+    Both sides' ends are read in order; the stretch before each end has one
+    purchase and one sale. Where the queues are cut into blocks, each is read by
+    itself, and a stretch that runs through several counts where it begins.
+    """
+    leg = F.struct("trade_id", "price", "traded_at", (F.col("end") - F.col("lots")).alias("start"), "end")
+    legs = [F.when(F.col("side") == side, leg).alias(side) for side in ("buy", "sell")]
+    if "block" in queued.columns:
+        down = Window.partitionBy(*TEAM, "block").orderBy(F.col("end").desc())
+        ends = queued.select(*TEAM, "block", "matched", "first", F.least("end", F.col("first") + F.col("width")).alias("end"), *legs)
+        first, matched = F.col("first"), F.col("matched")
+    else:
+        down = Window.partitionBy(*TEAM).orderBy(F.col("end").desc())
+        ends = queued.select(*TEAM, "end", *legs)
+        total = lambda side: F.coalesce(F.first(side, ignorenulls=True).over(down.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))["end"], F.lit(0))
+        first, matched = F.lit(0), F.least(total("buy"), total("sell"))
+    reached = down.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    parts = ends.select(*TEAM, first.alias("first"), matched.alias("matched"), *[F.last(side, ignorenulls=True).over(reached).alias(side) for side in ("buy", "sell")],
+                        (F.col("end") - F.coalesce(F.lead("end").over(down), first)).alias("_here"))
+    begin = F.greatest("buy.start", "sell.start", F.when(F.col("buy").isNull() | F.col("sell").isNull(), F.col("matched")))
+    return (parts.where((F.col("_here") > 0) & (begin >= F.col("first")))
+            .select(*TEAM, "buy", "sell", ((F.least("buy.end", "sell.end") - begin) * CENT).cast("decimal(12,2)").alias("lots")))
 
 
 def round_trips(ledger: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -45,25 +76,17 @@ def round_trips(ledger: DataFrame, sessions: DataFrame) -> DataFrame:
 
     The k-th lot that a team bought in a session belongs to the k-th it sold,
     whichever came first. Lots without a partner are valued at the session's
-    final price. The queues of lots are cut into blocks of equal width, about
-    LEGS_PER_BLOCK average legs each; within a block both sides' ends are read
-    in order, and the stretch before each end has one purchase and one sale.
-    A stretch that runs through several blocks counts where it begins.
+    final price. Teams with up to LEGS_PER_BLOCK legs in a session are matched
+    whole, so their legs are shuffled once; the legs of busier teams are dealt
+    out by minute, and then by blocks of their queues.
     """
-    legs = queued_lots(L.settle(L.legs(ledger, "traded_at"), sessions))
-    block = F.explode(F.sequence(F.floor(F.col("start") / F.col("width")), F.floor((F.col("end") - 1) / F.col("width"))))
-    leg = F.struct("trade_id", "price", "traded_at", "start", "end")
-    cut = (legs.withColumn("block", block)
-           .select(*TEAM, "block", "matched", (F.col("block") * F.col("width")).alias("first"), F.least("end", (F.col("block") + 1) * F.col("width")).alias("end"),
-                   F.when(F.col("side") == "buy", leg).alias("buy"), F.when(F.col("side") == "sell", leg).alias("sell")))
-    down = Window.partitionBy(*TEAM, "block").orderBy(F.col("end").desc())
-    reached = down.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    parts = cut.select(*TEAM, "first", "matched", F.last("buy", ignorenulls=True).over(reached).alias("buy"), F.last("sell", ignorenulls=True).over(reached).alias("sell"),
-                       (F.col("end") - F.coalesce(F.lead("end").over(down), "first")).alias("_here"))
+    fills = materialize(ledger.select("trade_id", "session", "buy_team", "sell_team", "size", "price", "traded_at"))
+    legs = (L.settle(L.legs(fills, "traded_at"), sessions).where("trade_pnl IS NOT NULL AND size > 0")
+            .select(*TEAM, "side", "traded_at", "trade_id", "price", (F.col("size") * 100).cast("long").alias("lots")))
+    busy = materialize(legs.groupBy(*TEAM).count().where(F.col("count") > LEGS_PER_BLOCK).select(*TEAM))
+    whole = queued_lots(legs.join(busy, TEAM, "left_anti").repartition(*TEAM))
+    trips = matched_lots(whole).unionByName(matched_lots(queued_by_minute(legs.join(busy, TEAM, "left_semi"))))
     both = F.col("buy").isNotNull() & F.col("sell").isNotNull()
-    begin = F.greatest("buy.start", "sell.start", F.when(~both, F.col("matched")))
-    trips = (parts.where((F.col("_here") > 0) & (begin >= F.col("first")))
-             .select(*TEAM, "buy", "sell", ((F.least("buy.end", "sell.end") - begin) * CENT).cast("decimal(12,2)").alias("lots")))
     terms = L.session_terms(sessions).select("session", "final_price", "multiplier", "commission")
     gain = F.coalesce("sell.price", "final_price") - F.coalesce("buy.price", "final_price")
     charged = F.col("lots") * F.col("commission") * F.when(both, 2).otherwise(1).cast("decimal(1,0)")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from podium import reports
 from podium.operators import ranking
-from podium.plans import heats, ledger, penalised
+from podium.plans import heats, ledger, matching, penalised
 from podium.session import materialize
 from podium.sources import tables
 
@@ -96,3 +96,10 @@ def test_round_trips_are_not_grouped_again(spark, small_dir):
 def test_market_prices_are_worked_out_without_shuffling_the_trades_again(spark, small_dir):
     plan = plan_of(reports.off_market_gains(spark, small_dir))
     assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
+
+
+def test_legs_of_teams_with_few_are_shuffled_once_to_match_them(spark, small_dir):
+    legs = matching.queued_lots(spark.createDataFrame([], "session string, team string, side string, traded_at timestamp, trade_id long, price decimal(12,4), lots long")
+                                .repartition(*matching.TEAM))
+    plan = plan_of(matching.matched_lots(legs))
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count(" Sort [") == 2

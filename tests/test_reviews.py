@@ -52,7 +52,7 @@ def matched_by_queue(fills, team):
     return found
 
 
-@pytest.mark.parametrize("block", [1, 3, 100_000])
+@pytest.mark.parametrize("block", [1, 3, 100, 100_000])
 def test_matches_do_not_depend_on_the_width_of_blocks(spark, scratch_dir, monkeypatch, block):
     monkeypatch.setattr(matching, "LEGS_PER_BLOCK", block)
     chooser = random.Random(5)
