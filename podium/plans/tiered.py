@@ -33,12 +33,13 @@ def subheat_profit(lines: DataFrame, value: str = "nlv_strict") -> DataFrame:
 
 
 def tiered_subheat_ranks(profits: DataFrame, rules: list, bound: int | None = None,
-                         within: Sequence[str] = ()) -> DataFrame:
+                         within: Sequence[str] = (), written: bool = False) -> DataFrame:
     """Tier 1: profit, zero-last rank and case weight per team and sub-heat,
     from `subheat_profit`. `bound` caps the rows of every later tier: the
     row count of the written profits (see `row_bound`). Here and in the later
-    tiers, `within` names columns that keep separate standings apart."""
-    ranked = R.rank_zero_last(profits, [*within, *SUBHEAT_KEYS], "profit", group_rows_at_most=bound)
+    tiers, `within` names columns that keep separate standings apart. `written`
+    tells that `profits` only reads a written table, which need not be written again."""
+    ranked = R.rank_zero_last(profits, [*within, *SUBHEAT_KEYS], "profit", group_rows_at_most=bound, written=written)
     return ranked.select(*within, *SUBHEAT_KEYS, "team", "profit", "rank",
                          W.weight_expr(rules).alias("weight"))
 

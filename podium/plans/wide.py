@@ -76,10 +76,11 @@ def case_rounds(subheat_ranks: DataFrame) -> dict[str, list[str]]:
     return found
 
 
-def case_matrix(subheat_ranks: DataFrame, case_name: str, value: str, rounds: list[str]) -> DataFrame:
-    """One row per team with a row in the case, and one column per round of it, holding `value`; null where the team has none."""
+def case_matrix(subheat_ranks: DataFrame, case_name: str, rounds: list[str]) -> DataFrame:
+    """One row per team with a row in the case, and for each round of it the team's `<round>_profit` and `<round>_rank`; null where the team has none."""
     of_case = subheat_ranks.where(F.col("case_name").eqNullSafe(F.lit(case_name)))
-    return of_case.withColumn("label", round_label()).groupBy("team").pivot("label", rounds).agg(F.first(value))
+    return (of_case.withColumn("label", round_label()).groupBy("team").pivot("label", rounds)
+            .agg(F.first("profit").alias("profit"), F.first("rank").alias("rank")))
 
 
 def subheat_pivots(subheat_ranks: DataFrame, labels: list[str] | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from podium import reports
 from podium.operators import ranking
-from podium.plans import heats, ledger, matching, penalised
+from podium.plans import heats, ledger, matching, penalised, wide
 from podium.session import materialize
 from podium.sources import tables
 
@@ -103,3 +103,18 @@ def test_legs_of_teams_with_few_are_shuffled_once_to_match_them(spark, small_dir
                                 .repartition(*matching.TEAM))
     plan = plan_of(matching.matched_lots(legs))
     assert plan.count("Exchange hashpartitioning") == 1 and plan.count(" Sort [") == 2
+
+
+def test_heats_of_a_case_are_found_once(spark):
+    totals = materialize(spark.createDataFrame([("A", "Case", 1, 5), ("B", "Case", 2, 7)], "team string, case_name string, heat int, nlv int")
+                         .withColumn("nlv", F.col("nlv").cast("decimal(28,10)")))
+    assert "keys=[case_name" not in plan_of(heats.zero_filled(totals, heats.TEAM))
+
+
+def test_one_matrix_holds_the_profits_and_ranks_of_a_case(spark):
+    ranks = spark.createDataFrame([("Case", 1, 1, "A", 5, 1), ("Case", None, 2, "A", 0, 2), ("Case", 1, 1, None, 3, 2), (None, 1, 1, "B", 9, 1)],
+                                  "case_name string, heat int, sub_heat int, team string, profit int, rank int")
+    matrix = wide.case_matrix(ranks, "Case", ["S2", "H1S1"])
+    assert matrix.columns == ["team", "S2_profit", "S2_rank", "H1S1_profit", "H1S1_rank"]
+    assert {tuple(r) for r in matrix.collect()} == {("A", 0, 2, 5, 1), (None, None, None, 3, 2)}
+    assert [tuple(r) for r in wide.case_matrix(ranks, None, ["H1S1"]).collect()] == [("B", 9, 1)]
